@@ -8,8 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiopanel.plans import analyses, ingest, star
+from regiopanel.plans import analyses, ingest, loads, star
 from regiopanel.plans.tables import PanelTables
+from regiopanel.schemas import STAGED_LAND_USE_COLUMNS
+
+# Default point in time for the as-of views and the corrections merge: after the first
+# delivery of every page, before the revision rounds of the provisional year.
+POPULATION_CUTOFF = "2024-02-01 00:00:00"
+LAND_USE_AS_OF = "2024-01-11 12:00:00"
 
 
 def _tables(spark: SparkSession, source_dir: str) -> PanelTables:
@@ -43,6 +49,53 @@ def staged_duplicate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.staged_duplicate_ids(_tables(spark, source_dir).population_pages)
 
 
+def dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the six dimension tables from their feeds, upserting by key."""
+    return loads.refresh_dimensions(_tables(spark, source_dir), loads.warehouse_dir(spark, source_dir))
+
+
+def land_use_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the chosen land-use pages as untyped page files; returns the staged rows."""
+    t = _tables(spark, source_dir)
+    staged = loads.stage_land_use(t, f"{loads.warehouse_dir(spark, source_dir)}/staging/land_use")
+    return staged.select(*STAGED_LAND_USE_COLUMNS)
+
+
+def land_use_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the land-use pages, then load them into the typed land-use fact."""
+    t = _tables(spark, source_dir)
+    root = loads.warehouse_dir(spark, source_dir)
+    staged = loads.stage_land_use(t, f"{root}/staging/land_use")
+    return loads.load_land_use(t, staged, root)
+
+
+def population_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the staged population pages into the typed population fact."""
+    t = _tables(spark, source_dir)
+    return loads.load_population(t, t.population_pages, loads.warehouse_dir(spark, source_dir))
+
+
+def population_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The population fact as it stood before the revision rounds."""
+    return loads.population_as_of(_tables(spark, source_dir), POPULATION_CUTOFF)
+
+
+def land_use_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The land-use fact from the pages fetched up to a point in time."""
+    return loads.land_use_as_of(_tables(spark, source_dir), LAND_USE_AS_OF)
+
+
+def population_corrections_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the population rows staged after the cutoff into the fact as of the cutoff."""
+    t = _tables(spark, source_dir)
+    return loads.merge_population_corrections(t, POPULATION_CUTOFF, f"{loads.run_dir(spark, 'corrections')}/bevolking")
+
+
+def constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Not-null, primary-key and foreign-key violation counts over the loaded tables."""
+    return loads.constraint_check(_tables(spark, source_dir))
+
+
 # ---- star queries
 def national_population(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.national_population(_tables(spark, source_dir))

@@ -33,17 +33,18 @@ def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def upsert_by_key(target: DataFrame | None, updates: DataFrame, key: Sequence[str],
-                  order: Sequence[str | Column] | None = None) -> DataFrame:
+                  order: Sequence[str | Column] | None = None, unique: bool = False) -> DataFrame:
     """Merge `updates` into `target`: new keys are inserted, and an existing key has all of
     its columns replaced, nulls included. Empty updates leave the target as it is.
 
     A key occurring twice in the updates is an error, unless `order` names the columns
     that decide which row wins; then the greatest wins. Applying the same updates again
-    gives the same table."""
+    gives the same table. `unique=True` skips the duplicate check for updates that are one
+    row per key by construction (the output of a version choice)."""
     key = list(key)
     if order:
         updates = latest_version(updates, key, order)
-    elif duplicate_keys(updates, key).limit(1).count() > 0:
+    elif not unique and duplicate_keys(updates, key).limit(1).count() > 0:
         raise ValueError(f"updates hold duplicate keys on {key}")
     if target is None:
         return updates
