@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiopanel.plans import analyses, ingest, loads, star
+from regiopanel.plans import analyses, ingest, loads, modelling, star
 from regiopanel.plans.tables import PanelTables
 from regiopanel.schemas import STAGED_LAND_USE_COLUMNS
 
@@ -214,3 +214,59 @@ def yearly_feature_means(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def yearly_target_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.yearly_target_correlation(_tables(spark, source_dir))
+
+
+# ---- growth models
+def _models(spark: SparkSession, source_dir: str) -> modelling.GrowthModels:
+    return modelling.GrowthModels(_tables(spark, source_dir))
+
+
+def model_feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modelling.model_feature_matrix(_tables(spark, source_dir))
+
+
+def holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modelling.holdout_split(modelling.model_feature_matrix(_tables(spark, source_dir)))
+
+
+def linear_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modelling.holdout_predictions(_models(spark, source_dir), "LinearRegression")
+
+
+def kernel_ridge_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modelling.holdout_predictions(_models(spark, source_dir), "KernelRidgeRegression")
+
+
+def decision_tree_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modelling.holdout_predictions(_models(spark, source_dir), "DecisionTreeRegressor")
+
+
+def support_vector_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modelling.holdout_predictions(_models(spark, source_dir), "SVM")
+
+
+def train_and_reload_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the four models, save each by name, reload and compare predictions."""
+    return modelling.train_and_reload(_models(spark, source_dir), f"{loads.run_dir(spark, 'models')}")
+
+
+def regression_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modelling.regression_metrics(_models(spark, source_dir))
+
+
+def best_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modelling.best_model(modelling.regression_metrics(_models(spark, source_dir)))
+
+
+def prediction_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modelling.prediction_comparison(_models(spark, source_dir))
+
+
+def score_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every what-if request under its chosen model."""
+    t = _tables(spark, source_dir)
+    return modelling.score_scenarios(modelling.GrowthModels(t), t.what_if_requests)
+
+
+def batch_growth_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modelling.batch_growth_predictions(_models(spark, source_dir))
