@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from regiopanel.plans import analyses, ingest, loads, modelling, star
 from regiopanel.plans.tables import PanelTables
 from regiopanel.schemas import STAGED_LAND_USE_COLUMNS
+from regiopanel.sources.tables import SourceFolder
+from regiopanel.streaming import loads as streaming
 
 # Default point in time for the as-of views and the corrections merge: after the first
 # delivery of every page, before the revision rounds of the provisional year.
@@ -270,3 +272,38 @@ def score_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def batch_growth_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return modelling.batch_growth_predictions(_models(spark, source_dir))
+
+
+# ---- continuous loads
+def _stream_root(spark: SparkSession, source_dir: str) -> str:
+    return f"{loads.warehouse_dir(spark, source_dir)}/streams"
+
+
+def population_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the staged population pages into the typed fact; resumes from its checkpoint."""
+    t = _tables(spark, source_dir)
+    return streaming.population_stream_load(t, SourceFolder(spark, source_dir).path("population_pages"),
+                                            _stream_root(spark, source_dir))
+
+
+def land_use_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream fetched feed pages into the typed land-use fact; resumes from its checkpoint."""
+    t = _tables(spark, source_dir)
+    return streaming.land_use_stream_load(t, SourceFolder(spark, source_dir).path("feed_pages"),
+                                          _stream_root(spark, source_dir))
+
+
+def national_growth_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain national year-on-year growth from streamed population pages."""
+    t = _tables(spark, source_dir)
+    return streaming.national_growth_stream(t, SourceFolder(spark, source_dir).path("population_pages"),
+                                            _stream_root(spark, source_dir))
+
+
+def scenario_stream_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score streamed what-if requests once each with models trained on the feature matrix."""
+    t = _tables(spark, source_dir)
+    models = modelling.GrowthModels(t).models()
+    return streaming.scenario_stream_scoring(
+        spark, SourceFolder(spark, source_dir).path("what_if_requests"), _stream_root(spark, source_dir),
+        lambda df: modelling.score_requests(models, modelling.scenario_inputs(df)), streaming.what_if_schema())

@@ -16,16 +16,17 @@ def rename_by_mapping(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.select(*(F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()))
 
 
-def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast every column of `schema` from text to its type. Surrounding white space is
-    allowed, nulls stay null, and any other unconvertible value fails the job."""
+def cast_to_schema(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Cast every column of `schema` from text to its type, carrying the `keep` columns
+    as they are. Surrounding white space is allowed, nulls stay null, and any other
+    unconvertible value fails the job."""
     out = []
     for f in schema.fields:
         if isinstance(f.dataType, T.StringType):
             out.append(F.col(f.name).cast("string").alias(f.name))
         else:
             out.append(strict_cast(f.name, f.dataType.simpleString(), f.name).alias(f.name))
-    return df.select(*out)
+    return df.select(*out, *keep)
 
 
 def select_by_pattern(df: DataFrame, keep: Sequence[str] = (), prefix: str | None = None,

@@ -106,29 +106,41 @@ def prediction_comparison(gm: GrowthModels) -> DataFrame:
     return out.select("regio_key", "year", "actual", *MODEL_NAMES)
 
 
-def score_scenarios(gm: GrowthModels, requests: DataFrame) -> DataFrame:
-    """Predicted growth for each distinct what-if request under its named model. The seven
-    assumed growth fractions bind to the model features by name. A request is invalid
-    when its model is unknown or a value is null or outside [-1, 1]."""
-    reqs = requests.dropDuplicates(["request_id"])
-    values = [F.col(a) for a in MODEL_FEATURE_AREAS]
+def scenario_inputs(requests: DataFrame) -> DataFrame:
+    """What-if requests as model inputs: the seven assumed growth fractions bound to the
+    model features by name, and `valid`, false when the model is unknown or a value is
+    null or outside [-1, 1]. Invalid values are replaced by 0 so every row can be
+    scored; their predictions are masked afterwards."""
     in_range = F.lit(True)
-    for v in values:
+    for a in MODEL_FEATURE_AREAS:
+        v = F.col(a)
         in_range = in_range & v.isNotNull() & (v >= -1.0) & (v <= 1.0)
     valid = F.col("model_name").isNotNull() & F.col("model_name").isin(list(MODEL_NAMES)) & in_range
-    tagged = reqs.select("request_id", "model_name", F.coalesce(valid, F.lit(False)).alias("valid"),
-                         *(F.col(a).cast("double").alias(f) for a, f in zip(MODEL_FEATURE_AREAS, MODEL_FEATURES)))
-    parts = []
+    return requests.select("request_id", "model_name", F.coalesce(valid, F.lit(False)).alias("valid"),
+                           *(F.coalesce(F.col(a).cast("double"), F.lit(0.0)).alias(f)
+                             for a, f in zip(MODEL_FEATURE_AREAS, MODEL_FEATURES)))
+
+
+def score_requests(models: dict[str, PipelineModel], inputs: DataFrame) -> DataFrame:
+    """Every model scores every input row in one chained plan (no union of branches, so it
+    serves batch and streaming input alike); each row then takes the prediction of the
+    model it names, as a number and as a percentage with two decimals."""
+    out = inputs
+    for name in MODEL_NAMES:
+        out = score(models[name], out, out.columns, prediction=f"_p_{name}")
+    chosen = F.lit(None).cast("double")
     for name in MODEL_NAMES:
-        rows = tagged.where(F.col("valid") & (F.col("model_name") == name))
-        parts.append(score(gm.model(name), rows, ["request_id", "model_name", "valid"]))
-    invalid = tagged.where(~F.col("valid")).select("request_id", "model_name", "valid",
-                                                  F.lit(None).cast("double").alias("prediction"))
-    out = invalid
-    for p in parts:
-        out = out.unionByName(p)
-    pct = F.when(F.col("prediction").isNotNull(), F.format_string("%.2f%%", F.col("prediction") * 100.0))
-    return out.select("request_id", "model_name", "valid", "prediction", pct.alias("prediction_pct"))
+        chosen = F.when(F.col("model_name") == name, F.col(f"_p_{name}")).otherwise(chosen)
+    prediction = F.when(F.col("valid"), chosen)
+    pct = F.format_string("%.2f%%", F.col("prediction") * 100.0)
+    return (out.select("request_id", "model_name", "valid", prediction.alias("prediction"))
+            .withColumn("prediction_pct", F.when(F.col("prediction").isNotNull(), pct)))
+
+
+def score_scenarios(gm: GrowthModels, requests: DataFrame) -> DataFrame:
+    """Predicted growth for each distinct what-if request under its named model; copies
+    of a request are identical rows and count once."""
+    return score_requests(gm.models(), scenario_inputs(requests.dropDuplicates(["request_id"])))
 
 
 def batch_growth_predictions(gm: GrowthModels) -> DataFrame:
