@@ -29,13 +29,13 @@ def latest_period(df: DataFrame, period: str) -> DataFrame:
 def filter_latest_period(df: DataFrame, period: str) -> DataFrame:
     """Rows at the frame's global greatest period, not each entity's own. The maximum is a
     one-row aggregate joined on the period column: no unpartitioned window."""
-    return df.join(F.broadcast(latest_period(df, period)), period, "left_semi")
+    return df.join(F.broadcast(latest_period(df, period)), period, "left_semi").select(*df.columns)
 
 
 def active_entities(df: DataFrame, entity: str, period: str, measure: str) -> DataFrame:
     """Full history of the entities with a non-null measure at the global latest period."""
     active = filter_latest_period(df, period).where(F.col(measure).isNotNull()).select(entity)
-    return df.join(active, entity, "left_semi")
+    return df.join(active, entity, "left_semi").select(*df.columns)
 
 
 def lag_growth(df: DataFrame, entity: str | Sequence[str], period: str, measure: str, offset: int,
