@@ -30,6 +30,11 @@ def feed_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.feed_scan(_tables(spark, source_dir).feed_pages)
 
 
+def xml_extract_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every field of every entry of every successful page as (page_id, entry_no, field, value)."""
+    return ingest.xml_extract_fields(_tables(spark, source_dir).feed_pages)
+
+
 def feed_paged_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land-use feed entries of the chosen page per offset."""
     return ingest.feed_paged_scan(_tables(spark, source_dir).feed_pages)
@@ -185,6 +190,11 @@ def municipal_land_distribution(spark: SparkSession, source_dir: str) -> DataFra
     return analyses.municipal_land_distribution(_tables(spark, source_dir))
 
 
+def municipal_land_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main-level composition of the five fastest-growing municipalities side by side."""
+    return analyses.municipal_land_comparison(_tables(spark, source_dir))
+
+
 def land_use_hierarchy_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.land_use_hierarchy_check(_tables(spark, source_dir))
 

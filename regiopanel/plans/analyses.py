@@ -174,15 +174,17 @@ def national_land_distribution(t: PanelTables) -> DataFrame:
                          "share")
 
 
-def municipal_land_distribution(t: PanelTables, regions: Sequence[str] | None = None) -> DataFrame:
+def municipal_land_distribution(t: PanelTables, regions: Sequence[str] | DataFrame | None = None) -> DataFrame:
     """Composition of each municipality in the latest land-use year, normalised per
     municipality and level. Categories null in every row of the panel (all years) are
     left out; a null area keeps its row with a null share. `regions` restricts the result
-    to those exact titles."""
+    to those exact titles: a list, or a frame with a `regio` column (semi-joined)."""
     panel = star.municipal_land_use(t)
     present = (all_null_columns(panel, list(SHARE_AREAS)).select(F.col("column_name").alias("category")))
     latest = filter_latest_period(panel, "jaar")
-    if regions is not None:
+    if isinstance(regions, DataFrame):
+        latest = latest.join(regions.select("regio").distinct(), "regio", "left_semi").select(*latest.columns)
+    elif regions is not None:
         latest = latest.where(F.col("regio").isin(list(regions)))
     long = (_areas_long(latest, ["regio_key", "regio", "jaar"], SHARE_AREAS)
             .join(F.broadcast(present), "category", "left_anti"))
@@ -191,8 +193,12 @@ def municipal_land_distribution(t: PanelTables, regions: Sequence[str] | None =
                          F.concat(F.col("category"), F.lit("_relative")).alias("variable"), "share")
 
 
-def municipal_land_comparison(t: PanelTables, regions: Sequence[str], level: str = "main") -> DataFrame:
-    """Composition of the chosen municipalities at one level, rows without a share dropped."""
+def municipal_land_comparison(t: PanelTables, regions: Sequence[str] | DataFrame | None = None,
+                              level: str = "main") -> DataFrame:
+    """Composition of the chosen municipalities at one level, rows without a share dropped.
+    By default the municipalities compared are the five with the fastest five-year growth."""
+    if regions is None:
+        regions = top_relative_growth(t).select("regio")
     dist = municipal_land_distribution(t, regions)
     return dist.where((F.col("level") == level) & F.col("share").isNotNull())
 

@@ -21,7 +21,7 @@ from regiopanel.schemas import (
     AREA_COLUMNS, BEVOLKING, BODEMGEBRUIK, DIMENSIONS, LAND_USE_FEED_FIELDS, LAND_USE_FIELD_TO_COLUMN,
     STAGED_POPULATION_COLUMNS, TableSpec,
 )
-from regiopanel.sources.feeds import chosen_pages, entry_count, parse_entries, successful
+from regiopanel.sources.feeds import chosen_pages, entry_count, parse_entries, parse_entry_fields, successful
 
 LAND_USE_ENTITY = "TypedDataSet"
 REGION_ENTITY = "RegioS"
@@ -40,6 +40,12 @@ def feed_scan(feed_pages: DataFrame, entity: str = REGION_ENTITY,
     return parse_entries(pages, fields)
 
 
+def xml_extract_fields(feed_pages: DataFrame) -> DataFrame:
+    """Every property of every entry of every successful page, as field-value pairs; pages
+    that do not parse give no rows."""
+    return parse_entry_fields(successful(feed_pages))
+
+
 def land_use_pages(feed_pages: DataFrame) -> DataFrame:
     """The land-use pages to read: per (dataset, offset) only the chosen successful fetch,
     so an offset never counts twice and failed fetches contribute nothing."""
