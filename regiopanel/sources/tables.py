@@ -17,17 +17,25 @@ def read_feed_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FEED_PAGE_COLUMNS)
 
 
-def read_staged(spark: SparkSession, path: str) -> DataFrame:
+def read_staged(spark: SparkSession, path: str, file_columns: bool = False) -> DataFrame:
     """Staged page files under `path`, searched recursively; files not ending in .parquet
     are skipped. Staged values stay text: every column but the staging time is cast to
-    string, whatever type a page file happened to write."""
-    df = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-          .parquet(path))
-    return df.select(*(F.col(c) if c == "staged_at" else F.col(c).cast("string").alias(c) for c in df.columns))
+    string, whatever type a page file happened to write.
+
+    With `file_columns`, a page file that does not carry its own `page_file` and
+    `staged_at` columns gets them from its file name and modification time."""
+    raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+           .parquet(path))
+    cols = [F.col(c) if c == "staged_at" else F.col(c).cast("string").alias(c) for c in raw.columns]
+    if file_columns and "page_file" not in raw.columns:
+        cols.append(F.col("_metadata.file_name").alias("page_file"))
+    if file_columns and "staged_at" not in raw.columns:
+        cols.append(F.col("_metadata.file_modification_time").alias("staged_at"))
+    return raw.select(*cols)
 
 
 def read_population_pages(spark: SparkSession, path: str) -> DataFrame:
-    return read_staged(spark, path).select(*STAGED_POPULATION_COLUMNS, "page_file", "staged_at")
+    return read_staged(spark, path, file_columns=True).select(*STAGED_POPULATION_COLUMNS, "page_file", "staged_at")
 
 
 def read_what_if_requests(spark: SparkSession, path: str) -> DataFrame:
