@@ -1,30 +1,33 @@
 """Version choice and key-based merge.
 
-`latest_version` keeps one row per key with a grouped `max` over a struct of the ordering
-columns and the row, so copies of a key inside one input partition collapse before the
-shuffle (partial aggregation), and a key holding a large share of all rows costs a
-pre-aggregated handful of rows per map task instead of one oversized group.
+`latest_version` keeps one row per key with `row_number() = 1` over the key. Spark plans
+this rank filter as a window group limit on both sides of the shuffle: every map task
+first keeps only its best row per key, so copies of a key collapse before the exchange,
+and a key holding a large share of all rows sends one row per map task, never one
+oversized group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiopanel.functions.expressions import col_of
 
 
-def latest_version(df: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def latest_version(df: DataFrame, key: Sequence[str], order: Sequence[str | Column],
+                   tie_break: bool = True) -> DataFrame:
     """One row per `key`: the row with the greatest `order` values (compared left to right);
-    remaining ties go to the greatest row, so the choice never depends on row order."""
+    remaining ties go to the greatest row, so the choice never depends on row order.
+    `tie_break=False` is for inputs where key and order values identify a row up to exact
+    copies: then columns no later step uses can be pruned from the scan."""
     key = list(key)
-    others = [c for c in df.columns if c not in key]
-    packed = F.struct(*(col_of(o).alias(f"_o{i}") for i, o in enumerate(order)),
-                      F.struct(*others).alias("_row"))
-    return (df.groupBy(*key).agg(F.max(packed).alias("_m"))
-            .select(*key, *(F.col("_m._row").getField(c).alias(c) for c in others)))
+    others = [c for c in df.columns if c not in key] if tie_break else []
+    ranking = [col_of(o).desc_nulls_last() for o in order] + [F.col(c).desc_nulls_last() for c in others]
+    w = Window.partitionBy(*key).orderBy(*ranking)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -287,8 +287,9 @@ def growth_feature_table(t: PanelTables, fill_zero: bool = True) -> DataFrame:
     municipality whose population turns null shows -1, then 0) and 0 previous values give
     0 growth. Each municipality's first period, without a previous one, is dropped.
     All 47 lags share one window: one exchange on regio_key."""
-    population = star.municipal_population(t)
-    panel = star.municipal_land_use(t, population).join(population.select("regio").distinct(), "regio", "left_semi")
+    # Every row of the land-use panel comes from the population panel, so its regions all
+    # occur there: the restriction to regions of the population panel holds by construction.
+    panel = star.municipal_land_use(t)
     if fill_zero:
         panel = panel.fillna(0, subset=list(MEASURES))
     grown = growth_all_columns(panel, "regio_key", "jaar", MEASURES)

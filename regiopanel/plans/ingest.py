@@ -147,9 +147,10 @@ def region_keys(members: DataFrame) -> DataFrame:
 
 def population_versions(staged: DataFrame) -> DataFrame:
     """The latest staged version of each id (text, exact): greatest staged_at, ties to the
-    greatest page_file; exact repeats collapse."""
+    greatest page_file; exact repeats collapse. Rows equal in id and page_file are copies
+    of each other, so (staged_at, page_file) decides and no further tie-break is needed."""
     return latest_version(staged.select(*STAGED_POPULATION_COLUMNS, "page_file", "staged_at"),
-                          ["id"], ["staged_at", "page_file"])
+                          ["id"], ["staged_at", "page_file"], tie_break=False)
 
 
 def population_fact(staged: DataFrame, regions: DataFrame) -> DataFrame:
