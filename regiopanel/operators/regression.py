@@ -8,9 +8,9 @@ columns of those names, in any order.
   distributed aggregation of the p x p normal equations, solved on the driver.
 * The regression tree is Spark's, grown to depth 30.
 * Epsilon-insensitive RBF-kernel regression maps rows to random Fourier features (Rahimi
-  and Recht, 2007), computed by SQL expressions, and minimises
-  1/2 |beta|^2 + C * sum(max(0, |y - f(x)| - epsilon)) by iteratively reweighted least
-  squares; every iteration is one weighted normal-equation fit over the cached features.
+  and Recht, 2007) and minimises 1/2 |beta|^2 + C * sum(max(0, |y - f(x)| - epsilon)) by
+  iteratively reweighted least squares; each iteration is one Arrow-batched pass that sums
+  per-task normal equations. The fitted model scores with SQL expressions.
 """
 
 from __future__ import annotations
@@ -83,92 +83,124 @@ def fit_decision_tree(train: DataFrame, features: Sequence[str], label: str, max
     return Pipeline(stages=[_assembler(features), tree]).fit(train)
 
 
-class RandomFourierFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Maps scalar feature columns x to sqrt(2/D) * cos(W x + b), a D-dimensional vector
-    whose inner products approximate the RBF kernel exp(-gamma |x - x'|^2). Computed with
-    SQL expressions, so scoring stays inside Spark's generated code."""
+def rbf_scale_gamma(df: DataFrame, features: Sequence[str]) -> float:
+    """gamma = 1 / (p * Var(X)), the variance taken over all entries of the feature matrix."""
+    cols = list(features)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, c in enumerate(cols):
+        aggs += [F.sum(F.col(c)).alias(f"s{i}"), F.sum(F.col(c) * F.col(c)).alias(f"q{i}")]
+    r = df.agg(*aggs).head()
+    m = r.n * len(cols)
+    if not m:
+        return 1.0
+    s = sum(r[f"s{i}"] or 0.0 for i in range(len(cols)))
+    q = sum(r[f"q{i}"] or 0.0 for i in range(len(cols)))
+    var = q / m - (s / m) ** 2
+    return 1.0 / (len(cols) * var) if var > 0 else 1.0
+
+
+class FourierFeatureRegressionModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """prediction = intercept + sum_k beta_k * sqrt(2/D) * cos(b_k + W_k . x): a linear model
+    on random Fourier features, scored with SQL expressions inside generated code."""
 
     inputCols = Param(Params._dummy(), "inputCols", "feature columns", TypeConverters.toListString)
-    outputCol = Param(Params._dummy(), "outputCol", "output vector column", TypeConverters.toString)
+    predictionCol = Param(Params._dummy(), "predictionCol", "prediction column", TypeConverters.toString)
     weights = Param(Params._dummy(), "weights", "projection W, row-major D x p", TypeConverters.toListFloat)
     offsets = Param(Params._dummy(), "offsets", "phase b, length D", TypeConverters.toListFloat)
+    coefficients = Param(Params._dummy(), "coefficients", "beta, length D", TypeConverters.toListFloat)
+    intercept = Param(Params._dummy(), "intercept", "intercept", TypeConverters.toFloat)
 
     @keyword_only
-    def __init__(self, inputCols=None, outputCol=None, weights=None, offsets=None):
+    def __init__(self, inputCols=None, predictionCol="prediction", weights=None, offsets=None,
+                 coefficients=None, intercept=0.0):
         super().__init__()
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         cols = self.getOrDefault(self.inputCols)
-        w = self.getOrDefault(self.weights)
-        b = self.getOrDefault(self.offsets)
+        w, b = self.getOrDefault(self.weights), self.getOrDefault(self.offsets)
+        beta = self.getOrDefault(self.coefficients)
         p, d = len(cols), len(b)
         scale = math.sqrt(2.0 / d)
-        comps = []
+        out = F.lit(float(self.getOrDefault(self.intercept)))
         for k in range(d):
             lin = F.lit(b[k])
             for j, c in enumerate(cols):
                 lin = lin + F.lit(w[k * p + j]) * F.col(c).cast("double")
-            comps.append(F.lit(scale) * F.cos(lin))
-        return dataset.withColumn(self.getOrDefault(self.outputCol), array_to_vector(F.array(*comps)))
+            out = out + F.lit(beta[k] * scale) * F.cos(lin)
+        return dataset.withColumn(self.getOrDefault(self.predictionCol), out)
 
 
-def rbf_scale_gamma(df: DataFrame, features: Sequence[str]) -> float:
-    """gamma = 1 / (p * Var(X)), the variance taken over all entries of the feature matrix."""
+def _weighted_normal_equations(base: DataFrame, features: Sequence[str], w: np.ndarray, b: np.ndarray,
+                               theta: np.ndarray | None, c: float, epsilon: float, floor: float) -> np.ndarray:
+    """One pass over the rows: every task maps its rows to Fourier features, weights them by
+    the current residuals and sums Z'AZ and Z'At (Z with an intercept column) with NumPy;
+    Spark sums the per-task partials. Returns the (D+1) x (D+2) augmented system."""
+    from pyspark.ml.stat import Summarizer
+
     cols = list(features)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, c in enumerate(cols):
-        aggs += [F.sum(F.col(c)).alias(f"s{i}"), F.sum(F.col(c) * F.col(c)).alias(f"q{i}")]
-    r = df.agg(*aggs).head()
-    m = r.n * len(cols)
-    if not m:
-        return 1.0
-    s = sum(r[f"s{i}"] or 0.0 for i in range(len(cols)))
-    q = sum(r[f"q{i}"] or 0.0 for i in range(len(cols)))
-    var = q / m - (s / m) ** 2
-    return 1.0 / (len(cols) * var) if var > 0 else 1.0
+    d = len(b)
+    scale = math.sqrt(2.0 / d)
+
+    def partials(batches):
+        import pandas as pd
+
+        gram = np.zeros((d + 1, d + 2))
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float)
+            y = pdf["_y"].to_numpy(dtype=float)
+            z = np.hstack([scale * np.cos(x @ w.T + b), np.ones((len(x), 1))])
+            if theta is None:
+                a, t = np.full(len(y), c), y
+            else:
+                r = y - z @ theta
+                u = np.abs(r) - epsilon
+                out = u > floor
+                a = np.where(out, c / (2.0 * np.where(out, u, 1.0)), c * floor)
+                t = np.where(out, y - np.sign(r) * epsilon, y)
+            za = z * a[:, None]
+            gram[:, :d + 1] += za.T @ z
+            gram[:, d + 1] += za.T @ t
+        yield pd.DataFrame({"_g": [gram.ravel().tolist()]})
+
+    sums = (base.mapInPandas(partials, "_g array<double>")
+            .select(array_to_vector("_g").alias("_g"))
+            .select(Summarizer.sum(F.col("_g")).alias("_s")).head())
+    return np.asarray(sums._s.toArray()).reshape(d + 1, d + 2)
 
 
 def fit_svr(train: DataFrame, features: Sequence[str], label: str, c: float = 1.0, epsilon: float = 0.1,
-            gamma: float | None = None, components: int = 100, iterations: int = 12, tol: float = 1e-4,
+            gamma: float | None = None, components: int = 100, iterations: int = 30, tol: float = 1e-6,
             seed: int = 42, prediction: str = "prediction") -> PipelineModel:
     """Epsilon-insensitive regression with an RBF kernel, approximated by random Fourier
-    features. The hinge-like loss is majorised at each step by weighted squares:
-    a point outside the tube (|r| > epsilon) gets weight C / (2 (|r| - epsilon)) and
-    target y - sign(r) * epsilon, a point inside a negligible weight; each step is a
-    weighted ridge fit (penalty 1/2 |beta|^2, intercept free)."""
+    features z(x): minimises 1/2 |beta|^2 + C * sum(max(0, |y - f(x)| - epsilon)) with
+    f(x) = z(x) . beta + b0, by iteratively reweighted least squares. Each step majorises
+    the loss by weighted squares (a point outside the tube gets weight C / (2 (|r| - eps))
+    and target y - sign(r) * eps, a point inside a negligible weight) and solves
+    (Z'AZ + P/2) theta = Z'At, P penalising beta but not the intercept. A step is one
+    distributed pass; only the (D+1)-square system reaches the driver."""
     cols = list(features)
     if gamma is None:
         gamma = rbf_scale_gamma(train, cols)
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, len(cols)))
     b = rng.uniform(0.0, 2.0 * math.pi, size=components)
-    rff = RandomFourierFeatures(inputCols=cols, outputCol=FEATURES, weights=[float(x) for x in w.ravel()],
-                                offsets=[float(x) for x in b])
-    base = rff.transform(train.select(*cols, F.col(label).cast("double").alias("_y"))).select(FEATURES, "_y")
-    base = base.persist()
+    base = train.select(*(F.col(x).cast("double").alias(x) for x in cols),
+                        F.col(label).cast("double").alias("_y")).persist()
+    penalty = np.diag(np.append(np.full(components, 0.5), 0.0))
     try:
-        frame = base.withColumn("_t", F.col("_y")).withColumn("_a", F.lit(c))
-        model, previous = None, None
-        floor = 1e-6
+        theta = None
         for _ in range(iterations):
-            std, sw, _n = _label_std(frame, "_t", "_a")
-            lr = LinearRegression(featuresCol=FEATURES, labelCol="_t", weightCol="_a", predictionCol="_p",
-                                  solver="normal", regParam=(0.5 * std / sw) if sw > 0 else 0.0,
-                                  elasticNetParam=0.0, fitIntercept=True, standardization=False)
-            model = lr.fit(frame)
-            coef = np.append(model.coefficients.toArray(), model.intercept)
-            if previous is not None and np.max(np.abs(coef - previous)) <= tol * (1.0 + np.max(np.abs(previous))):
+            system = _weighted_normal_equations(base, cols, w, b, theta, c, epsilon, 1e-6)
+            new = np.linalg.solve(system[:, :components + 1] + penalty, system[:, components + 1])
+            done = theta is not None and np.max(np.abs(new - theta)) <= tol * (1.0 + np.max(np.abs(theta)))
+            theta = new
+            if done:
                 break
-            previous = coef
-            r = F.col("_y") - F.col("_p")
-            u = F.abs(r) - F.lit(epsilon)
-            frame = (model.transform(base)
-                     .withColumn("_a", F.when(u > floor, F.lit(c) / (2.0 * u)).otherwise(F.lit(c * floor)))
-                     .withColumn("_t", F.when(u > floor, F.col("_y") - F.signum(r) * epsilon).otherwise(F.col("_y")))
-                     .drop("_p"))
-        final = model.copy()
-        final.setPredictionCol(prediction)
-        return PipelineModel(stages=[rff, final])
     finally:
         base.unpersist()
+    model = FourierFeatureRegressionModel(
+        inputCols=cols, predictionCol=prediction, weights=[float(v) for v in w.ravel()],
+        offsets=[float(v) for v in b], coefficients=[float(v) for v in theta[:components]],
+        intercept=float(theta[components]))
+    return PipelineModel(stages=[model])
