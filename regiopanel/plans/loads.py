@@ -165,11 +165,15 @@ def constraint_check(t: PanelTables) -> DataFrame:
     """Violations of not-null, primary-key and foreign-key rules as (table_name, rule,
     violations), zero counts included. Facts are checked after version choice and casting,
     before unknown regions are dropped."""
+    storage.storage_root(t.spark)
     members = t.members
     tables: dict[str, DataFrame] = {spec.name: ingest.dimension_table(members, spec) for spec in DIMENSIONS}
-    tables[BEVOLKING.name] = cast_to_schema(ingest.population_versions(t.population_pages), BEVOLKING.schema)
+    # Every rule scans the facts again; their version choice (a full shuffle) is written to
+    # the shared checkpoint folder once instead of being recomputed for each rule.
+    tables[BEVOLKING.name] = cast_to_schema(ingest.population_versions(t.population_pages),
+                                            BEVOLKING.schema).checkpoint(eager=True)
     tables[BODEMGEBRUIK.name] = cast_to_schema(ingest.land_use_versions_untyped(t.land_use_stage),
-                                                BODEMGEBRUIK.schema)
+                                                BODEMGEBRUIK.schema).checkpoint(eager=True)
     parts = []
     for name, df in tables.items():
         spec = TABLES[name]

@@ -33,9 +33,9 @@ members AS (
 regions AS (SELECT member_key AS regio_key, title AS regio FROM members WHERE dimension = 'RegioS'),
 sexes AS (SELECT member_key AS geslacht_key, title AS geslacht FROM members WHERE dimension = 'Geslacht'),
 maritals AS (SELECT member_key AS burgst_key, title AS burgerlijkestaat FROM members WHERE dimension = 'BurgerlijkeStaat'),
-ages AS (SELECT CAST(trim(member_key) AS INTEGER) AS leeftijd_key, title AS leeftijd, group_id
+ages AS (SELECT TRY_CAST(trim(member_key) AS INTEGER) AS leeftijd_key, title AS leeftijd, group_id
          FROM members WHERE dimension = 'Leeftijd'),
-cgroups AS (SELECT CAST(trim(member_key) AS INTEGER) AS catgroup_key, title AS catgroup
+cgroups AS (SELECT TRY_CAST(trim(member_key) AS INTEGER) AS catgroup_key, title AS catgroup
             FROM members WHERE dimension = 'CategoryGroups'),
 periods AS (SELECT member_key AS datum_key, year AS jaar, extra AS status FROM members WHERE dimension = 'Perioden'),
 pop_latest AS (
