@@ -180,14 +180,17 @@ def municipal_land_distribution(t: PanelTables, regions: Sequence[str] | DataFra
     left out; a null area keeps its row with a null share. `regions` restricts the result
     to those exact titles: a list, or a frame with a `regio` column (semi-joined)."""
     panel = star.municipal_land_use(t)
-    present = (all_null_columns(panel, list(SHARE_AREAS)).select(F.col("column_name").alias("category")))
-    latest = filter_latest_period(panel, "jaar")
+    # One aggregate over the panel gives both the latest year and the non-null count of
+    # every category, so the panel is computed once more, not twice.
+    stats = panel.agg(F.max("jaar").alias("jaar"), *(F.count(c).alias(c) for c in SHARE_AREAS))
+    empty = unpivot_tagged(stats, [], list(SHARE_AREAS), "category", "n").where(F.col("n") == 0).select("category")
+    latest = panel.join(F.broadcast(stats.select("jaar")), "jaar", "left_semi").select(*panel.columns)
     if isinstance(regions, DataFrame):
         latest = latest.join(regions.select("regio").distinct(), "regio", "left_semi").select(*latest.columns)
     elif regions is not None:
         latest = latest.where(F.col("regio").isin(list(regions)))
     long = (_areas_long(latest, ["regio_key", "regio", "jaar"], SHARE_AREAS)
-            .join(F.broadcast(present), "category", "left_anti"))
+            .join(F.broadcast(empty), "category", "left_anti"))
     shares = normalized_share(long, ["regio_key", "level"], "area", "share")
     return shares.select("regio_key", "regio", "jaar", "level",
                          F.concat(F.col("category"), F.lit("_relative")).alias("variable"), "share")

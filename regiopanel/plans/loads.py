@@ -207,3 +207,15 @@ def assert_constraints(violations: DataFrame) -> None:
     if bad:
         raise ValueError("constraint violations: " + ", ".join(f"{r.table_name} {r.rule}={r.violations}" for r in bad))
 
+
+
+def load_all(t: PanelTables, root: str) -> dict[str, str]:
+    """The whole ingest in load order: dimensions, land-use staging and fact, population
+    fact. Returns the folders of the stored tables; `PanelTables.from_store(spark, root)`
+    then serves every analysis from them."""
+    refresh_dimensions(t, root)
+    staged = stage_land_use(t, f"{root}/staging/land_use")
+    load_land_use(t, staged, root)
+    load_population(t, t.population_pages, root)
+    return {name: f"{root}/{name}" for name in (MEMBERS_TABLE, *(s.name for s in DIMENSIONS), BODEMGEBRUIK.name,
+                                                BEVOLKING.name)}

@@ -31,18 +31,25 @@ def small(df: DataFrame) -> DataFrame:
 
 
 class PanelTables:
-    def __init__(self, feed_pages: DataFrame, population_pages: DataFrame | None = None,
-                 what_if_requests: DataFrame | None = None):
+    def __init__(self, feed_pages: DataFrame | None, population_pages: DataFrame | None = None,
+                 what_if_requests: DataFrame | None = None, spark: SparkSession | None = None):
         self.feed_pages = feed_pages
         self.population_pages = population_pages
         self.what_if_requests = what_if_requests
-        self.spark: SparkSession = feed_pages.sparkSession
+        self.spark: SparkSession = spark if spark is not None else feed_pages.sparkSession
 
     @classmethod
     def from_folder(cls, spark: SparkSession, source_dir: str) -> "PanelTables":
         src = SourceFolder(spark, source_dir)
         return cls(src.feed_pages(), src.population_pages(), src.what_if_requests())
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, root: str, what_if_requests: DataFrame | None = None) -> "PanelTables":
+        """Typed tables as stored by the load jobs under `root` (see `plans.loads.load_all`):
+        analyses then read the loaded dimensions and facts instead of re-deriving them from
+        the raw pages for every query."""
+        return StoredPanelTables(spark, root, what_if_requests)
+
     # ---- dimensions
     @cached_property
     def members(self) -> DataFrame:
@@ -93,3 +100,31 @@ class PanelTables:
     @cached_property
     def land_use_fact(self) -> DataFrame:
         return ingest.land_use_fact(self.land_use_stage, self.region_keys)
+
+
+class StoredPanelTables(PanelTables):
+    """`PanelTables` backed by the stored member table and the two stored facts."""
+
+    def __init__(self, spark: SparkSession, root: str, what_if_requests: DataFrame | None = None):
+        super().__init__(None, None, what_if_requests, spark=spark)
+        self.root = root
+
+    def _stored(self, name: str) -> DataFrame:
+        from regiopanel import storage
+
+        df = storage.read_table(self.spark, f"{self.root}/{name}")
+        if df is None:
+            raise RuntimeError(f"table {name} has not been loaded under {self.root}")
+        return df
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return self._stored("dimension_members")
+
+    @cached_property
+    def population_fact(self) -> DataFrame:
+        return self._stored("bevolking")
+
+    @cached_property
+    def land_use_fact(self) -> DataFrame:
+        return self._stored("bodemgebruik")
