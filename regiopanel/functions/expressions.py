@@ -46,13 +46,6 @@ def zero_safe_growth(x: str | Column, prev: str | Column) -> Column:
             .otherwise((x - prev) / prev))
 
 
-def md5_unit_split(seed: str, *keys: str | Column) -> Column:
-    """True for a row in the holdout: the first 8 hex digits of md5('seed:key1:key2...'),
-    read as an unsigned 32-bit integer, below 0.2 * 2^32 (set by the caller)."""
-    text = F.concat_ws(":", F.lit(seed), *(col_of(k).cast("string") for k in keys))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
-
-
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Population Pearson correlation; null when either side has zero variance or there
     are fewer than two rows (Spark's corr would give NaN or raise there)."""

@@ -346,6 +346,3 @@ def yearly_target_correlation(t: PanelTables) -> DataFrame:
     corr = target_correlation(ft, MODEL_LABEL, names, group=["jaar"], count="n")
     return corr.select("jaar", "variable", "n", "value")
 
-
-SUB_GROWTH_COLUMNS = tuple(f"{c}_growth" for c in SUB_AREAS)
-AREA_GROWTH = tuple(f"{c}_growth" for c in AREA_COLUMNS)

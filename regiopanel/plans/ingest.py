@@ -2,9 +2,9 @@
 
 Dimensions come from six small feeds (category groups, sex, marital status, age, period,
 region); the land-use fact from the paged `TypedDataSet` feed; the population fact from
-staged page files. All version choices are grouped aggregations on the key, all
-membership tests are semi-joins, and every cast is strict, so bad text fails the job
-instead of turning into null.
+staged page files. Every version choice keeps the top-ranked row per key (limited per
+map task before the shuffle), every membership test is a semi-join, and every cast is
+strict, so bad text fails the job instead of turning into null.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiopanel.functions.expressions import is_number_text, strict_cast
-from regiopanel.operators.columns import cast_to_schema, rename_by_mapping
+from regiopanel.operators.columns import cast_to_schema
 from regiopanel.operators.versions import latest_version
 from regiopanel.schemas import (
     AREA_COLUMNS, BEVOLKING, BODEMGEBRUIK, DIMENSIONS, LAND_USE_FEED_FIELDS, LAND_USE_FIELD_TO_COLUMN,
@@ -27,7 +27,6 @@ LAND_USE_ENTITY = "TypedDataSet"
 REGION_ENTITY = "RegioS"
 # Fields read from the six dimension feeds: the union over all of them.
 DIMENSION_FEED_FIELDS = ("Key", "ID", "Title", "Description", "CategoryGroupID", "ParentID", "DimensionKey", "Status")
-MEMBER_COLUMNS = ("dimension", "member_key", "title", "description", "group_id", "extra", "year")
 
 
 # ---------------------------------------------------------------- feeds as rows
@@ -243,6 +242,3 @@ def validate_keys(fact: DataFrame, checks: Sequence[tuple[str, DataFrame, str]])
 def staged_land_use_columns() -> tuple[str, ...]:
     return tuple(LAND_USE_FIELD_TO_COLUMN.values())
 
-
-def rename_land_use(rows: DataFrame) -> DataFrame:
-    return rename_by_mapping(rows, LAND_USE_FIELD_TO_COLUMN)

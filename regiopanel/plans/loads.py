@@ -60,13 +60,6 @@ def refresh_dimensions(t: PanelTables, root: str) -> DataFrame:
     return _merge_and_store(t.spark, root, MEMBERS_TABLE, members, MEMBER_KEY)
 
 
-def stored_dimension(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
-    df = storage.read_table(spark, f"{root}/{spec.name}", spec.schema)
-    if df is None:
-        raise RuntimeError(f"dimension {spec.name} has not been loaded under {root}")
-    return df
-
-
 # ---------------------------------------------------------------- land use
 
 def stage_land_use(t: PanelTables, stage_dir: str, rows_per_file: int = 400) -> DataFrame:

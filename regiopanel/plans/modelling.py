@@ -162,7 +162,7 @@ def train_and_reload(gm: GrowthModels, model_dir: str) -> DataFrame:
         model = gm.model(name)
         path = f"{model_dir}/{name}"
         model.write().overwrite().save(path)
-        reloaded = PipelineModel.load(path)
+        reloaded = load_models(model_dir, [name])[name]
         before = score(model, gm.test, ["regio_key", "jaar"], "p0")
         after = score(reloaded, gm.test, ["regio_key", "jaar"], "p1")
         joined = before.join(after, ["regio_key", "jaar"], "full")

@@ -90,9 +90,6 @@ def population_stream_load(t: PanelTables, source_path: str, root: str, max_file
 
 # ---------------------------------------------------------------- land-use fact
 
-ENTRY_COLUMNS = ("page_id", "dataset", "skip", "fetched_at", "entry_no", *ingest.LAND_USE_FIELD_TO_COLUMN.values())
-
-
 def land_use_stream_load(t: PanelTables, source_path: str, root: str, max_files: int | None = None) -> DataFrame:
     """Load land-use feed pages into the typed fact as fetched pages arrive. Each batch
     adds its page metadata and the entries of its successful pages to two stored tables

@@ -122,3 +122,11 @@ def test_staged_reader_is_recursive_and_skips_other_files(spark, scratch_dir):
         fh.write("not a page file")
     got = read_staged(spark, scratch_dir).collect()
     assert [(r.id, r.n) for r in got] == [("1", "5")]
+
+
+def test_select_by_pattern_and_fill_zero(spark):
+    from regiopanel.operators.columns import fill_null_zero, select_by_pattern
+
+    df = spark.createDataFrame([("A", 2000, None, 1.5, 3)], "regio string, jaar int, a_growth double, b_growth double, x int")
+    assert select_by_pattern(df, keep=["regio", "jaar"], suffix="_growth", drop=["b_growth"]).columns == ["regio", "jaar", "a_growth"]
+    assert fill_null_zero(df, ["a_growth"]).collect()[0].a_growth == 0.0
