@@ -19,7 +19,7 @@ from regiopanel.operators.stats import correlation_matrix, grouped_quantiles, ta
 from regiopanel.plans import star
 from regiopanel.plans.tables import PanelTables, small
 from regiopanel.schemas import (
-    AREA_COLUMNS, MAIN_PREFIX, MEASURES, MODEL_LABEL, POPULATION, SHARE_AREAS, SUB_AREAS, TOTAL_AGE_GROUP_TITLE,
+    MAIN_PREFIX, MEASURES, MODEL_LABEL, POPULATION, SHARE_AREAS, TOTAL_AGE_GROUP_TITLE,
     TOTAL_AREA, TOTAL_MARITAL_TITLE, TOTAL_SEX_TITLE, area_hierarchy,
 )
 

@@ -20,7 +20,7 @@ from regiopanel.operators.columns import cast_to_schema
 from regiopanel.operators.versions import duplicate_keys, upsert_by_key
 from regiopanel.plans import ingest
 from regiopanel.plans.tables import PanelTables, small
-from regiopanel.schemas import BEVOLKING, BODEMGEBRUIK, DIMENSIONS, FOREIGN_KEYS, TABLES, TableSpec
+from regiopanel.schemas import BEVOLKING, BODEMGEBRUIK, DIMENSIONS, FOREIGN_KEYS, TABLES
 from regiopanel.sources.tables import read_staged
 
 MEMBERS_TABLE = "dimension_members"
