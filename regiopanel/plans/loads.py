@@ -55,9 +55,11 @@ def refresh_dimensions(t: PanelTables, root: str) -> DataFrame:
     before ages), plus the long member table; returns the stored member table."""
     members = t.members
     for spec in DIMENSIONS:
+        # Members are one row per key text; only a key cast to int can merge two texts.
+        text_key = spec.schema[spec.primary_key[0]].dataType.simpleString() == "string"
         _merge_and_store(t.spark, root, spec.name, ingest.dimension_table(members, spec), spec.primary_key,
-                         spec.schema)
-    return _merge_and_store(t.spark, root, MEMBERS_TABLE, members, MEMBER_KEY)
+                         spec.schema, unique=text_key)
+    return _merge_and_store(t.spark, root, MEMBERS_TABLE, members, MEMBER_KEY, unique=True)
 
 
 # ---------------------------------------------------------------- land use

@@ -42,7 +42,7 @@ def holdout_split(matrix: DataFrame, seed: str = SPLIT_SEED, test_fraction: floa
     unsigned integer, below test_fraction * 2^32. Depends only on the row's key."""
     text = F.concat_ws(":", F.lit(seed), F.col("regio_key"), F.col("jaar").cast("string"))
     bucket = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
-    return matrix.withColumn("is_test", bucket < F.lit(int(test_fraction * 2 ** 32)))
+    return matrix.withColumn("is_test", bucket.cast("double") < F.lit(test_fraction * 2.0 ** 32))
 
 
 class GrowthModels:
