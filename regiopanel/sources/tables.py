@@ -58,5 +58,9 @@ class SourceFolder:
     def population_pages(self) -> DataFrame:
         return read_population_pages(self.spark, self.path("population_pages"))
 
-    def what_if_requests(self) -> DataFrame:
-        return read_what_if_requests(self.spark, self.path("what_if_requests"))
+    def what_if_requests(self) -> DataFrame | None:
+        """The what-if requests, or None when the folder holds none."""
+        from regiopanel import storage
+
+        path = self.path("what_if_requests")
+        return read_what_if_requests(self.spark, path) if storage.exists(self.spark, path) else None
