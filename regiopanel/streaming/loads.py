@@ -4,14 +4,17 @@ Staged page files and fetched feed pages arrive over time; each stream reads its
 folder with the file source, so every new file is picked up once, and its progress lives
 in a checkpoint folder: a stopped query restarts where it stopped.
 
-Micro-batches are merged into versioned stored tables (see `regiopanel.storage`) inside
-`foreachBatch`. Every merge is a pure function of the stored table and the batch that
-keeps, per key, the version with the greatest ordering columns, so replaying a batch
-after a failure changes nothing and a row arriving late never overwrites a newer one.
+The population stream keeps the latest version per id in Spark's state store and appends
+only changed ids to a change log. The smaller land-use and national streams merge each
+micro-batch into versioned stored tables (see `regiopanel.storage`) inside
+`foreachBatch`. Every merge keeps, per key, the version with the greatest ordering
+columns, so replaying a batch after a failure changes nothing and a row arriving late
+never overwrites a newer one.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,20 +75,35 @@ def merge_population_batch(stored: DataFrame | None, batch: DataFrame, regions:
 
 def population_stream_load(t: PanelTables, source_path: str, root: str, max_files: int | None = None) -> DataFrame:
     """Keep the typed population fact current from staged page files arriving under
-    `source_path`; returns the stored fact after all available files are applied."""
+    `source_path`; returns the stored fact after all available files are applied.
+
+    A streaming aggregation keeps the latest version of every id in the state store
+    (checkpointed, spread over the shuffle partitions by id). Each micro-batch emits only
+    the ids it touched, with their latest version so far, and appends them to a change
+    log, one new folder per batch attempt; nothing is rewritten or deleted, so a batch's
+    cost follows its size, not the table's. The typed fact is the latest version per id
+    over the log, unknown regions dropped, values cast strictly: exactly the batch load
+    over all rows seen. A replayed batch appends the same versions again, which the
+    version choice collapses. At the end of a run the fact is compacted into a new
+    version of the stored table."""
     spark = t.spark
-    table_dir = f"{root}/bevolking_stream"
-    regions = t.region_keys
+    changes_dir, table_dir = f"{root}/bevolking_changes", f"{root}/bevolking_stream"
+    values = [c for c in STAGED_SCHEMA.names if c != "id"]
+    stream = _read_stream(spark, source_path, STAGED_SCHEMA, max_files)
+    latest = stream.groupBy("id").agg(
+        F.max(F.struct("staged_at", "page_file", F.struct(*values).alias("_row"))).alias("_m"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stored = storage.read_table(spark, table_dir)
-        storage.write_table(merge_population_batch(stored, batch, regions), table_dir)
+        batch.select("id", "_m._row.*").write.parquet(f"{changes_dir}/{batch_id:012d}-{uuid.uuid4().hex[:12]}")
 
-    _run(_read_stream(spark, source_path, STAGED_SCHEMA, max_files), f"{root}/checkpoints/bevolking", apply)
-    final = storage.read_table(spark, table_dir)
-    if final is None:
+    query = (latest.writeStream.outputMode("update").foreachBatch(apply)
+             .option("checkpointLocation", f"{root}/checkpoints/bevolking").trigger(availableNow=True).start())
+    query.awaitTermination()
+    if not storage.exists(spark, changes_dir):
         return spark.createDataFrame([], BEVOLKING.schema)
-    return final.select(*BEVOLKING.columns)
+    log = spark.read.schema(STAGED_SCHEMA).option("recursiveFileLookup", "true").parquet(changes_dir)
+    storage.write_table(ingest.population_fact(log, t.region_keys), table_dir)
+    return storage.read_table(spark, table_dir, BEVOLKING.schema)
 
 
 # ---------------------------------------------------------------- land-use fact
