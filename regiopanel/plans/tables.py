@@ -101,6 +101,16 @@ class PanelTables:
     def land_use_fact(self) -> DataFrame:
         return ingest.land_use_fact(self.land_use_stage, self.region_keys)
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register the typed tables as temporary views (`bevolking`, `bodemgebruik`, the six
+        dimensions), so any SELECT can run over them with `spark.sql`. Returns the names."""
+        views = {"categorygroup": self.categorygroup, "geslacht": self.geslacht, "burgstaat": self.burgstaat,
+                 "leeftijd": self.leeftijd, "perioden": self.perioden, "regios": self.regios,
+                 "bevolking": self.population_fact, "bodemgebruik": self.land_use_fact}
+        for name, df in views.items():
+            df.createOrReplaceTempView(f"{prefix}{name}")
+        return [f"{prefix}{n}" for n in views]
+
 
 class StoredPanelTables(PanelTables):
     """`PanelTables` backed by the stored member table and the two stored facts."""
