@@ -6,13 +6,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiopanel.operators.columns import all_null_columns
 from regiopanel.operators.panel import (
-    active_entities, desc_nulls_last, filter_latest_period, growth_all_columns, lag_growth, top_k,
-    top_k_per_group,
+    active_entities, desc_nulls_last, filter_latest_period, growth_all_columns, lag_growth, top_k_per_group,
 )
 from regiopanel.operators.reshape import normalized_share, ratio_to_column, unpivot_tagged
 from regiopanel.operators.stats import correlation_matrix, grouped_quantiles, target_correlation
@@ -65,24 +64,34 @@ def municipal_five_year_growth(t: PanelTables) -> DataFrame:
     return five_year_growth(star.municipal_population(t))
 
 
-def _latest_active_growth(t: PanelTables) -> DataFrame:
-    growth = municipal_five_year_growth(t)
-    return filter_latest_period(growth, "jaar").where(F.col(POPULATION).isNotNull())
+def top_active_in_latest_year(growth: DataFrame, value: str, k: int) -> DataFrame:
+    """The k active municipalities (non-null population) in the global latest year with the
+    greatest `value` (nulls last, ties by key), ranked 1..k, in one take-ordered pass.
+
+    Rows are ordered by year descending, then active before inactive, then by the
+    ranking, and the first k kept: the first of them carries the global latest year, and
+    if fewer than k municipalities are active then, the rest of the k are inactive or
+    older rows, which the final filter drops. A separate pass for the latest year would
+    recompute the whole panel."""
+    ranking = [desc_nulls_last(value), F.col("regio_key")]
+    best = growth.orderBy(F.col("jaar").desc(), F.col(POPULATION).isNull(), *ranking).limit(k)
+    # The windows below see at most k rows.
+    latest = F.max("jaar").over(Window.partitionBy(F.lit(0)))
+    kept = best.withColumn("_latest", latest).where((F.col("jaar") == F.col("_latest")) & F.col(POPULATION).isNotNull())
+    ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*ranking)))
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "regio_key", "regio", "jaar", POPULATION,
+                         "previous_moment", "absolute_growth", "percentage_growth")
 
 
 def top_relative_growth(t: PanelTables, k: int = 5) -> DataFrame:
     """The k active municipalities with the highest five-period relative growth in the
     latest year; nulls last, ties by key."""
-    out = top_k(_latest_active_growth(t), [desc_nulls_last("percentage_growth"), F.col("regio_key")], k)
-    return out.select(F.col("rank").cast("int").alias("rank"), "regio_key", "regio", "jaar", POPULATION,
-                      "previous_moment", "absolute_growth", "percentage_growth")
+    return top_active_in_latest_year(municipal_five_year_growth(t), "percentage_growth", k)
 
 
 def top_absolute_growth(t: PanelTables, k: int = 5) -> DataFrame:
     """The k active municipalities with the highest five-period absolute growth."""
-    out = top_k(_latest_active_growth(t), [desc_nulls_last("absolute_growth"), F.col("regio_key")], k)
-    return out.select(F.col("rank").cast("int").alias("rank"), "regio_key", "regio", "jaar", POPULATION,
-                      "previous_moment", "absolute_growth", "percentage_growth")
+    return top_active_in_latest_year(municipal_five_year_growth(t), "absolute_growth", k)
 
 
 def top_growth_by_year(t: PanelTables, k: int = 5) -> DataFrame:

@@ -130,3 +130,16 @@ def test_select_by_pattern_and_fill_zero(spark):
     df = spark.createDataFrame([("A", 2000, None, 1.5, 3)], "regio string, jaar int, a_growth double, b_growth double, x int")
     assert select_by_pattern(df, keep=["regio", "jaar"], suffix="_growth", drop=["b_growth"]).columns == ["regio", "jaar", "a_growth"]
     assert fill_null_zero(df, ["a_growth"]).collect()[0].a_growth == 0.0
+
+
+def test_top_active_in_latest_year_edge_cases(spark):
+    from regiopanel.plans.analyses import top_active_in_latest_year
+
+    cols = ("regio_key string, regio string, jaar int, bevolking_1_januari bigint, previous_moment bigint, "
+            "absolute_growth bigint, percentage_growth double")
+    rows = [("A", "a", 2001, 10, 5, 5, 1.0), ("B", "b", 2001, None, 5, None, None), ("C", "c", 2001, 12, 10, 2, 0.2),
+            ("D", "d", 2000, 50, 1, 49, 49.0), ("E", "e", 2001, 9, None, None, None)]
+    out = top_active_in_latest_year(spark.createDataFrame(rows, cols), "percentage_growth", 5).collect()
+    assert [(r.rank, r.regio_key) for r in sorted(out)] == [(1, "A"), (2, "C"), (3, "E")]
+    only_inactive = [("A", "a", 2001, None, 5, None, None), ("D", "d", 2000, 50, 1, 49, 49.0)]
+    assert top_active_in_latest_year(spark.createDataFrame(only_inactive, cols), "percentage_growth", 5).count() == 0
