@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from regiopanel.operators.columns import all_null_columns
 from regiopanel.operators.panel import (
-    active_entities, desc_nulls_last, filter_latest_period, growth_all_columns, lag_growth, top_k_per_group,
+    active_entities, desc_nulls_last, filter_latest_period, growth_all_columns, lag_growth, latest_period, shared,
+    top_k_per_group,
 )
 from regiopanel.operators.reshape import normalized_share, ratio_to_column, unpivot_tagged
 from regiopanel.operators.stats import correlation_matrix, grouped_quantiles, target_correlation
@@ -129,15 +130,18 @@ def active_municipality_list(t: PanelTables) -> DataFrame:
 
 def inactive_municipalities(t: PanelTables) -> DataFrame:
     """Municipalities without a population in the latest year, with the first and last
-    year they had one (null if never)."""
-    panel = star.municipal_population(t)
-    active = filter_latest_period(panel, "jaar").where(F.col(POPULATION).isNotNull()).select("regio_key")
+    year they had one (null if never). One aggregation per municipality; a municipality is
+    inactive when its last year with a population is not the global latest year."""
     has_pop = F.col(POPULATION).isNotNull()
-    return (panel.join(active, "regio_key", "left_anti")
-            .groupBy("regio_key")
-            .agg(F.max("regio").alias("regio"),
-                 F.min(F.when(has_pop, F.col("jaar"))).alias("first_active_year"),
-                 F.max(F.when(has_pop, F.col("jaar"))).alias("last_active_year")))
+    per_key = shared(star.municipal_population(t).groupBy("regio_key").agg(
+        F.max("regio").alias("regio"), F.max("jaar").alias("_last_row"),
+        F.min(F.when(has_pop, F.col("jaar"))).alias("first_active_year"),
+        F.max(F.when(has_pop, F.col("jaar"))).alias("last_active_year")))
+    latest = latest_period(per_key.withColumnRenamed("_last_row", "jaar"), "jaar").withColumnRenamed("jaar", "_latest")
+    # The last active year never exceeds the latest year, so "inactive" is "not equal to
+    # it" (or null): an anti-join with the one-row latest year.
+    inactive = per_key.join(F.broadcast(latest), per_key["last_active_year"] == latest["_latest"], "left_anti")
+    return inactive.select("regio_key", "regio", "first_active_year", "last_active_year")
 
 
 def regions_with_land_use(t: PanelTables) -> DataFrame:
@@ -188,10 +192,12 @@ def municipal_land_distribution(t: PanelTables, regions: Sequence[str] | DataFra
     municipality and level. Categories null in every row of the panel (all years) are
     left out; a null area keeps its row with a null share. `regions` restricts the result
     to those exact titles: a list, or a frame with a `regio` column (semi-joined)."""
-    panel = star.municipal_land_use(t)
-    # One aggregate over the panel gives both the latest year and the non-null count of
-    # every category, so the panel is computed once more, not twice.
-    stats = panel.agg(F.max("jaar").alias("jaar"), *(F.count(c).alias(c) for c in SHARE_AREAS))
+    panel = shared(star.municipal_land_use(t))
+    # One aggregate over the shared panel gives both the latest year (over whole rows, so
+    # both branches read the same exchange) and the non-null count of every category.
+    others = [c for c in panel.columns if c != "jaar"]
+    stats = panel.agg(F.max(F.struct("jaar", *others)).getField("jaar").alias("jaar"),
+                      *(F.count(c).alias(c) for c in SHARE_AREAS))
     empty = unpivot_tagged(stats, [], list(SHARE_AREAS), "category", "n").where(F.col("n") == 0).select("category")
     latest = panel.join(F.broadcast(stats.select("jaar")), "jaar", "left_semi").select(*panel.columns)
     if isinstance(regions, DataFrame):
