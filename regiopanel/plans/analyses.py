@@ -342,9 +342,18 @@ def selected_feature_names(t: PanelTables, features: DataFrame | None = None) ->
     return sorted(names, key=order.__getitem__)
 
 
+def materialized_feature_table(t: PanelTables) -> DataFrame:
+    """The growth feature table written once to the shared checkpoint folder, for plans
+    that read it in more than one job (feature selection, then the result)."""
+    from regiopanel import storage
+
+    storage.storage_root(t.spark)
+    return growth_feature_table(t).checkpoint(eager=True)
+
+
 def yearly_feature_means(t: PanelTables) -> DataFrame:
     """Unweighted yearly mean of the selected growth features and of population growth."""
-    ft = growth_feature_table(t)
+    ft = materialized_feature_table(t)
     names = [*selected_feature_names(t, ft), MODEL_LABEL]
     wide = ft.groupBy("jaar").agg(*(F.avg(c).alias(c) for c in names))
     return wide.unpivot(["jaar"], names, "variable", "value").select(
@@ -354,7 +363,7 @@ def yearly_feature_means(t: PanelTables) -> DataFrame:
 def yearly_target_correlation(t: PanelTables) -> DataFrame:
     """Per land-use year, correlation across municipalities between population growth and
     each selected feature, with the year's row count."""
-    ft = growth_feature_table(t)
+    ft = materialized_feature_table(t)
     names = selected_feature_names(t, ft)
     if not names:
         return t.spark.createDataFrame([], "jaar int, variable string, n bigint, value double")
