@@ -17,7 +17,7 @@ from regiopanel.operators.panel import (
 from regiopanel.operators.reshape import normalized_share, ratio_to_column, unpivot_tagged
 from regiopanel.operators.stats import correlation_matrix, grouped_quantiles, target_correlation
 from regiopanel.plans import star
-from regiopanel.plans.tables import PanelTables, small
+from regiopanel.plans.tables import PanelTables
 from regiopanel.schemas import (
     MAIN_PREFIX, MEASURES, MODEL_LABEL, POPULATION, SHARE_AREAS, TOTAL_AGE_GROUP_TITLE,
     TOTAL_AREA, TOTAL_MARITAL_TITLE, TOTAL_SEX_TITLE, area_hierarchy,
@@ -248,12 +248,12 @@ def cube_total_check(t: PanelTables) -> DataFrame:
     marital = t.burgstaat.select("burgst_key", F.col("burgerlijkestaat") == TOTAL_MARITAL_TITLE).toDF(
         "burgst_key", "_mar_total")
     groups = t.categorygroup.select(F.col("catgroup_key").alias("categorygroupid"), "catgroup")
-    ages = t.leeftijd.join(small(groups), "categorygroupid", "left").select("leeftijd_key", "categorygroupid",
+    ages = t.leeftijd.join(t.small(groups), "categorygroupid", "left").select("leeftijd_key", "categorygroupid",
                                                                             "catgroup")
     group_sizes = ages.groupBy("categorygroupid").agg(F.count(F.lit(1)).alias("_size"))
     detail_group = group_sizes.where(F.col("categorygroupid").isNotNull()).orderBy(
         F.col("_size").desc(), F.col("categorygroupid")).limit(1).select("categorygroupid", F.lit(True).alias("_age_detail"))
-    age_roles = (ages.join(small(detail_group), "categorygroupid", "left")
+    age_roles = (ages.join(t.small(detail_group), "categorygroupid", "left")
                  .select("leeftijd_key", (F.col("catgroup") == TOTAL_AGE_GROUP_TITLE).alias("_age_total"),
                          F.coalesce(F.col("_age_detail"), F.lit(False)).alias("_age_detail")))
     expected = (sex.where(~F.col("_sex_total")).agg(F.count(F.lit(1)).alias("n_expected"))
@@ -263,8 +263,8 @@ def cube_total_check(t: PanelTables) -> DataFrame:
                 .unionByName(age_roles.where(F.col("_age_detail")).agg(F.count(F.lit(1)).alias("n_expected"))
                              .select(F.lit("age").alias("dimension"), "n_expected")))
 
-    tagged = (fact.join(small(sex), "geslacht_key").join(small(marital), "burgst_key")
-              .join(small(age_roles), "leeftijd_key"))
+    tagged = (fact.join(t.small(sex), "geslacht_key").join(t.small(marital), "burgst_key")
+              .join(t.small(age_roles), "leeftijd_key"))
     keys = ["regio_key", "datum_key", "geslacht_key", "leeftijd_key", "burgst_key"]
 
     def role(dim: str, total: str, detail, grouped: Sequence[str]):
@@ -289,7 +289,7 @@ def cube_total_check(t: PanelTables) -> DataFrame:
                 F.count(F.when(total & F.col(POPULATION).isNotNull(), 1)).alias("_total_ok"),
                 F.sum(F.when(~total, F.col(POPULATION))).alias("detail_sum"),
                 F.count(F.when(~total & F.col(POPULATION).isNotNull(), 1)).alias("_n_detail")))
-    checked = agg.join(small(expected), "dimension")
+    checked = agg.join(t.small(expected), "dimension")
     return (checked.where((F.col("_n_total") == 1) & (F.col("_total_ok") == 1)
                           & (F.col("_n_detail") == F.col("n_expected"))
                           & (F.col("_total.v") != F.col("detail_sum")))

@@ -159,10 +159,11 @@ def population_fact(staged: DataFrame, regions: DataFrame) -> DataFrame:
     return cast_to_schema(known, BEVOLKING.schema)
 
 
-def population_load_rejects(staged: DataFrame, members: DataFrame) -> DataFrame:
+def population_load_rejects(staged: DataFrame, members: DataFrame, broadcast_fixed: bool = True) -> DataFrame:
     """Latest versions the population load would not accept, with the first failing check:
     unknown region, period, sex, marital status or age (exact key text), or a value that
-    is not a number of its type."""
+    is not a number of its type. `broadcast_fixed` broadcasts the fixed dimensions' keys
+    (pass the outcome of their size check)."""
     latest = population_versions(staged)
     flags = latest
     lookups = (("regio_key", "RegioS", "_r"), ("datum_key", "Perioden", "_p"), ("geslacht_key", "Geslacht", "_s"),
@@ -170,7 +171,7 @@ def population_load_rejects(staged: DataFrame, members: DataFrame) -> DataFrame:
     for column, entity, flag in lookups:
         keys = members.where(F.col("dimension") == entity).select(F.col("member_key").alias(column),
                                                                   F.lit(True).alias(flag))
-        if entity != "RegioS":
+        if entity != "RegioS" and broadcast_fixed:
             keys = F.broadcast(keys)
         flags = flags.join(keys, column, "left")
     numbers_ok = (is_number_text("id", "bigint") & is_number_text("leeftijd_key", "int")

@@ -19,7 +19,7 @@ from regiopanel import storage
 from regiopanel.operators.columns import cast_to_schema
 from regiopanel.operators.versions import duplicate_keys, upsert_by_key
 from regiopanel.plans import ingest
-from regiopanel.plans.tables import PanelTables, small
+from regiopanel.plans.tables import PanelTables
 from regiopanel.schemas import BEVOLKING, BODEMGEBRUIK, DIMENSIONS, FOREIGN_KEYS, TABLES
 from regiopanel.sources.tables import read_staged
 
@@ -75,7 +75,7 @@ def stage_land_use(t: PanelTables, stage_dir: str, rows_per_file: int = 400) ->
 def load_land_use(t: PanelTables, staged: DataFrame, root: str) -> DataFrame:
     """Typed land-use fact from staged rows: unknown regions dropped, strict casts, one row
     per id (latest fetch wins), a period that is no member fails the job; upserted by id."""
-    periods = small(t.perioden.select("datum_key"))
+    periods = t.small(t.perioden.select("datum_key"))
     staged = staged.select(*ingest.staged_land_use_columns(), F.col("skip").cast("bigint"),
                            F.col("page_id").cast("bigint"), F.col("fetched_at").cast("timestamp"),
                            F.col("entry_no").cast("int"))
@@ -95,10 +95,10 @@ def land_use_as_of(t: PanelTables, as_of: str) -> DataFrame:
 
 def _population_key_checks(t: PanelTables):
     return [
-        ("geslacht_key", small(t.geslacht.select("geslacht_key")), "sex"),
-        ("leeftijd_key", small(t.leeftijd.select("leeftijd_key")), "age"),
-        ("burgst_key", small(t.burgstaat.select("burgst_key")), "marital status"),
-        ("datum_key", small(t.perioden.select("datum_key")), "period"),
+        ("geslacht_key", t.small(t.geslacht.select("geslacht_key")), "sex"),
+        ("leeftijd_key", t.small(t.leeftijd.select("leeftijd_key")), "age"),
+        ("burgst_key", t.small(t.burgstaat.select("burgst_key")), "marital status"),
+        ("datum_key", t.small(t.perioden.select("datum_key")), "period"),
     ]
 
 

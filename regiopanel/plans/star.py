@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiopanel.plans.tables import PanelTables, small
+from regiopanel.plans.tables import PanelTables
 from regiopanel.schemas import (
     AREA_COLUMNS, COUNTRY_PREFIX, MUNICIPALITY_PREFIX, POPULATION, TOTAL_AGE_GROUP_TITLE, TOTAL_MARITAL_TITLE,
     TOTAL_SEX_TITLE,
@@ -25,12 +25,12 @@ def total_slice(t: PanelTables, fact: DataFrame | None = None) -> DataFrame:
     marital = t.burgstaat.where(F.col("burgerlijkestaat") == TOTAL_MARITAL_TITLE).select("burgst_key")
     groups = t.categorygroup.where(F.col("catgroup") == TOTAL_AGE_GROUP_TITLE).select(
         F.col("catgroup_key").alias("categorygroupid"))
-    ages = t.leeftijd.join(small(groups), "categorygroupid", "left_semi").select("leeftijd_key")
+    ages = t.leeftijd.join(t.small(groups), "categorygroupid", "left_semi").select("leeftijd_key")
     return (fact
-            .join(small(marital), "burgst_key", "left_semi")
-            .join(small(ages), "leeftijd_key", "left_semi")
-            .join(small(t.geslacht.select("geslacht_key", "geslacht")), "geslacht_key")
-            .join(small(t.perioden.select("datum_key", "jaar")), "datum_key"))
+            .join(t.small(marital), "burgst_key", "left_semi")
+            .join(t.small(ages), "leeftijd_key", "left_semi")
+            .join(t.small(t.geslacht.select("geslacht_key", "geslacht")), "geslacht_key")
+            .join(t.small(t.perioden.select("datum_key", "jaar")), "datum_key"))
 
 
 def national_population(t: PanelTables) -> DataFrame:
@@ -52,7 +52,7 @@ def municipal_population(t: PanelTables) -> DataFrame:
 
 def land_use_with_year(t: PanelTables) -> DataFrame:
     """The land-use fact with the year of its period."""
-    return t.land_use_fact.join(small(t.perioden.select("datum_key", "jaar")), "datum_key")
+    return t.land_use_fact.join(t.small(t.perioden.select("datum_key", "jaar")), "datum_key")
 
 
 def national_land_use(t: PanelTables) -> DataFrame:

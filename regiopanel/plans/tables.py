@@ -5,8 +5,8 @@ fact tables that every analysis starts from. Nothing runs until an action: each
 is a lazy DataFrame, built once per instance so that one query plan refers to one copy.
 
 Join strategy. The five fixed dimensions (sex, marital status, age, category group,
-period) have a bounded number of members whatever the data volume, so they are broadcast
-explicitly. Regions grow with the data and are never hinted: Spark broadcasts them only
+period) have a bounded number of members whatever the data volume; they are broadcast
+explicitly once a one-off count confirms the bound. Regions grow with the data and are never hinted: Spark broadcasts them only
 when their measured size is under `spark.sql.autoBroadcastJoinThreshold` (adaptive
 execution re-checks this at run time) and otherwise shuffles both sides on `regio_key`,
 the same partitioning the per-region windows downstream need.
@@ -24,10 +24,9 @@ from regiopanel.schemas import CATEGORYGROUP, GESLACHT, BURGSTAAT, LEEFTIJD, PER
 from regiopanel.sources.tables import SourceFolder
 
 
-def small(df: DataFrame) -> DataFrame:
-    """Broadcast a fixed dimension (sex, marital status, age, category group, period): its
-    member count does not grow with the data."""
-    return F.broadcast(df)
+# Upper bound on the members of the five fixed dimensions together for broadcasting them;
+# the feeds hold a few dozen.
+FIXED_MEMBER_LIMIT = 100_000
 
 
 class PanelTables:
@@ -55,9 +54,22 @@ class PanelTables:
     def members(self) -> DataFrame:
         return ingest.dimension_members(self.feed_pages)
 
+    @cached_property
+    def fixed_dimensions_bounded(self) -> bool:
+        """Whether the five fixed dimensions (sex, marital status, age, category group,
+        period) together hold at most FIXED_MEMBER_LIMIT members. Checked once per
+        instance, in one small job that stops counting past the limit."""
+        fixed = self.members.where(F.col("dimension") != ingest.REGION_ENTITY)
+        return fixed.limit(FIXED_MEMBER_LIMIT + 1).count() <= FIXED_MEMBER_LIMIT
+
+    def small(self, df: DataFrame) -> DataFrame:
+        """Broadcast a frame derived from the fixed dimensions when their size check passed;
+        otherwise leave the join to Spark, which broadcasts by measured size or shuffles."""
+        return F.broadcast(df) if self.fixed_dimensions_bounded else df
+
     def _fixed(self, spec) -> DataFrame:
-        # Join sites wrap these in `small()`: a hint placed here would not survive the
-        # filters applied on top of them.
+        # Join sites wrap these in `self.small()`: a hint placed here would not survive
+        # the filters applied on top of them.
         return ingest.dimension_table(self.members, spec)
 
     @cached_property

@@ -25,7 +25,7 @@ from regiopanel import storage
 from regiopanel.operators.columns import cast_to_schema
 from regiopanel.operators.versions import latest_version
 from regiopanel.plans import ingest
-from regiopanel.plans.tables import PanelTables, small
+from regiopanel.plans.tables import PanelTables
 from regiopanel.schemas import (
     BEVOLKING, BODEMGEBRUIK, COUNTRY_PREFIX, POPULATION, STAGED_POPULATION_COLUMNS, TOTAL_AGE_GROUP_TITLE,
     TOTAL_MARITAL_TITLE, TOTAL_SEX_TITLE,
@@ -149,9 +149,9 @@ def national_slice(t: PanelTables, rows: DataFrame) -> DataFrame:
     marital = t.burgstaat.where(F.col("burgerlijkestaat") == TOTAL_MARITAL_TITLE).select("burgst_key")
     groups = t.categorygroup.where(F.col("catgroup") == TOTAL_AGE_GROUP_TITLE).select(
         F.col("catgroup_key").alias("categorygroupid"))
-    ages = t.leeftijd.join(small(groups), "categorygroupid", "left_semi").select("leeftijd_key")
-    return (rows.join(small(sex), "geslacht_key", "left_semi").join(small(marital), "burgst_key", "left_semi")
-            .join(small(ages), "leeftijd_key", "left_semi"))
+    ages = t.leeftijd.join(t.small(groups), "categorygroupid", "left_semi").select("leeftijd_key")
+    return (rows.join(t.small(sex), "geslacht_key", "left_semi").join(t.small(marital), "burgst_key", "left_semi")
+            .join(t.small(ages), "leeftijd_key", "left_semi"))
 
 
 def national_growth_stream(t: PanelTables, source_path: str, root: str, max_files: int | None = None) -> DataFrame:
@@ -172,7 +172,7 @@ def national_growth_stream(t: PanelTables, source_path: str, root: str, max_file
         state = merge_population_batch(stored, national, regions)
         storage.write_table(state, state_dir)
         current = storage.read_table(spark, state_dir)
-        slice_rows = national_slice(t, current).join(small(periods), "datum_key")
+        slice_rows = national_slice(t, current).join(t.small(periods), "datum_key")
         growth = lag_growth(slice_rows.select("regio_key", "jaar", POPULATION), "regio_key", "jaar", POPULATION, 1,
                             "previous_year", "absolute_growth", "relative_growth", scale=100.0)
         storage.write_table(growth.select("regio_key", "jaar", POPULATION, "previous_year", "absolute_growth",
