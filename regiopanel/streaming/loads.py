@@ -5,9 +5,10 @@ folder with the file source, so every new file is picked up once, and its progre
 in a checkpoint folder: a stopped query restarts where it stopped.
 
 The population stream keeps the latest version per id in Spark's state store and appends
-only changed ids to a change log. The smaller land-use and national streams merge each
-micro-batch into versioned stored tables (see `regiopanel.storage`) inside
-`foreachBatch`. Every merge keeps, per key, the version with the greatest ordering
+only changed ids to a change log; the land-use stream appends each batch's fetches and
+entries; both resolve their typed table once per run. The national growth stream, whose
+state is the few national rows, merges each micro-batch into a versioned stored table
+(see `regiopanel.storage`) inside `foreachBatch`. Every merge keeps, per key, the version with the greatest ordering
 columns, so replaying a batch after a failure changes nothing and a row arriving late
 never overwrites a newer one.
 """
@@ -109,35 +110,36 @@ def population_stream_load(t: PanelTables, source_path: str, root: str, max_file
 # ---------------------------------------------------------------- land-use fact
 
 def land_use_stream_load(t: PanelTables, source_path: str, root: str, max_files: int | None = None) -> DataFrame:
-    """Load land-use feed pages into the typed fact as fetched pages arrive. Each batch
-    adds its page metadata and the entries of its successful pages to two stored tables
-    (keyed by page, so a replay adds nothing); the fact is then the page choice per
-    offset over all pages seen so far, exactly as in the batch load."""
+    """Load land-use feed pages into the typed fact as fetched pages arrive.
+
+    Each micro-batch appends, to folders of its own, the metadata of its land-use fetches
+    and the parsed entries of its successful ones, so a batch costs what it brings and
+    nothing is rewritten. At the end of a run the fact is resolved over everything
+    appended so far, exactly as in the batch load: per page offset the latest successful
+    fetch, then per id the entry from the latest fetch. A replayed batch appends the same
+    rows again, which both choices collapse."""
     spark = t.spark
     pages_dir, entries_dir, fact_dir = f"{root}/land_pages", f"{root}/land_entries", f"{root}/bodemgebruik_stream"
-    regions = t.region_keys
     schema = t.feed_pages.schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         land = batch.where(F.col("entity") == ingest.LAND_USE_ENTITY)
-        meta = land.select("page_id", "dataset", "entity", "skip", "http_status", "fetched_at")
-        rows = parse_entries(successful(land), ingest.LAND_USE_FEED_FIELDS,
-                             keep=("page_id", "dataset", "skip", "fetched_at"))
-        rows = rows.select("page_id", "dataset", "skip", "fetched_at", "entry_no",
-                           *(F.col(f"`{f}`").alias(c) for f, c in ingest.LAND_USE_FIELD_TO_COLUMN.items()))
-        old_meta, old_rows = storage.read_table(spark, pages_dir), storage.read_table(spark, entries_dir)
-        all_meta = meta if old_meta is None else old_meta.unionByName(meta).dropDuplicates(["page_id"])
-        all_rows = rows if old_rows is None else old_rows.unionByName(rows).dropDuplicates(["page_id", "entry_no"])
-        storage.write_table(all_meta, pages_dir)
-        storage.write_table(all_rows, entries_dir)
-        stored_meta, stored_rows = storage.read_table(spark, pages_dir), storage.read_table(spark, entries_dir)
-        chosen = chosen_pages(stored_meta, ("dataset", "skip")).select("page_id")
-        staged = stored_rows.join(chosen, "page_id", "left_semi")
-        storage.write_table(ingest.land_use_fact(staged, regions), fact_dir)
+        tag = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        land.select("page_id", "dataset", "entity", "skip", "http_status", "fetched_at").write.parquet(
+            f"{pages_dir}/{tag}")
+        rows = parse_entries(successful(land), ingest.LAND_USE_FEED_FIELDS, keep=("page_id", "skip", "fetched_at"))
+        rows.select(*(F.col(f"`{f}`").alias(c) for f, c in ingest.LAND_USE_FIELD_TO_COLUMN.items()),
+                    "skip", "page_id", "fetched_at", "entry_no").write.parquet(f"{entries_dir}/{tag}")
 
     _run(_read_stream(spark, source_path, schema, max_files), f"{root}/checkpoints/bodemgebruik", apply)
-    final = storage.read_table(spark, fact_dir, BODEMGEBRUIK.schema)
-    return final if final is not None else spark.createDataFrame([], BODEMGEBRUIK.schema)
+    if not storage.exists(spark, pages_dir):
+        return spark.createDataFrame([], BODEMGEBRUIK.schema)
+    meta = spark.read.option("recursiveFileLookup", "true").parquet(pages_dir)
+    entries = spark.read.option("recursiveFileLookup", "true").parquet(entries_dir)
+    chosen = chosen_pages(meta, ("dataset", "skip")).select("page_id")
+    staged = entries.join(chosen, "page_id", "left_semi")
+    storage.write_table(ingest.land_use_fact(staged, t.region_keys), fact_dir)
+    return storage.read_table(spark, fact_dir, BODEMGEBRUIK.schema)
 
 
 # ---------------------------------------------------------------- national growth
