@@ -22,26 +22,26 @@ def entity_window(entity: str | Sequence[str], period: str) -> Window:
 
 
 def shared(df: DataFrame) -> DataFrame:
-    """`df` behind one round-robin exchange. Branches of a plan that all read this frame,
-    with all of its columns, share that exchange (Spark reuses it), so the frame's
-    upstream plan runs once however many branches read it."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """`df` computed once and written to the session's checkpoint folder (a reliable
+    checkpoint, so a lost executor does not lose it). Plans whose branches all read the
+    returned frame run its upstream plan once, whatever the optimizer does to each
+    branch. Meant for panels (entities x periods), not for raw facts."""
+    from regiopanel import storage
+
+    storage.storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def latest_period(df: DataFrame, period: str) -> DataFrame:
-    """One row holding the greatest period over the whole frame (null rows included). The
-    maximum is taken over whole rows so that it reads every column of the frame (see
-    `shared`)."""
-    others = [c for c in df.columns if c != period]
-    best = df.agg(F.max(F.struct(period, *others)).alias("_m"))
-    return best.select(F.col("_m").getField(period).alias(period)).where(F.col(period).isNotNull())
+    """One row holding the greatest period over the whole frame (null rows included)."""
+    return df.agg(F.max(period).alias(period)).where(F.col(period).isNotNull())
 
 
 def filter_latest_period(df: DataFrame, period: str, share: bool = True) -> DataFrame:
     """Rows at the frame's global greatest period, not each entity's own. The maximum is a
     one-row aggregate joined on the period column: no unpartitioned window. Both uses of
-    the frame go through one shared exchange unless `share` is off (the caller already
-    passes a shared frame)."""
+    the frame read it once computed (see `shared`) unless `share` is off (the caller
+    already passes a shared frame)."""
     frame = shared(df) if share else df
     return frame.join(F.broadcast(latest_period(frame, period)), period, "left_semi").select(*df.columns)
 

@@ -193,11 +193,9 @@ def municipal_land_distribution(t: PanelTables, regions: Sequence[str] | DataFra
     left out; a null area keeps its row with a null share. `regions` restricts the result
     to those exact titles: a list, or a frame with a `regio` column (semi-joined)."""
     panel = shared(star.municipal_land_use(t))
-    # One aggregate over the shared panel gives both the latest year (over whole rows, so
-    # both branches read the same exchange) and the non-null count of every category.
-    others = [c for c in panel.columns if c != "jaar"]
-    stats = panel.agg(F.max(F.struct("jaar", *others)).getField("jaar").alias("jaar"),
-                      *(F.count(c).alias(c) for c in SHARE_AREAS))
+    # One aggregate over the panel gives both the latest year and the non-null count of
+    # every category.
+    stats = panel.agg(F.max("jaar").alias("jaar"), *(F.count(c).alias(c) for c in SHARE_AREAS))
     empty = unpivot_tagged(stats, [], list(SHARE_AREAS), "category", "n").where(F.col("n") == 0).select("category")
     latest = panel.join(F.broadcast(stats.select("jaar")), "jaar", "left_semi").select(*panel.columns)
     if isinstance(regions, DataFrame):
