@@ -8,9 +8,9 @@ The population stream keeps the latest version per id in Spark's state store and
 only changed ids to a change log; the land-use stream appends each batch's fetches and
 entries; both resolve their typed table once per run. The national growth stream, whose
 state is the few national rows, merges each micro-batch into a versioned stored table
-(see `regiopanel.storage`) inside `foreachBatch`. Every merge keeps, per key, the version with the greatest ordering
-columns, so replaying a batch after a failure changes nothing and a row arriving late
-never overwrites a newer one.
+(see `regiopanel.storage`) inside `foreachBatch`. Every merge keeps, per key, the version
+with the greatest ordering columns, so replaying a batch after a failure changes nothing
+and a row arriving late never overwrites a newer one.
 """
 
 from __future__ import annotations
