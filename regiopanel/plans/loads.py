@@ -52,10 +52,8 @@ def _merge_and_store(spark: SparkSession, root: str, name: str, updates: DataFra
 
 def refresh_dimensions(t: PanelTables, root: str) -> DataFrame:
     """Read the six dimension feeds and upsert each typed table by its key (category groups
-    before ages), plus the long member table; returns the stored member table. The members
-    are parsed once and checkpointed, as seven writes read them."""
-    storage.storage_root(t.spark)
-    members = t.members.checkpoint(eager=True)
+    before ages), plus the long member table; returns the stored member table."""
+    members = t.members
     for spec in DIMENSIONS:
         # Members are one row per key text; only a key cast to int can merge two texts.
         text_key = spec.schema[spec.primary_key[0]].dataType.simpleString() == "string"
@@ -163,7 +161,7 @@ def constraint_check(t: PanelTables) -> DataFrame:
     violations), zero counts included. Facts are checked after version choice and casting,
     before unknown regions are dropped."""
     storage.storage_root(t.spark)
-    members = t.members.checkpoint(eager=True)
+    members = t.members
     tables: dict[str, DataFrame] = {spec.name: ingest.dimension_table(members, spec) for spec in DIMENSIONS}
     # Every rule scans the facts again; their version choice (a full shuffle) is written to
     # the shared checkpoint folder once instead of being recomputed for each rule.

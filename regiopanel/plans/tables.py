@@ -52,7 +52,13 @@ class PanelTables:
     # ---- dimensions
     @cached_property
     def members(self) -> DataFrame:
-        return ingest.dimension_members(self.feed_pages)
+        """The six dimensions' members, parsed from their feeds once and written to the
+        shared checkpoint folder: every join of a plan reads them without parsing the
+        feeds again, and a lost executor does not lose them."""
+        from regiopanel import storage
+
+        storage.storage_root(self.spark)
+        return ingest.dimension_members(self.feed_pages).checkpoint(eager=True)
 
     @cached_property
     def fixed_dimensions_bounded(self) -> bool:
