@@ -240,7 +240,9 @@ def cube_total_check(t: PanelTables) -> DataFrame:
 
     Each fact row is tagged once per dimension in which it is a total or a detail member,
     then one grouped aggregation over (dimension, the four other keys) compares them, so
-    the fact is shuffled once for all three checks and every group is a dozen rows."""
+    the fact is shuffled once for all three checks and every group is a dozen rows.
+    Totals of a group are compared one by one, so a dimension may have several total
+    members."""
     fact = t.population_fact
     sex = t.geslacht.select("geslacht_key", F.col("geslacht") == TOTAL_SEX_TITLE).toDF("geslacht_key", "_sex_total")
     marital = t.burgstaat.select("burgst_key", F.col("burgerlijkestaat") == TOTAL_MARITAL_TITLE).toDF(
@@ -281,16 +283,18 @@ def cube_total_check(t: PanelTables) -> DataFrame:
                 .select(POPULATION, *(F.col(f"_r.{k}").alias(f"g_{k}") for k in keys), "_r.dimension", "_r.is_total",
                         *keys))
     total = F.col("is_total")
+    # Per group: the detail sum and count (plain sums) and the group's total facts with a
+    # value, gathered in a list bounded by the number of total members of the dimension;
+    # every total fact is compared on its own.
     agg = (exploded.groupBy("dimension", *(f"g_{k}" for k in keys))
-           .agg(F.count(F.when(total, 1)).alias("_n_total"),
-                F.max(F.when(total, F.struct(*keys, F.col(POPULATION).alias("v")))).alias("_total"),
-                F.count(F.when(total & F.col(POPULATION).isNotNull(), 1)).alias("_total_ok"),
+           .agg(F.collect_list(F.when(total & F.col(POPULATION).isNotNull(),
+                                      F.struct(*keys, F.col(POPULATION).alias("v")))).alias("_totals"),
                 F.sum(F.when(~total, F.col(POPULATION))).alias("detail_sum"),
                 F.count(F.when(~total & F.col(POPULATION).isNotNull(), 1)).alias("_n_detail")))
-    checked = agg.join(t.small(expected), "dimension")
-    return (checked.where((F.col("_n_total") == 1) & (F.col("_total_ok") == 1)
-                          & (F.col("_n_detail") == F.col("n_expected"))
-                          & (F.col("_total.v") != F.col("detail_sum")))
+    checked = (agg.join(t.small(expected), "dimension")
+               .where(F.col("_n_detail") == F.col("n_expected"))
+               .select("dimension", "detail_sum", F.explode("_totals").alias("_total")))
+    return (checked.where(F.col("_total.v") != F.col("detail_sum"))
             .select("dimension", *(F.col(f"_total.{k}").alias(k) for k in keys),
                     F.col("_total.v").alias("total_value"), F.col("detail_sum").cast("bigint").alias("detail_sum")))
 
