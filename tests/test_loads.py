@@ -85,3 +85,30 @@ def test_population_pages_reader_reads_folder_of_pages(spark, scratch_dir):
     got = read_population_pages(spark, f"{scratch_dir}/pages").collect()
     assert len(got) == 2 and all(r.page_file.endswith(".parquet") for r in got)
     assert all(r.staged_at == dt.datetime(2024, 2, 1) for r in got)
+
+
+def test_cube_total_check_flags_totals_and_skips_null_groups(spark):
+    import itertools
+
+    from regiopanel.plans import analyses
+
+    # A made-up, consistent 3 x 3 x 3 cube for one region and year (totals included).
+    sexes, marital, ages = ["T001038", "3000   ", "4000   "], ["T001019", "1010   ", "1020   "], ["10000", "10010", "10020"]
+    base = {cell: i + 1 for i, cell in enumerate(itertools.product(sexes[1:], marital[1:], ages[1:]))}
+
+    def value(s, m, a):
+        return sum(v for (bs, bm, ba), v in base.items()
+                   if s in (bs, sexes[0]) and m in (bm, marital[0]) and a in (ba, ages[0]))
+
+    rows = []
+    for i, (s, m, a) in enumerate(itertools.product(sexes, marital, ages)):
+        v = value(s, m, a)
+        if (s, m, a) == (sexes[0], marital[0], ages[0]):
+            v += 5
+        if (s, m, a) == (sexes[1], marital[1], ages[1]):
+            v = None
+        rows.append((str(i), s, a, m, "GM0001", "2000JJ00", None if v is None else str(v), None, "p1",
+                     dt.datetime(2024, 2, 1)))
+    t = tables(spark, rows)
+    got = sorted((r.dimension, r.total_value - r.detail_sum) for r in analyses.cube_total_check(t).collect())
+    assert got == [("age", 5), ("marital", 5), ("sex", 5)]
