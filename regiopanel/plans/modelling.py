@@ -49,7 +49,12 @@ class GrowthModels:
     """The split feature matrix and the regressors fitted on its training rows."""
 
     def __init__(self, t: PanelTables, seed: str = SPLIT_SEED):
-        self.split = holdout_split(model_feature_matrix(t), seed).persist()
+        from regiopanel import storage
+
+        # Written once to the shared checkpoint folder: every fit and score reads it, a lost
+        # executor does not lose it, and no cached copy outlives the job.
+        storage.storage_root(t.spark)
+        self.split = holdout_split(model_feature_matrix(t), seed).checkpoint(eager=True)
         self.train = self.split.where(~F.col("is_test"))
         self.test = self.split.where(F.col("is_test"))
         self._models: dict[str, PipelineModel] = {}
@@ -62,9 +67,6 @@ class GrowthModels:
     def models(self, names: Sequence[str] = MODEL_NAMES) -> dict[str, PipelineModel]:
         return {n: self.model(n) for n in names}
 
-    def close(self) -> None:
-        self.split.unpersist()
-
 
 def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str], prediction: str = "prediction") -> DataFrame:
     """Model output for `rows` as `prediction`, with the `keep` columns."""
