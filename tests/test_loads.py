@@ -112,3 +112,20 @@ def test_cube_total_check_flags_totals_and_skips_null_groups(spark):
     t = tables(spark, rows)
     got = sorted((r.dimension, r.total_value - r.detail_sum) for r in analyses.cube_total_check(t).collect())
     assert got == [("age", 5), ("marital", 5), ("sex", 5)]
+
+
+def test_dimension_refresh_upserts_and_is_idempotent(spark, scratch_dir):
+    from feedkit import page
+
+    from regiopanel import storage
+    from regiopanel.schemas import REGIOS
+
+    first = tables(spark, [staged_row(1)])
+    loads.refresh_dimensions(first, scratch_dir)
+    renamed = tables(spark, [staged_row(1)], [page(9, "RegioS", [{"Key": "GM0003", "Title": "Nieuwdorp"},
+                                                                 {"Key": "GM0001", "Title": "Aadorp-Oost"}], day=12)])
+    once = sorted(loads.refresh_dimensions(renamed, scratch_dir).collect())
+    twice = sorted(loads.refresh_dimensions(renamed, scratch_dir).collect())
+    assert once == twice
+    regions = {r.regio_key: r.regio for r in storage.read_table(spark, f"{scratch_dir}/regios", REGIOS.schema).collect()}
+    assert regions["GM0001"] == "Aadorp-Oost" and regions["GM0003"] == "Nieuwdorp" and regions["GM0002"] == "Beekveld"
