@@ -1,15 +1,17 @@
 """The typed tables of the regional statistics model, derived lazily from raw inputs.
 
 `PanelTables` turns fetched feed pages and staged population pages into the dimension and
-fact tables that every analysis starts from. Nothing runs until an action: each property
-is a lazy DataFrame, built once per instance so that one query plan refers to one copy.
+fact tables that every analysis starts from. Each property is built once per instance, so
+one query plan refers to one copy. The facts stay lazy; the dimension members are parsed
+once, on first use, and written as a reliable checkpoint that every join reads.
 
 Join strategy. The five fixed dimensions (sex, marital status, age, category group,
 period) have a bounded number of members whatever the data volume; they are broadcast
-explicitly once a one-off count confirms the bound. Regions grow with the data and are never hinted: Spark broadcasts them only
-when their measured size is under `spark.sql.autoBroadcastJoinThreshold` (adaptive
-execution re-checks this at run time) and otherwise shuffles both sides on `regio_key`,
-the same partitioning the per-region windows downstream need.
+explicitly once a one-off count confirms the bound. Regions grow with the data and are
+never hinted: Spark broadcasts them only when their measured size is under
+`spark.sql.autoBroadcastJoinThreshold` (adaptive execution re-checks this at run time)
+and otherwise shuffles both sides on `regio_key`, the same partitioning the per-region
+windows downstream need.
 """
 
 from __future__ import annotations
