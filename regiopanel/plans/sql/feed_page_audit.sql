@@ -7,7 +7,7 @@
 SELECT a.dataset, a.entity, a.skip, a.attempts, a.failures, a.successes,
        CAST(CASE WHEN c.page_id IS NULL THEN NULL WHEN c.body IS NULL THEN NULL
             ELSE len(regexp_extract_all(c.body, '<entry>')) END AS INTEGER) AS entries,
-       CASE WHEN a.successes > 0 THEN 'ok' ELSE 'failed' END AS status, a.last_fetched_at
+       CASE WHEN a.successes > 0 THEN 'ok' ELSE 'failed' END AS status, timezone('UTC', a.last_fetched_at) AS last_fetched_at
 FROM (SELECT dataset, entity, skip, count(*) AS attempts, count(*) FILTER (WHERE http_status <> 200) AS failures,
              count(*) FILTER (WHERE http_status = 200) AS successes, max(fetched_at) AS last_fetched_at
       FROM feed_pages GROUP BY dataset, entity, skip) a
