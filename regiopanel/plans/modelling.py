@@ -163,7 +163,7 @@ def train_and_reload(gm: GrowthModels, model_dir: str) -> DataFrame:
     for name in MODEL_NAMES:
         model = gm.model(name)
         path = f"{model_dir}/{name}"
-        model.write().overwrite().save(path)
+        model.write().save(path)
         reloaded = load_models(model_dir, [name])[name]
         before = score(model, gm.test, ["regio_key", "jaar"], "p0")
         after = score(reloaded, gm.test, ["regio_key", "jaar"], "p1")
