@@ -129,3 +129,17 @@ def test_dimension_refresh_upserts_and_is_idempotent(spark, scratch_dir):
     assert once == twice
     regions = {r.regio_key: r.regio for r in storage.read_table(spark, f"{scratch_dir}/regios", REGIOS.schema).collect()}
     assert regions["GM0001"] == "Aadorp-Oost" and regions["GM0003"] == "Nieuwdorp" and regions["GM0002"] == "Beekveld"
+
+
+def test_land_use_hierarchy_check_reports_parents_that_do_not_add_up(spark):
+    from feedkit import page
+
+    from regiopanel.plans import analyses
+
+    # A made-up land-use entry: traffic 5 but its children add up to 3 (one child missing),
+    # and the grand total 10 against the only non-null main category, 5.
+    entry = {"ID": "1", "RegioS": "GM0001", "Perioden": "2000JJ00", "TotaleOppervlakte_1": "10",
+             "TotaalVerkeersterrein_2": "5", "Spoorterrein_3": "1", "Wegverkeersterrein_4": "2"}
+    t = tables(spark, [staged_row(1)], [page(40, "TypedDataSet", [entry], dataset="LX8802")])
+    got = sorted((r.parent, r.value, r.children_sum) for r in analyses.land_use_hierarchy_check(t).collect())
+    assert got == [("totaal_verkeersterrein", 5, 3), ("totale_oppervlakte", 10, 5)]
