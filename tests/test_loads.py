@@ -143,3 +143,18 @@ def test_land_use_hierarchy_check_reports_parents_that_do_not_add_up(spark):
     t = tables(spark, [staged_row(1)], [page(40, "TypedDataSet", [entry], dataset="LX8802")])
     got = sorted((r.parent, r.value, r.children_sum) for r in analyses.land_use_hierarchy_check(t).collect())
     assert got == [("totaal_verkeersterrein", 5, 3), ("totale_oppervlakte", 10, 5)]
+
+
+def test_load_rejects_reasons_in_order(spark):
+    from regiopanel.plans import ingest
+
+    def row(i, region="GM0001", period="2000JJ00", sex="T001038", marital="T001019", age="10000", value="1"):
+        return (str(i), sex, age, marital, region, period, value, None, "p1", dt.datetime(2024, 2, 1))
+
+    rows = [row(1), row(2, region="GM9999", period="1999JJ00"), row(3, period="1999JJ00", sex="X"),
+            row(4, sex="X", marital="Y"), row(5, marital="Y", age="99"), row(6, age="99", value="abc"),
+            row(7, value="12x"), row(8, value=" 13 ")]
+    t = tables(spark, rows)
+    got = {r.id: r.reason for r in ingest.population_load_rejects(t.population_pages, t.members).collect()}
+    assert got == {"2": "unknown_region", "3": "unknown_period", "4": "unknown_sex",
+                   "5": "unknown_marital_status", "6": "unknown_age", "7": "bad_number"}
