@@ -62,3 +62,11 @@ def test_dimension_members_latest_fetch_wins(spark):
     assert got[("Perioden", "2001JJ00")].year == 2001 and got[("Perioden", "2001JJ00")].extra == "Voorlopig"
     assert got[("CategoryGroups", "2")].group_id == 1 and got[("CategoryGroups", "2")].extra == "Leeftijd"
     assert members.groupBy("dimension", "member_key").count().where(F.col("count") > 1).count() == 0
+
+
+def test_audit_marks_offsets_without_a_success_as_failed(spark):
+    rows = [page(50, "RegioS", None, skip=0, status=503, day=9), page(51, "RegioS", None, skip=0, status=500, day=10),
+            page(52, "RegioS", [{"Key": "GM1", "Title": "A"}], skip=400, day=9)]
+    audit = {r.skip: r for r in ingest.feed_page_audit(pages_df(spark, rows)).collect()}
+    assert (audit[0].status, audit[0].attempts, audit[0].failures, audit[0].entries) == ("failed", 2, 2, None)
+    assert (audit[400].status, audit[400].entries) == ("ok", 1)
