@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiopanel.llm import chat, language, outliers, packing, quality, toxicity, urls
+from regiopanel.llm import chat, decontaminate, language, neardup, outliers, packing, quality, substring, toxicity, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,6 +45,21 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     return urls.judged_urls(_table(spark, folder, "pages"), spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
 
 
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of benchmark items."""
+    return decontaminate.contaminated_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document, and the one of each group to keep."""
+    return neardup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of documents that an earlier document has too."""
+    return substring.repeated_passages(_table(spark, folder, "documents"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How good the text of every document is."""
     return quality.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

@@ -23,6 +23,8 @@ from regiopanel.llm.scratch import schema_of, stored
 STATISTICS = ("words", "word_length", "distinct_words", "repeated_triples", "lines", "line_words", "repeated_lines",
               "upper", "digits", "symbols", "punctuation", "stops", "non_ascii", "top_word", "word_length_spread")
 
+TRAINING_ROWS = 20_000
+
 _UPPER, _DIGIT = ta._byte_set((0x41, 0x5A)), ta._byte_set((0x30, 0x39))
 _SYMBOL, _PUNCTUATION, _STOP = np.zeros(256, bool), np.zeros(256, bool), np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>{}[]\\^~_=+@")] = True
@@ -145,7 +147,7 @@ def with_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(measure, schema)
 
 
-def train(measured: DataFrame, labels: DataFrame, label: str = "quality", folds: int = 5, fold: int = 0, rows: int = 20_000) -> Trees:
+def train(measured: DataFrame, labels: DataFrame, label: str = "quality", folds: int = 5, fold: int = 0, rows: int = TRAINING_ROWS) -> Trees:
     """Fits on at most `rows` labelled documents outside the held-out fold."""
     sample = label_sample(labels, label, folds, fold, rows)
     known = measured.select("doc_id", "statistics").join(sample, "doc_id").dropDuplicates(["doc_id"]).toPandas().sort_values("doc_id")
@@ -176,9 +178,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, f
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The rows of `docs`, all columns, whose text scores at least `threshold`. Two passes read the
-    texts: one measures them for training, one scores and filters."""
-    model = train(with_statistics(docs, ["doc_id"]), labels)
+    """The rows of `docs`, all columns, whose text scores at least `threshold`."""
+    known = label_sample(labels, "quality", 1, -1, TRAINING_ROWS).select("doc_id")
+    model = train(with_statistics(docs.join(F.broadcast(known), "doc_id", "left_semi"), ["doc_id"]), labels, folds=1, fold=-1)
 
     @F.pandas_udf("double")
     def judge(texts: pd.Series) -> pd.Series:

@@ -120,6 +120,16 @@ def shingles(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed(total), starts
 
 
+def ragged(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes begins[0] .. begins[0] + sizes[0] - 1, begins[1] .., and so on."""
+    return np.arange(int(sizes.sum())) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
+
+
+def lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
+    """Consecutive runs of `values`, of the given sizes, as lists."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches cut so that each holds about SLICE_BYTES of text, or one longer text."""
     for batch in batches:

@@ -104,7 +104,7 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 300, rate: float = 0.1
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int = 3, fold: int = 1, rows: int = 12_000) -> Lexicon:
     """Fits on the whole texts of at most `rows` labelled documents outside the held-out fold."""
     sample = label_sample(labels, label, folds, fold, rows)
-    known = (docs.select("doc_id", "text").join(sample, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", label)
+    known = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", label)
              .toArrow().sort_by("doc_id"))
     return fit(known["text"], known[label].to_numpy().astype(float))
 
