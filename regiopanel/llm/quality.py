@@ -182,8 +182,8 @@ def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     known = label_sample(labels, "quality", 1, -1, TRAINING_ROWS).select("doc_id")
     model = train(with_statistics(docs.join(F.broadcast(known), "doc_id", "left_semi"), ["doc_id"]), labels, folds=1, fold=-1)
 
-    @F.pandas_udf("double")
-    def judge(texts: pd.Series) -> pd.Series:
-        return pd.Series(score(model, statistics(pa.array(texts, pa.string()))))
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in ta.slices(batches):
+            yield part.filter(pa.array(score(model, statistics(part.column("text"))) >= threshold))
 
-    return docs.where(judge("text") >= threshold)
+    return docs.mapInArrow(keep, docs.schema)
