@@ -20,10 +20,10 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Transformed statistics, with the spread that each may have without being remarkable.
 FEATURES = {
-    "log_word_length": (F.log(F.col("word_chars") / F.col("n_words")), 0.08),
-    "log_symbols": (F.log1p(100 * F.col("n_symbols") / F.col("word_chars")), 0.5),
-    "log_duplicate_lines": (F.log1p(100 * F.col("n_dup_lines") / F.col("n_words")), 0.5),
-    "log_repeated_words": (F.log1p(100 * F.col("n_repeat_words") / F.col("n_words")), 0.7),
+    "log_word_length": ("ln(word_chars / n_words)", 0.08),
+    "log_symbols": ("ln(1 + 100 * n_symbols / word_chars)", 0.5),
+    "log_duplicate_lines": ("ln(1 + 100 * n_dup_lines / n_words)", 0.5),
+    "log_repeated_words": ("ln(1 + 100 * n_repeat_words / n_words)", 0.7),
 }
 _NAMES = list(FEATURES)
 _PAIRS = [(i, j) for i in range(len(_NAMES)) for j in range(i + 1)]
@@ -119,7 +119,7 @@ def quality_rules(docs: DataFrame, certainty: float = 0.99999, least_rows: int =
     wide = counts.where(F.col("source").isNotNull() & (F.col("n") >= least_rows)).select(F.struct("lang", "source").alias("own"), F.lit(True).alias("large"))
     with_own = facts.withColumn("own", F.struct("lang", "source")).join(wide, "own", "left")
     pooled = with_own.withColumn("pool", F.to_json(F.struct("lang", F.when(F.col("large"), F.col("source")).alias("source")))).drop("own", "large")
-    featured = pooled.withColumns({name: F.when(~F.col("base_failed"), value) for name, (value, _) in FEATURES.items()})
+    featured = pooled.withColumns({name: F.when(~F.col("base_failed"), F.expr(value)) for name, (value, _) in FEATURES.items()})
     sound = featured.where("not base_failed").select("pool", *_NAMES)
     enough = sound.groupBy("pool").agg(F.count("*").alias("n")).where(F.col("n") >= least_rows).select("pool")
     estimate = covariance_determinant(sound.join(enough, "pool", "left_semi"))
