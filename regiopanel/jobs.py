@@ -17,7 +17,7 @@ from regiopanel.streaming import loads as streaming
 # Default point in time for the as-of views and the corrections merge: after the first
 # delivery of every page, before the revision rounds of the provisional year.
 POPULATION_CUTOFF = "2024-02-01T00:00:00Z"
-LAND_USE_AS_OF = "2024-01-11T12:00:00Z"
+LAND_USE_AS_OF = "2024-01-12T00:00:00Z"
 
 
 def _tables(spark: SparkSession, source_dir: str) -> PanelTables:

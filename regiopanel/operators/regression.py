@@ -4,8 +4,8 @@ Every fitted model is a `PipelineModel` whose first stage assembles the feature
 so models are saved and loaded by Spark ML persistence and score any frame that has
 columns of those names, in any order.
 
-* Ordinary least squares and linear-kernel ridge use Spark's normal-equation solver: one
-  distributed aggregation of the p x p normal equations, solved on the driver.
+* Ordinary least squares uses Spark's normal-equation solver; linear-kernel ridge sums its own
+  p x p normal equations in one aggregation. Both are solved on the driver.
 * The regression tree is Spark's, grown to depth 30.
 * Epsilon-insensitive RBF-kernel regression maps rows to random Fourier features (Rahimi
   and Recht, 2007) and minimises 1/2 |beta|^2 + C * sum(max(0, |y - f(x)| - epsilon)) by
@@ -36,22 +36,6 @@ def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=FEATURES, handleInvalid="error")
 
 
-def _label_std(df: DataFrame, label: str, weight: str | None = None) -> tuple[float, float, int]:
-    """Population standard deviation of the label (weighted when a weight column is
-    given), the weight sum and the row count, in one aggregation."""
-    if weight is None:
-        r = df.agg(F.stddev_pop(label).alias("s"), F.count(F.lit(1)).alias("n")).head()
-        return float(r.s or 0.0), float(r.n), int(r.n)
-    w, y = F.col(weight), F.col(label)
-    r = df.agg(F.sum(w).alias("sw"), F.sum(w * y).alias("swy"), F.sum(w * y * y).alias("swyy"),
-               F.count(F.lit(1)).alias("n")).head()
-    sw = float(r.sw or 0.0)
-    if sw <= 0:
-        return 0.0, 0.0, int(r.n)
-    mean = r.swy / sw
-    return math.sqrt(max(r.swyy / sw - mean * mean, 0.0)), sw, int(r.n)
-
-
 def fit_linear_regression(train: DataFrame, features: Sequence[str], label: str,
                           prediction: str = "prediction") -> PipelineModel:
     """Ordinary least squares with an intercept, no penalty, unscaled features."""
@@ -64,13 +48,20 @@ def fit_kernel_ridge(train: DataFrame, features: Sequence[str], label: str, alph
                      prediction: str = "prediction") -> PipelineModel:
     """Linear-kernel ridge without intercept: beta = (X'X + alpha I)^-1 X'y.
 
-    Spark's solver minimises |y - Xb|^2 / 2n + r/2 * |b|^2 on a label scaled by its
-    standard deviation, so the penalty r = alpha * std(y) / n gives exactly this beta."""
-    std, _, n = _label_std(train, label)
-    reg = alpha * std / n if n else 0.0
-    lr = LinearRegression(featuresCol=FEATURES, labelCol=label, predictionCol=prediction, solver="normal",
-                          regParam=reg, elasticNetParam=0.0, fitIntercept=False, standardization=False)
-    return Pipeline(stages=[_assembler(features), lr]).fit(train)
+    One aggregation sums X'X and X'y; the system has one row per feature and is solved on the
+    driver. Constant features and labels need no special case."""
+    x = [F.col(c).cast("double") for c in features]
+    p = len(x)
+    pairs = [(i, j) for i in range(p) for j in range(i + 1)]
+    sums = train.agg(*(F.sum(x[i] * x[j]) for i, j in pairs), *(F.sum(v * F.col(label)) for v in x)).head()
+    values = [v or 0.0 for v in sums]
+    gram = alpha * np.eye(p)
+    for (i, j), v in zip(pairs, values):
+        gram[i, j] += v
+        gram[j, i] = gram[i, j]
+    beta = np.linalg.solve(gram, np.array(values[len(pairs):]))
+    model = LinearFormModel(inputCols=list(features), predictionCol=prediction, coefficients=[float(b) for b in beta])
+    return PipelineModel(stages=[model])
 
 
 def fit_decision_tree(train: DataFrame, features: Sequence[str], label: str, max_depth: int = 30,
@@ -99,6 +90,24 @@ def rbf_scale_gamma(df: DataFrame, features: Sequence[str]) -> float:
     return 1.0 / (len(cols) * var) if var > 0 else 1.0
 
 
+class LinearFormModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """prediction = beta . x, scored with SQL expressions."""
+
+    inputCols = Param(Params._dummy(), "inputCols", "feature columns", TypeConverters.toListString)
+    predictionCol = Param(Params._dummy(), "predictionCol", "prediction column", TypeConverters.toString)
+    coefficients = Param(Params._dummy(), "coefficients", "beta, one per feature", TypeConverters.toListFloat)
+
+    @keyword_only
+    def __init__(self, inputCols=None, predictionCol="prediction", coefficients=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        terms = zip(self.getOrDefault(self.inputCols), self.getOrDefault(self.coefficients))
+        return dataset.withColumn(self.getOrDefault(self.predictionCol),
+                                  sum((F.lit(b) * F.col(c).cast("double") for c, b in terms), F.lit(0.0)))
+
+
 class FourierFeatureRegressionModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """prediction = intercept + sum_k beta_k * sqrt(2/D) * cos(b_k + W_k . x): a linear model
     on random Fourier features, scored with SQL expressions inside generated code."""
@@ -156,7 +165,7 @@ def _weighted_normal_equations(base: DataFrame, features: Sequence[str], w: np.n
                 r = y - z @ theta
                 u = np.abs(r) - epsilon
                 out = u > floor
-                a = np.where(out, c / (2.0 * np.where(out, u, 1.0)), c * floor)
+                a = np.where(out, c / (2.0 * np.where(out, u, 1.0)), 0.0)
                 t = np.where(out, y - np.sign(r) * epsilon, y)
             za = z * a[:, None]
             gram[:, :d + 1] += za.T @ z
@@ -176,8 +185,8 @@ def fit_svr(train: DataFrame, features: Sequence[str], label: str, c: float = 1.
     features z(x): minimises 1/2 |beta|^2 + C * sum(max(0, |y - f(x)| - epsilon)) with
     f(x) = z(x) . beta + b0, by iteratively reweighted least squares. Each step majorises
     the loss by weighted squares (a point outside the tube gets weight C / (2 (|r| - eps))
-    and target y - sign(r) * eps, a point inside a negligible weight) and solves
-    (Z'AZ + P/2) theta = Z'At, P penalising beta but not the intercept. A step is one
+    and target y - sign(r) * eps, a point inside none) and solves (Z'AZ + P/2) theta = Z'At.
+    P penalises beta; the intercept is only held where no point pulls at it. A step is one
     distributed pass; only the (D+1)-square system reaches the driver."""
     cols = list(features)
     if gamma is None:
@@ -187,11 +196,15 @@ def fit_svr(train: DataFrame, features: Sequence[str], label: str, c: float = 1.
     b = rng.uniform(0.0, 2.0 * math.pi, size=components)
     base = train.select(*(F.col(x).cast("double").alias(x) for x in cols),
                         F.col(label).cast("double").alias("_y")).persist()
+    hold = 1e-9 * c
     penalty = np.diag(np.append(np.full(components, 0.5), 0.0))
     try:
         theta = None
         for _ in range(iterations):
             system = _weighted_normal_equations(base, cols, w, b, theta, c, epsilon, 1e-6)
+            if theta is not None:
+                system[components, components] += hold
+                system[components, components + 1] += hold * theta[components]
             new = np.linalg.solve(system[:, :components + 1] + penalty, system[:, components + 1])
             done = theta is not None and np.max(np.abs(new - theta)) <= tol * (1.0 + np.max(np.abs(theta)))
             theta = new

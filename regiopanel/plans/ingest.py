@@ -145,7 +145,7 @@ def region_keys(members: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- population fact
 
 def population_versions(staged: DataFrame) -> DataFrame:
-    """The latest staged version of each id (text, exact): greatest staged_at, ties to the
+    """The latest staged version of each id: greatest staged_at, ties to the
     greatest page_file; exact repeats collapse. Rows equal in id and page_file are copies
     of each other, so (staged_at, page_file) decides and no further tie-break is needed."""
     return latest_version(staged.select(*STAGED_POPULATION_COLUMNS, "page_file", "staged_at"),
@@ -153,10 +153,12 @@ def population_versions(staged: DataFrame) -> DataFrame:
 
 
 def population_fact(staged: DataFrame, regions: DataFrame) -> DataFrame:
-    """Typed population fact: latest version per id, rows of unknown regions dropped,
-    values cast strictly (uncastable text fails the job), key text kept padded."""
-    known = population_versions(staged).join(regions.select("regio_key"), "regio_key", "left_semi")
-    return cast_to_schema(known, BEVOLKING.schema)
+    """Typed population fact: rows of unknown regions dropped, then the latest version per
+    numeric id, values cast strictly (uncastable text fails the job), key text kept padded.
+    Dropping regions first keeps their rows out of the shuffle by id."""
+    known = staged.join(regions.select("regio_key"), "regio_key", "left_semi")
+    return cast_to_schema(population_versions(known.withColumn("id", strict_cast("id", "bigint", "population id"))),
+                          BEVOLKING.schema)
 
 
 def population_load_rejects(staged: DataFrame, members: DataFrame, broadcast_fixed: bool = True) -> DataFrame:

@@ -31,7 +31,7 @@ def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
     """Folder of the tables loaded from one source folder, under the storage root; tables
     from different sources never mix."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{storage.storage_root(spark)}/warehouse/{tag}"
+    return f"{storage.stable_root(spark)}/warehouse/{tag}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
@@ -72,28 +72,32 @@ def stage_land_use(t: PanelTables, stage_dir: str, rows_per_file: int = 400) ->
     return read_staged(t.spark, path)
 
 
+def land_use_key_checks(t: PanelTables):
+    return [("datum_key", t.small(t.perioden.select("datum_key")), "period")]
+
+
 def load_land_use(t: PanelTables, staged: DataFrame, root: str) -> DataFrame:
     """Typed land-use fact from staged rows: unknown regions dropped, strict casts, one row
     per id (latest fetch wins), a period that is no member fails the job; upserted by id."""
-    periods = t.small(t.perioden.select("datum_key"))
     staged = staged.select(*ingest.staged_land_use_columns(), F.col("skip").cast("bigint"),
                            F.col("page_id").cast("bigint"), F.col("fetched_at").cast("timestamp"),
                            F.col("entry_no").cast("int"))
     fact = ingest.land_use_fact(staged, t.region_keys)
-    fact = ingest.validate_keys(fact, [("datum_key", periods, "period")])
+    fact = ingest.validate_keys(fact, land_use_key_checks(t))
     return _merge_and_store(t.spark, root, BODEMGEBRUIK.name, fact, ["id"], BODEMGEBRUIK.schema, unique=True)
 
 
 def land_use_as_of(t: PanelTables, as_of: str) -> DataFrame:
-    """The land-use fact as loaded from the pages fetched up to `as_of`, page choice per
-    offset included. Region membership comes from the dimension tables as they are."""
-    pages = t.feed_pages.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
-    return ingest.land_use_fact(ingest.land_use_stage_rows(pages), t.region_keys)
+    """The land-use fact as a load at `as_of` would have made it: from the pages fetched until
+    then, those of the dimensions included. A period that was no member yet fails the job."""
+    then = PanelTables(t.feed_pages.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp")))
+    fact = ingest.land_use_fact(then.land_use_stage, then.region_keys)
+    return ingest.validate_keys(fact, land_use_key_checks(then))
 
 
 # ---------------------------------------------------------------- population
 
-def _population_key_checks(t: PanelTables):
+def population_key_checks(t: PanelTables):
     return [
         ("geslacht_key", t.small(t.geslacht.select("geslacht_key")), "sex"),
         ("leeftijd_key", t.small(t.leeftijd.select("leeftijd_key")), "age"),
@@ -107,14 +111,14 @@ def load_population(t: PanelTables, staged: DataFrame, root: str) -> DataFrame:
     dropped, strict casts, dimension keys checked (a violation fails the job), upserted
     by id."""
     fact = ingest.population_fact(staged, t.region_keys)
-    fact = ingest.validate_keys(fact, _population_key_checks(t))
+    fact = ingest.validate_keys(fact, population_key_checks(t))
     return _merge_and_store(t.spark, root, BEVOLKING.name, fact, ["id"], BEVOLKING.schema, unique=True)
 
 
 def population_as_of(t: PanelTables, as_of: str) -> DataFrame:
-    """The population fact as loaded from the rows staged up to `as_of`."""
+    """The population fact as loaded from the rows staged up to `as_of`, with the same checks."""
     staged = t.population_pages.where(F.col("staged_at") <= F.lit(as_of).cast("timestamp"))
-    return ingest.population_fact(staged, t.region_keys)
+    return ingest.validate_keys(ingest.population_fact(staged, t.region_keys), population_key_checks(t))
 
 
 def population_changes(target: DataFrame, updates: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 , asof_chosen AS (
   SELECT page_id FROM (
     SELECT page_id, row_number() OVER (PARTITION BY dataset, skip ORDER BY fetched_at DESC, page_id ASC) AS rn
-    FROM feed_pages WHERE entity = 'TypedDataSet' AND http_status = 200 AND fetched_at <= TIMESTAMPTZ '2024-01-11 12:00:00+00')
+    FROM feed_pages WHERE entity = 'TypedDataSet' AND http_status = 200 AND fetched_at <= TIMESTAMPTZ '2024-01-12 00:00:00+00')
   WHERE rn = 1
 ), asof_stage AS (
   SELECT page_id, fetched_at, entry_no, nullif(replace(replace(replace(replace(replace(replace(regexp_extract(props, '<d:ID(?:\s[^>]*[^/])?>([^<]*)</d:ID>', 1), '&#xD;', chr(13)), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&amp;', '&'), '') AS id, nullif(replace(replace(replace(replace(replace(replace(regexp_extract(props, '<d:RegioS(?:\s[^>]*[^/])?>([^<]*)</d:RegioS>', 1), '&#xD;', chr(13)), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&amp;', '&'), '') AS regio_key, nullif(replace(replace(replace(replace(replace(replace(regexp_extract(props, '<d:Perioden(?:\s[^>]*[^/])?>([^<]*)</d:Perioden>', 1), '&#xD;', chr(13)), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&amp;', '&'), '') AS datum_key,

@@ -1,7 +1,7 @@
 """Where jobs keep the tables they write.
 
-Stored tables live under a root on the cluster's shared file system, by default the
-session's checkpoint directory (`spark.checkpoint.dir`). Each write of a table goes to a
+Stored tables live under a root on the cluster's shared file system, by default the folder
+that `spark.checkpoint.dir` names, so a later session with the same setting finds them. Each write of a table goes to a
 new version folder, `<root>/<table>/v000001`, `v000002`, ...; the newest folder holding a
 `_SUCCESS` marker is the current table. A job that reads a table and writes its successor
 therefore never overwrites the path it is reading, and a writer lost halfway leaves the
@@ -38,6 +38,15 @@ def storage_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def stable_root(spark: SparkSession) -> str:
+    """The folder for what later sessions must find again: tables, stream progress and models.
+
+    This is the configured `spark.checkpoint.dir` itself. Spark gives every session a subfolder of
+    its own in there, which suits intermediate results only."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else storage_root(spark)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -76,6 +85,12 @@ def read_table(spark: SparkSession, table_dir: str, schema: T.StructType | None
     return reader.parquet(path)
 
 
+def read_appended(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """All committed folders of a table whose writes each add rows, or None without any."""
+    paths = [f"{table_dir}/{_VERSION_PREFIX}{v:06d}" for v in _versions(spark, table_dir)]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def write_table(df: DataFrame, table_dir: str) -> str:
     """Write `df` as the next version of the table and return its path. The frame may read
     the current version: the new one goes to a folder of its own."""

@@ -26,6 +26,7 @@ from regiopanel import storage
 from regiopanel.operators.columns import cast_to_schema
 from regiopanel.operators.versions import latest_version
 from regiopanel.plans import ingest
+from regiopanel.plans.loads import land_use_key_checks, population_key_checks
 from regiopanel.plans.tables import PanelTables
 from regiopanel.schemas import (
     BEVOLKING, BODEMGEBRUIK, COUNTRY_PREFIX, POPULATION, STAGED_POPULATION_COLUMNS, TOTAL_AGE_GROUP_TITLE,
@@ -103,7 +104,8 @@ def population_stream_load(t: PanelTables, source_path: str, root: str, max_file
     if not storage.exists(spark, changes_dir):
         return spark.createDataFrame([], BEVOLKING.schema)
     log = spark.read.schema(STAGED_SCHEMA).option("recursiveFileLookup", "true").parquet(changes_dir)
-    storage.write_table(ingest.population_fact(log, t.region_keys), table_dir)
+    fact = ingest.validate_keys(ingest.population_fact(log, t.region_keys), population_key_checks(t))
+    storage.write_table(fact, table_dir)
     return storage.read_table(spark, table_dir, BEVOLKING.schema)
 
 
@@ -138,7 +140,8 @@ def land_use_stream_load(t: PanelTables, source_path: str, root: str, max_files:
     entries = spark.read.option("recursiveFileLookup", "true").parquet(entries_dir)
     chosen = chosen_pages(meta, ("dataset", "skip")).select("page_id")
     staged = entries.join(chosen, "page_id", "left_semi")
-    storage.write_table(ingest.land_use_fact(staged, t.region_keys), fact_dir)
+    fact = ingest.validate_keys(ingest.land_use_fact(staged, t.region_keys), land_use_key_checks(t))
+    storage.write_table(fact, fact_dir)
     return storage.read_table(spark, fact_dir, BODEMGEBRUIK.schema)
 
 
@@ -193,19 +196,23 @@ def national_growth_stream(t: PanelTables, source_path: str, root: str, max_file
 def scenario_stream_scoring(spark: SparkSession, source_path: str, root: str,
                             score: Callable[[DataFrame], DataFrame], schema: T.StructType,
                             max_files: int | None = None) -> DataFrame:
-    """Score what-if requests as they are submitted. Copies of a request carry the same
-    submission time, so de-duplicating on (request_id, requested_at) behind a watermark
-    answers each request once while the dedup state stays bounded; results go to a
-    Parquet file sink, whose commit log makes the output exactly-once across restarts."""
-    stream = _read_stream(spark, source_path, schema, max_files)
-    unique = (stream.withWatermark("requested_at", "30 days")
-              .dropDuplicates(["request_id", "requested_at"]))
+    """Score what-if requests as they are submitted, each request_id once, however late it or a
+    copy of it arrives. A micro-batch scores the requests that the answers written so far lack,
+    and appends its answers as one committed folder; a batch that is repeated after a failure
+    therefore finds its own answers and adds nothing."""
     out_dir = f"{root}/scenario_scores"
-    query = (score(unique).writeStream.format("parquet").option("path", out_dir)
-             .option("checkpointLocation", f"{root}/checkpoints/scenarios")
-             .trigger(availableNow=True).outputMode("append").start())
-    query.awaitTermination()
-    return spark.read.parquet(out_dir)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["request_id"])
+        answered = storage.read_appended(spark, out_dir)
+        if answered is not None:
+            known = answered.select(F.col("request_id").alias("_known"))
+            fresh = fresh.join(known, F.col("request_id").eqNullSafe(F.col("_known")), "left_anti")
+        storage.write_table(score(fresh), out_dir)
+
+    _run(_read_stream(spark, source_path, schema, max_files), f"{root}/checkpoints/scenarios", apply)
+    answers = storage.read_appended(spark, out_dir)
+    return answers if answers is not None else score(spark.createDataFrame([], schema))
 
 
 def what_if_schema() -> T.StructType:
