@@ -92,6 +92,27 @@ def land_use_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.land_use_as_of(_tables(spark, source_dir), LAND_USE_AS_OF)
 
 
+def population_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every population row, with the time in which it was current."""
+    return loads.population_history(_tables(spark, source_dir))
+
+
+def population_feed_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the staged population pages, then bring the fact up to date from the paged feed. Its
+    tables are kept apart, as the feed may know ids that no staged page has."""
+    t = _tables(spark, source_dir)
+    root = f"{loads.warehouse_dir(spark, source_dir)}/with_feed"
+    loads.load_population(t, t.population_pages, root)
+    return loads.update_population_from_feed(t, SourceFolder(spark, source_dir).population_feed_pages(), root)
+
+
+def statistics_store_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all dimensions and both facts into stored tables; returns what they hold."""
+    root = f"{loads.warehouse_dir(spark, source_dir)}/statistics"
+    loads.load_all(_tables(spark, source_dir), root)
+    return loads.store_summary(spark, root)
+
+
 def population_corrections_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the population rows staged after the cutoff into the fact as of the cutoff."""
     t = _tables(spark, source_dir)
@@ -120,7 +141,16 @@ def municipal_land_use(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.municipal_land_use(_tables(spark, source_dir))
 
 
+def population_structure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Population of every region and year by sex, marital status and age."""
+    return star.population_structure(_tables(spark, source_dir))
+
+
 # ---- growth and rankings
+def municipal_yearly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.municipal_yearly_growth(_tables(spark, source_dir))
+
+
 def national_yearly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.national_yearly_growth(_tables(spark, source_dir))
 
@@ -280,6 +310,21 @@ def score_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
     return modelling.score_scenarios(modelling.GrowthModels(t), t.what_if_requests)
 
 
+def saved_model_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every model's answer to every what-if request, by the models that an earlier run saved.
+    Only the first run for a source folder trains them."""
+    t = _tables(spark, source_dir)
+    root = f"{loads.warehouse_dir(spark, source_dir)}/models"
+    if modelling.saved_models(spark, root) is None:
+        modelling.save_models(modelling.GrowthModels(t).models(), spark, root)
+    return modelling.score_with_every_model(modelling.saved_models(spark, root), t.what_if_requests)
+
+
+def growth_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors of each model on every land-use year, trained on the years before it."""
+    return modelling.growth_backtest(_tables(spark, source_dir))
+
+
 def batch_growth_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return modelling.batch_growth_predictions(_models(spark, source_dir))
 

@@ -52,6 +52,13 @@ def national_growth_by_sex(t: PanelTables) -> DataFrame:
                       "relative_growth")
 
 
+def municipal_yearly_growth(t: PanelTables) -> DataFrame:
+    """Year-on-year growth of every municipality, in percent; its first year has no previous one."""
+    out = lag_growth(star.municipal_population(t), "regio_key", "jaar", POPULATION, 1, "previous_year",
+                     "absolute_growth", "relative_growth", scale=100.0)
+    return out.select("regio_key", "regio", "jaar", POPULATION, "previous_year", "absolute_growth", "relative_growth")
+
+
 def five_year_growth(panel: DataFrame) -> DataFrame:
     """Growth over five rows (periods) per municipality: previous_moment, absolute_growth and
     percentage_growth as a fraction."""

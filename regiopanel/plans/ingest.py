@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiopanel.functions.expressions import is_number_text, strict_cast
@@ -45,8 +45,8 @@ def xml_extract_fields(feed_pages: DataFrame) -> DataFrame:
     return parse_entry_fields(successful(feed_pages))
 
 
-def land_use_pages(feed_pages: DataFrame) -> DataFrame:
-    """The land-use pages to read: per (dataset, offset) only the chosen successful fetch,
+def typed_pages(feed_pages: DataFrame) -> DataFrame:
+    """The pages of a paged data feed to read: per (dataset, offset) only the chosen successful fetch,
     so an offset never counts twice and failed fetches contribute nothing."""
     pages = feed_pages.where(F.col("entity") == LAND_USE_ENTITY)
     chosen = chosen_pages(pages, ("dataset", "skip"))
@@ -56,14 +56,14 @@ def land_use_pages(feed_pages: DataFrame) -> DataFrame:
 def feed_paged_scan(feed_pages: DataFrame) -> DataFrame:
     """One row per entry of the chosen land-use pages: the 49 feed fields as raw text and
     the page offset `skip`."""
-    rows = parse_entries(land_use_pages(feed_pages), LAND_USE_FEED_FIELDS, keep=("skip",))
+    rows = parse_entries(typed_pages(feed_pages), LAND_USE_FEED_FIELDS, keep=("skip",))
     return rows.select("skip", *LAND_USE_FEED_FIELDS)
 
 
 def land_use_stage_rows(feed_pages: DataFrame) -> DataFrame:
     """Chosen land-use entries under table column names, still untyped, plus the page they
     came from (`skip`, `page_id`, `fetched_at`, `entry_no`) for later version choice."""
-    rows = parse_entries(land_use_pages(feed_pages), LAND_USE_FEED_FIELDS,
+    rows = parse_entries(typed_pages(feed_pages), LAND_USE_FEED_FIELDS,
                          keep=("skip", "page_id", "fetched_at"))
     return rows.select(*(F.col(f"`{f}`").alias(c) for f, c in LAND_USE_FIELD_TO_COLUMN.items()),
                        "skip", "page_id", "fetched_at", "entry_no")
@@ -161,6 +161,48 @@ def population_fact(staged: DataFrame, regions: DataFrame) -> DataFrame:
                           BEVOLKING.schema)
 
 
+def population_history(staged: DataFrame, regions: DataFrame, key_checks: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Every version of every population row with the time in which it was current: from
+    `valid_from` until before `valid_to`, which is null for the newest.
+
+    What counts at a time is the row that a load at that time would have stored. Copies staged
+    again start no new span; a value that returns after a change does. Bad text or an unknown key
+    in any version that was ever current fails the job."""
+    known = staged.join(regions.select("regio_key"), "regio_key", "left_semi")
+    known = known.select(*STAGED_POPULATION_COLUMNS, "page_file", "staged_at").withColumn(
+        "id", strict_cast("id", "bigint", "population id"))
+    stages = latest_version(known, ["id", "staged_at"], ["page_file"], tie_break=False)
+    typed = validate_keys(cast_to_schema(stages, BEVOLKING.schema, keep=("staged_at",)), key_checks)
+    by_time = Window.partitionBy("id").orderBy("staged_at")
+    values = [c for c in BEVOLKING.columns if c != "id"]
+    now = F.struct(*values)
+    changes = typed.withColumn("_before", F.lag(now).over(by_time)).where(~F.col("_before").eqNullSafe(now))
+    return changes.select("id", F.col("staged_at").alias("valid_from"),
+                          F.lead("staged_at").over(by_time).alias("valid_to"), *values)
+
+
+def population_feed_rows(feed_pages: DataFrame) -> DataFrame:
+    """Entries of the chosen pages of the paged population feed under table column names, still
+    untyped, with the page they came from."""
+    rows = parse_entries(typed_pages(feed_pages), BEVOLKING.feed_fields, keep=("page_id", "fetched_at"))
+    return rows.select(*(F.col(f).alias(c) for f, c in BEVOLKING.mapping().items()), "page_id", "fetched_at")
+
+
+def population_feed_updates(rows: DataFrame, regions: DataFrame, key_checks: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """One typed population row per id from staged feed rows of known regions. If pages differ
+    about an id, the one fetched last wins (ties: lowest page_id). A missing id, bad text, an
+    unknown key, or a page that contradicts itself fails the job."""
+    known = rows.join(regions.select("regio_key"), "regio_key", "left_semi")
+    typed = require_values(cast_to_schema(known, BEVOLKING.schema, keep=("page_id", "fetched_at")), BEVOLKING.name, ["id"])
+    values = F.struct(*(c for c in BEVOLKING.columns if c != "id"))
+    pages = (validate_keys(typed, key_checks).groupBy("id", "page_id", "fetched_at")
+             .agg(F.min(values).alias("row"), F.max(values).alias("other")))
+    clash = F.when(~F.col("row").eqNullSafe(F.col("other")),
+                   F.raise_error(F.concat(F.lit("one page holds different entries of id "), F.col("id").cast("string"))))
+    latest = latest_version(pages.where(clash.isNull()), ["id"], ["fetched_at", F.negative("page_id")], tie_break=False)
+    return latest.select("id", "row.*")
+
+
 def population_load_rejects(staged: DataFrame, members: DataFrame, broadcast_fixed: bool = True) -> DataFrame:
     """Latest versions the population load would not accept, with the first failing check:
     unknown region, period, sex, marital status or age (exact key text), or a value that
@@ -223,6 +265,13 @@ def land_use_versions_untyped(stage_rows: DataFrame) -> DataFrame:
                           ["id"], ["fetched_at", "page_id", F.negative("entry_no")])
 
 
+def require_values(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """Fail the job, in the pass that writes the table, when one of the columns is null."""
+    for c in columns:
+        df = df.where(F.when(F.col(c).isNull(), F.raise_error(F.lit(f"{table}.{c} must not be null"))).isNull())
+    return df
+
+
 def validate_keys(fact: DataFrame, checks: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     """Fail the job when a fact key names no member: for each (column, members, label) the
     fact is left-joined to the member keys and a missing match raises inside the same

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,14 +77,17 @@ def land_use_key_checks(t: PanelTables):
     return [("datum_key", t.small(t.perioden.select("datum_key")), "period")]
 
 
-def load_land_use(t: PanelTables, staged: DataFrame, root: str) -> DataFrame:
+def load_land_use(t: PanelTables, staged: DataFrame, root: str, complete: bool = False) -> DataFrame:
     """Typed land-use fact from staged rows: unknown regions dropped, strict casts, one row
-    per id (latest fetch wins), a period that is no member fails the job; upserted by id."""
+    per id (latest fetch wins), a period that is no member fails the job; upserted by id.
+    With `complete`, so does a missing value in a required column."""
     staged = staged.select(*ingest.staged_land_use_columns(), F.col("skip").cast("bigint"),
                            F.col("page_id").cast("bigint"), F.col("fetched_at").cast("timestamp"),
                            F.col("entry_no").cast("int"))
     fact = ingest.land_use_fact(staged, t.region_keys)
     fact = ingest.validate_keys(fact, land_use_key_checks(t))
+    if complete:
+        fact = ingest.require_values(fact, BODEMGEBRUIK.name, BODEMGEBRUIK.required)
     return _merge_and_store(t.spark, root, BODEMGEBRUIK.name, fact, ["id"], BODEMGEBRUIK.schema, unique=True)
 
 
@@ -106,15 +110,33 @@ def population_key_checks(t: PanelTables):
     ]
 
 
-def load_population(t: PanelTables, staged: DataFrame, root: str) -> DataFrame:
+def load_population(t: PanelTables, staged: DataFrame, root: str, complete: bool = False) -> DataFrame:
     """Typed population fact from staged page rows: latest version per id, unknown regions
     dropped, strict casts, dimension keys checked (a violation fails the job), upserted
-    by id."""
+    by id. With `complete`, a missing value in a required column fails the job too."""
     fact = ingest.population_fact(staged, t.region_keys)
     fact = ingest.validate_keys(fact, population_key_checks(t))
+    if complete:
+        fact = ingest.require_values(fact, BEVOLKING.name, BEVOLKING.required)
     return _merge_and_store(t.spark, root, BEVOLKING.name, fact, ["id"], BEVOLKING.schema, unique=True)
 
 
+def update_population_from_feed(t: PanelTables, feed_pages: DataFrame, root: str) -> DataFrame:
+    """Stage the rows of the paged population feed as untyped files, check them and upsert them
+    into the stored population fact: known ids have all values replaced, nulls included."""
+    path = f"{root}/staging/population_feed/{uuid.uuid4().hex[:12]}"
+    ingest.population_feed_rows(feed_pages).write.parquet(path)
+    staged = read_staged(t.spark, path).withColumns({"page_id": F.col("page_id").cast("bigint"),
+                                                     "fetched_at": F.col("fetched_at").cast("timestamp")})
+    updates = ingest.population_feed_updates(staged, t.region_keys, population_key_checks(t))
+    return _merge_and_store(t.spark, root, BEVOLKING.name, updates, ["id"], BEVOLKING.schema, unique=True)
+
+
+def population_history(t: PanelTables) -> DataFrame:
+    """Every version of every population row, with the time in which it was current."""
+    return ingest.population_history(t.population_pages, t.region_keys, population_key_checks(t))
+
+
 def population_as_of(t: PanelTables, as_of: str) -> DataFrame:
     """The population fact as loaded from the rows staged up to `as_of`, with the same checks."""
     staged = t.population_pages.where(F.col("staged_at") <= F.lit(as_of).cast("timestamp"))
@@ -173,10 +195,16 @@ def constraint_check(t: PanelTables) -> DataFrame:
                                             BEVOLKING.schema).checkpoint(eager=True)
     tables[BODEMGEBRUIK.name] = cast_to_schema(ingest.land_use_versions_untyped(t.land_use_stage),
                                                 BODEMGEBRUIK.schema).checkpoint(eager=True)
+    return rule_violations(tables)
+
+
+def rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations per (table_name, rule) of the given tables; a foreign key counts where both of
+    its tables are given."""
     parts = []
     for name, df in tables.items():
         spec = TABLES[name]
-        nn = list(dict.fromkeys([*spec.primary_key, *spec.not_null]))
+        nn = spec.required
         counts = df.agg(*(F.count(F.when(F.col(c).isNull(), 1)).alias(f"not_null:{c}") for c in nn))
         parts.append(counts.unpivot([], [f"`not_null:{c}`" for c in nn], "rule", "violations")
                      .select(F.lit(name).alias("table_name"), "rule", "violations"))
@@ -189,6 +217,8 @@ def constraint_check(t: PanelTables) -> DataFrame:
                      .select(F.lit(name).alias("table_name"), F.lit(f"primary_key:{','.join(pk)}").alias("rule"),
                              "violations"))
     for child, column, parent, parent_column in FOREIGN_KEYS:
+        if child not in tables or parent not in tables:
+            continue
         keys = tables[parent].select(F.col(parent_column).alias(column)).distinct()
         orphans = tables[child].where(F.col(column).isNotNull()).join(keys, column, "left_anti")
         parts.append(orphans.agg(F.count(F.lit(1)).alias("violations"))
@@ -207,14 +237,31 @@ def assert_constraints(violations: DataFrame) -> None:
         raise ValueError("constraint violations: " + ", ".join(f"{r.table_name} {r.rule}={r.violations}" for r in bad))
 
 
-
 def load_all(t: PanelTables, root: str) -> dict[str, str]:
     """The whole ingest in load order: dimensions, land-use staging and fact, population
     fact. Returns the folders of the stored tables; `PanelTables.from_store(spark, root)`
-    then serves every analysis from them."""
+    then serves every analysis from them. Rows of unknown regions are dropped; any other missing
+    required value, repeated key or unknown key fails the load before its table is written."""
+    assert_constraints(rule_violations({s.name: ingest.dimension_table(t.members, s) for s in DIMENSIONS}))
     refresh_dimensions(t, root)
     staged = stage_land_use(t, f"{root}/staging/land_use")
-    load_land_use(t, staged, root)
-    load_population(t, t.population_pages, root)
+    load_land_use(t, staged, root, complete=True)
+    load_population(t, t.population_pages, root, complete=True)
     return {name: f"{root}/{name}" for name in (MEMBERS_TABLE, *(s.name for s in DIMENSIONS), BODEMGEBRUIK.name,
                                                 BEVOLKING.name)}
+
+
+def store_summary(spark: SparkSession, root: str) -> DataFrame:
+    """What the stored tables hold, one row each: rows, and for the facts also how many measures
+    are filled and the first and last period."""
+    parts = []
+    for spec in (*DIMENSIONS, BODEMGEBRUIK, BEVOLKING):
+        table = storage.read_table(spark, f"{root}/{spec.name}", spec.schema)
+        filled, first, last = F.lit(None).cast("bigint"), F.lit(None).cast("string"), F.lit(None).cast("string")
+        if spec in (BODEMGEBRUIK, BEVOLKING):
+            filled = sum((F.count(c) for c in spec.columns if c not in spec.required), F.lit(0))
+            first, last = F.min("datum_key"), F.max("datum_key")
+        parts.append(table.agg(F.count("*").alias("row_count"), filled.cast("bigint").alias("filled_values"),
+                               first.alias("first_period"), last.alias("last_period"))
+                     .select(F.lit(spec.name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)

@@ -9,12 +9,15 @@ name, and used to score the holdout, what-if scenarios and the whole matrix.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiopanel import storage
 from regiopanel.operators import regression
 from regiopanel.plans import analyses
 from regiopanel.plans.tables import PanelTables
@@ -49,8 +52,6 @@ class GrowthModels:
     """The split feature matrix and the regressors fitted on its training rows."""
 
     def __init__(self, t: PanelTables, seed: str = SPLIT_SEED):
-        from regiopanel import storage
-
         # Written once to the shared checkpoint folder: every fit and score reads it, a lost
         # executor does not lose it, and no cached copy outlives the job.
         storage.storage_root(t.spark)
@@ -83,13 +84,15 @@ def holdout_predictions(gm: GrowthModels, name: str) -> DataFrame:
 def regression_metrics(gm: GrowthModels, names: Sequence[str] = MODEL_NAMES) -> DataFrame:
     """Holdout MSE and R^2 per model; R^2 is null when the actual values do not vary."""
     parts = [holdout_predictions(gm, n).withColumn("model_name", F.lit(n)) for n in names]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
+    return prediction_errors(reduce(DataFrame.unionByName, parts), ["model_name"])
+
+
+def prediction_errors(predicted: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Rows, mean squared error and R^2 of `prediction` against `actual` per group."""
     err = F.col("actual") - F.col("prediction")
     mse = F.avg(err * err)
     var = F.var_pop("actual")
-    return (long.groupBy("model_name")
+    return (predicted.groupBy(*group)
             .agg(F.count(F.lit(1)).alias("n_test"), mse.alias("mse"),
                  F.when(var > 0, F.lit(1.0) - mse / var).alias("r2")))
 
@@ -108,16 +111,36 @@ def prediction_comparison(gm: GrowthModels) -> DataFrame:
     return out.select("regio_key", "year", "actual", *MODEL_NAMES)
 
 
+def growth_backtest(t: PanelTables) -> DataFrame:
+    """How well each model predicts a land-use year when trained on the earlier years alone.
+
+    One round per year, so the number of fits follows the number of periods, not of rows."""
+    matrix = analyses.shared(model_feature_matrix(t))
+    sizes = matrix.groupBy("jaar").count().orderBy("jaar").collect()
+    parts, n_train = [], 0
+    for year, size in sizes:
+        if n_train:
+            past, then = matrix.where(F.col("jaar") < year), matrix.where(F.col("jaar") == year)
+            for name in MODEL_NAMES:
+                out = score(FITTERS[name](past, MODEL_FEATURES, "label"), then, ["jaar", F.col("label").alias("actual")])
+                parts.append(out.withColumns({"model_name": F.lit(name), "n_train": F.lit(n_train).cast("bigint")}))
+        n_train += size
+    if not parts:
+        return t.spark.createDataFrame([], "jaar int, model_name string, n_train bigint, n_test bigint, mse double, r2 double")
+    return prediction_errors(reduce(DataFrame.unionByName, parts), ["jaar", "model_name", "n_train"])
+
+
+def growths_in_range() -> Column:
+    """Whether a request's seven growth values are all given and within [-1, 1]."""
+    return reduce(Column.__and__, (F.coalesce(F.col(a).between(-1.0, 1.0), F.lit(False)) for a in MODEL_FEATURE_AREAS))
+
+
 def scenario_inputs(requests: DataFrame) -> DataFrame:
     """What-if requests as model inputs: the seven assumed growth fractions bound to the
     model features by name, and `valid`, false when the model is unknown or a value is
     null or outside [-1, 1]. Invalid values are replaced by 0 so every row can be
     scored; their predictions are masked afterwards."""
-    in_range = F.lit(True)
-    for a in MODEL_FEATURE_AREAS:
-        v = F.col(a)
-        in_range = in_range & v.isNotNull() & (v >= -1.0) & (v <= 1.0)
-    valid = F.col("model_name").isNotNull() & F.col("model_name").isin(list(MODEL_NAMES)) & in_range
+    valid = F.col("model_name").isin(list(MODEL_NAMES)) & growths_in_range()
     return requests.select("request_id", "model_name", F.coalesce(valid, F.lit(False)).alias("valid"),
                            *(F.coalesce(F.col(a).cast("double"), F.lit(0.0)).alias(f)
                              for a, f in zip(MODEL_FEATURE_AREAS, MODEL_FEATURES)))
@@ -176,3 +199,29 @@ def train_and_reload(gm: GrowthModels, model_dir: str) -> DataFrame:
 def load_models(model_dir: str, names: Sequence[str] = MODEL_NAMES) -> dict[str, PipelineModel]:
     """Saved models by name."""
     return {n: PipelineModel.load(f"{model_dir}/{n}") for n in names}
+
+
+def save_models(models: dict[str, PipelineModel], spark: SparkSession, root: str) -> None:
+    """Save each model under its name. The set becomes the current one once it is complete."""
+    folder = f"{root}/{uuid.uuid4().hex[:12]}"
+    for name, model in models.items():
+        model.write().save(f"{folder}/{name}")
+    storage.write_table(spark.createDataFrame([(folder,)], "folder string"), f"{root}/current")
+
+
+def saved_models(spark: SparkSession, root: str) -> dict[str, PipelineModel] | None:
+    """The models saved last under `root`, by any session, or None."""
+    current = storage.read_table(spark, f"{root}/current")
+    return None if current is None else load_models(current.head().folder)
+
+
+def score_with_every_model(models: dict[str, PipelineModel], requests: DataFrame) -> DataFrame:
+    """The prediction of every model for each distinct request whose growth values are all in
+    range, and whether the request asked for that model."""
+    out = scenario_inputs(requests.where(growths_in_range()).dropDuplicates(["request_id"]))
+    for name in models:
+        out = score(models[name], out, out.columns, prediction=f"_p_{name}")
+    answers = F.array(*(F.struct(F.lit(n).alias("model_name"), F.col(f"_p_{n}").alias("prediction")) for n in models))
+    return (out.select("request_id", F.col("model_name").alias("asked"), F.explode(answers).alias("answer"))
+            .select("request_id", "answer.model_name", F.coalesce(F.col("asked") == F.col("answer.model_name"), F.lit(False)).alias("requested"),
+                    "answer.prediction"))

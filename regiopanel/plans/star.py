@@ -8,9 +8,10 @@ with the filtered fixed dimensions, so the fact shrinks map-side before any shuf
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regiopanel.functions.expressions import safe_ratio, strict_cast
 from regiopanel.plans.tables import PanelTables
 from regiopanel.schemas import (
     AREA_COLUMNS, COUNTRY_PREFIX, MUNICIPALITY_PREFIX, POPULATION, TOTAL_AGE_GROUP_TITLE, TOTAL_MARITAL_TITLE,
@@ -50,6 +51,39 @@ def municipal_population(t: PanelTables) -> DataFrame:
     return core.join(regions, "regio_key").select("regio_key", "regio", "jaar", POPULATION)
 
 
+def population_structure(t: PanelTables) -> DataFrame:
+    """Population of every region and year by sex, by marital status and by age, as a count and
+    as a share of the region's total in that year.
+
+    The cube already holds these counts: they are the rows with a detail member in exactly one
+    of the three dimensions. The share is null where the total is missing, null or 0."""
+    groups = t.categorygroup.where(F.col("catgroup") == TOTAL_AGE_GROUP_TITLE).select(
+        F.col("catgroup_key").alias("group_id"), F.lit(True).alias("all_ages"))
+    ages = (t.members.where(F.col("dimension") == "Leeftijd").join(t.small(groups), "group_id", "left")
+            .select(strict_cast("member_key", "int", "age").alias("leeftijd_key"), F.col("member_key").alias("age_key"),
+                    F.col("title").alias("age"), "all_ages"))
+    cells = (t.population_fact
+             .join(t.small(t.geslacht.select("geslacht_key", "geslacht")), "geslacht_key")
+             .join(t.small(t.burgstaat.select("burgst_key", "burgerlijkestaat")), "burgst_key")
+             .join(t.small(ages), "leeftijd_key")
+             .join(t.small(t.perioden.select("datum_key", "jaar")), "datum_key"))
+
+    def detail(is_total, dimension: str, key: str, title: str):
+        return F.when(~F.coalesce(is_total, F.lit(False)), F.struct(
+            F.lit(dimension).alias("dimension"), F.col(key).alias("member_key"), F.col(title).alias("member")))
+
+    details = F.array_compact(F.array(
+        detail(F.col("geslacht") == TOTAL_SEX_TITLE, "sex", "geslacht_key", "geslacht"),
+        detail(F.col("burgerlijkestaat") == TOTAL_MARITAL_TITLE, "marital", "burgst_key", "burgerlijkestaat"),
+        detail(F.col("all_ages"), "age", "age_key", "age")))
+    few = (cells.select("regio_key", "jaar", POPULATION, details.alias("details")).where(F.size("details") <= 1)
+           .join(t.regios.select("regio_key", "regio"), "regio_key"))
+    total = F.max(F.when(F.size("details") == 0, F.col(POPULATION))).over(Window.partitionBy("regio_key", "jaar"))
+    return (few.withColumn("total", total).where(F.size("details") == 1)
+            .select("regio_key", "regio", "jaar", F.col("details")[0].alias("detail"), POPULATION, "total")
+            .select("regio_key", "regio", "jaar", "detail.*", POPULATION, safe_ratio(POPULATION, "total").alias("share")))
+
+
 def land_use_with_year(t: PanelTables) -> DataFrame:
     """The land-use fact with the year of its period."""
     return t.land_use_fact.join(t.small(t.perioden.select("datum_key", "jaar")), "datum_key")

@@ -127,6 +127,11 @@ class TableSpec:
     def columns(self) -> tuple[str, ...]:
         return tuple(f.name for f in self.schema.fields)
 
+    @property
+    def required(self) -> list[str]:
+        """Columns that may not be null."""
+        return list(dict.fromkeys([*self.primary_key, *self.not_null]))
+
     def mapping(self) -> dict[str, str]:
         """Feed field to column, in column order."""
         return dict(zip(self.feed_fields, self.columns))

@@ -58,6 +58,9 @@ class SourceFolder:
     def population_pages(self) -> DataFrame:
         return read_population_pages(self.spark, self.path("population_pages"))
 
+    def population_feed_pages(self) -> DataFrame:
+        return read_feed_pages(self.spark, self.path("population_feed_pages"))
+
     def what_if_requests(self) -> DataFrame | None:
         """The what-if requests, or None when the folder holds none."""
         from regiopanel import storage
