@@ -322,7 +322,7 @@ def saved_model_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def growth_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Errors of each model on every land-use year, trained on the years before it."""
-    return modelling.growth_backtest(_tables(spark, source_dir))
+    return modelling.growth_backtest(model_feature_matrix(spark, source_dir))
 
 
 def batch_growth_predictions(spark: SparkSession, source_dir: str) -> DataFrame:

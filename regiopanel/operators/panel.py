@@ -72,15 +72,13 @@ def growth_all_columns(df: DataFrame, entity: str, period: str, columns: Sequenc
                        keep_previous: bool = False) -> DataFrame:
     """For every listed column adds `{c}_growth`: (c - previous) / previous with the previous
     row of the same entity, where a previous value of 0 gives 0 (never NaN or infinity)
-    and a null operand gives null. All lags share one window, so the plan has a single
-    exchange and sort however many columns there are."""
+    and a null operand gives null. The previous row is fetched as a whole, by one lag over all
+    columns."""
     w = entity_window(entity, period)
-    prev = {f"{c}_previous_moment": F.lag(c, 1).over(w) for c in columns}
-    out = df.withColumns(prev)
-    out = out.withColumns({f"{c}_growth": zero_safe_growth(c, f"{c}_previous_moment") for c in columns})
-    if not keep_previous:
-        out = out.drop(*prev)
-    return out
+    out = df.withColumn("_previous", F.lag(F.struct(*columns), 1).over(w))
+    growth = {f"{c}_growth": zero_safe_growth(c, F.col("_previous")[c]) for c in columns}
+    previous = {f"{c}_previous_moment": F.col("_previous")[c] for c in columns} if keep_previous else {}
+    return out.withColumns(previous | growth).drop("_previous")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:

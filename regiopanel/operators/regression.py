@@ -9,8 +9,8 @@ columns of those names, in any order.
 * The regression tree is Spark's, grown to depth 30.
 * Epsilon-insensitive RBF-kernel regression maps rows to random Fourier features (Rahimi
   and Recht, 2007) and minimises 1/2 |beta|^2 + C * sum(max(0, |y - f(x)| - epsilon)) by
-  iteratively reweighted least squares; each iteration is one Arrow-batched pass that sums
-  per-task normal equations. The fitted model scores with SQL expressions.
+  Newton steps; each is one Arrow-batched pass that sums per-task gradients and Hessians. The
+  fitted model scores with SQL expressions.
 """
 
 from __future__ import annotations
@@ -19,17 +19,21 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark import keyword_only
+import pandas as pd
+from pyspark import TaskContext, keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = "_features"
+#: Sums of tasks are added up in so many groups before the total.
+SUM_GROUPS = 64
 
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:
@@ -110,7 +114,7 @@ class LinearFormModel(Transformer, DefaultParamsReadable, DefaultParamsWritable)
 
 class FourierFeatureRegressionModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """prediction = intercept + sum_k beta_k * sqrt(2/D) * cos(b_k + W_k . x): a linear model
-    on random Fourier features, scored with SQL expressions inside generated code."""
+    on random Fourier features, scored with SQL expressions."""
 
     inputCols = Param(Params._dummy(), "inputCols", "feature columns", TypeConverters.toListString)
     predictionCol = Param(Params._dummy(), "predictionCol", "prediction column", TypeConverters.toString)
@@ -126,92 +130,93 @@ class FourierFeatureRegressionModel(Transformer, DefaultParamsReadable, DefaultP
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        cols = self.getOrDefault(self.inputCols)
-        w, b = self.getOrDefault(self.weights), self.getOrDefault(self.offsets)
-        beta = self.getOrDefault(self.coefficients)
-        p, d = len(cols), len(b)
-        scale = math.sqrt(2.0 / d)
-        out = F.lit(float(self.getOrDefault(self.intercept)))
-        for k in range(d):
-            lin = F.lit(b[k])
-            for j, c in enumerate(cols):
-                lin = lin + F.lit(w[k * p + j]) * F.col(c).cast("double")
-            out = out + F.lit(beta[k] * scale) * F.cos(lin)
+        cols = [F.col(c).cast("double") for c in self.getOrDefault(self.inputCols)]
+        d = len(self.getOrDefault(self.offsets))
+        # Array constants and one loop over them: written out term by term, the expression takes
+        # Spark longer to compile than to score a million rows.
+        w, b, beta = (F.lit(np.array(self.getOrDefault(p))) for p in (self.weights, self.offsets, self.coefficients))
+
+        def add(total: Column, k: Column) -> Column:
+            angle = sum((w[k * len(cols) + j] * c for j, c in enumerate(cols)), b[k])
+            return total + beta[k] * math.sqrt(2.0 / d) * F.cos(angle)
+
+        out = F.aggregate(F.sequence(F.lit(0), F.lit(d - 1)), F.lit(float(self.getOrDefault(self.intercept))), add)
         return dataset.withColumn(self.getOrDefault(self.predictionCol), out)
 
 
-def _weighted_normal_equations(base: DataFrame, features: Sequence[str], w: np.ndarray, b: np.ndarray,
-                               theta: np.ndarray | None, c: float, epsilon: float, floor: float) -> np.ndarray:
-    """One pass over the rows: every task maps its rows to Fourier features, weights them by
-    the current residuals and sums Z'AZ and Z'At (Z with an intercept column) with NumPy;
-    Spark sums the per-task partials. Returns the (D+1) x (D+2) augmented system."""
-    from pyspark.ml.stat import Summarizer
+def _tube_loss(rows: DataFrame, features: Sequence[str], w: np.ndarray, b: np.ndarray, theta: np.ndarray,
+               epsilon: float, width: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """Sum, gradient and curvature over all rows of the loss outside the tube, rounded over `width`
+    next to it: u^2 / (2 width) up to there and u - width / 2 beyond, with u = |y - f(x)| - epsilon.
+    Rows beyond lie on a straight line; they count with the curvature 1 / u of the parabola that
+    touches it there, which keeps steps short enough to succeed.
 
+    Every task sums its rows with NumPy. Groups of tasks are added up before the total, so that
+    no task reads the sums of all others."""
     cols = list(features)
-    d = len(b)
-    scale = math.sqrt(2.0 / d)
+    d = len(theta)
+    scale = math.sqrt(2.0 / len(b))
 
     def partials(batches):
-        import pandas as pd
-
-        gram = np.zeros((d + 1, d + 2))
+        value, gradient, curvature = 0.0, np.zeros(d), np.zeros((d, d))
         for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float)
-            y = pdf["_y"].to_numpy(dtype=float)
-            z = np.hstack([scale * np.cos(x @ w.T + b), np.ones((len(x), 1))])
-            if theta is None:
-                a, t = np.full(len(y), c), y
-            else:
-                r = y - z @ theta
-                u = np.abs(r) - epsilon
-                out = u > floor
-                a = np.where(out, c / (2.0 * np.where(out, u, 1.0)), 0.0)
-                t = np.where(out, y - np.sign(r) * epsilon, y)
-            za = z * a[:, None]
-            gram[:, :d + 1] += za.T @ z
-            gram[:, d + 1] += za.T @ t
-        yield pd.DataFrame({"_g": [gram.ravel().tolist()]})
-
-    sums = (base.mapInPandas(partials, "_g array<double>")
-            .select(array_to_vector("_g").alias("_g"))
-            .select(Summarizer.sum(F.col("_g")).alias("_s")).head())
-    return np.asarray(sums._s.toArray()).reshape(d + 1, d + 2)
+            z = np.hstack([scale * np.cos(pdf[cols].to_numpy(dtype=float) @ w.T + b), np.ones((len(pdf), 1))])
+            r = pdf["_y"].to_numpy(dtype=float) - z @ theta
+            u = np.abs(r) - epsilon
+            outside = u > 0
+            z, r, u = z[outside], r[outside], u[outside]
+            value += float(np.where(u < width, u * u / (2 * width), u - width / 2).sum())
+            gradient -= z.T @ (np.sign(r) * np.minimum(u / width, 1.0))
+            curvature += (z.T / np.maximum(u, width)) @ z
+        yield pd.DataFrame({"_g": [TaskContext.get().partitionId() % SUM_GROUPS], "_v": [[value, *gradient, *curvature.ravel()]]})
+
+    parts = rows.mapInPandas(partials, "_g int, _v array<double>").select("_g", array_to_vector("_v").alias("_v"))
+    groups = parts.groupBy("_g").agg(Summarizer.sum(F.col("_v")).alias("_v"))
+    total = groups.select(Summarizer.sum(F.col("_v")).alias("_v")).head()._v.toArray()
+    return float(total[0]), total[1:d + 1], total[d + 1:].reshape(d, d)
 
 
 def fit_svr(train: DataFrame, features: Sequence[str], label: str, c: float = 1.0, epsilon: float = 0.1,
-            gamma: float | None = None, components: int = 100, iterations: int = 30, tol: float = 1e-6,
+            gamma: float | None = None, components: int = 100, tol: float = 1e-4,
             seed: int = 42, prediction: str = "prediction") -> PipelineModel:
     """Epsilon-insensitive regression with an RBF kernel, approximated by random Fourier
     features z(x): minimises 1/2 |beta|^2 + C * sum(max(0, |y - f(x)| - epsilon)) with
-    f(x) = z(x) . beta + b0, by iteratively reweighted least squares. Each step majorises
-    the loss by weighted squares (a point outside the tube gets weight C / (2 (|r| - eps))
-    and target y - sign(r) * eps, a point inside none) and solves (Z'AZ + P/2) theta = Z'At.
-    P penalises beta; the intercept is only held where no point pulls at it. A step is one
-    distributed pass; only the (D+1)-square system reaches the driver."""
+    f(x) = z(x) . beta + b0.
+
+    The corner of the loss is rounded over a tenth of epsilon. Newton steps, halved until they
+    lower the objective, end where a further one would gain less than `tol` of it. Rows inside
+    the tube add nothing. A step is one distributed pass; only the (D+1)-square system reaches
+    the driver."""
     cols = list(features)
     if gamma is None:
         gamma = rbf_scale_gamma(train, cols)
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, len(cols)))
     b = rng.uniform(0.0, 2.0 * math.pi, size=components)
-    base = train.select(*(F.col(x).cast("double").alias(x) for x in cols),
+    rows = train.select(*(F.col(x).cast("double").alias(x) for x in cols),
                         F.col(label).cast("double").alias("_y")).persist()
-    hold = 1e-9 * c
-    penalty = np.diag(np.append(np.full(components, 0.5), 0.0))
+    penalty = np.append(np.ones(components), 0.0)
+    held = np.diag(np.append(np.ones(components), 1e-9))  # the intercept, where no row is near the edge
+
+    def objective(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        value, gradient, curvature = _tube_loss(rows, cols, w, b, at, epsilon, 0.1 * epsilon)
+        return 0.5 * float(penalty @ at**2) + c * value, penalty * at + c * gradient, held + c * curvature
+
     try:
-        theta = None
-        for _ in range(iterations):
-            system = _weighted_normal_equations(base, cols, w, b, theta, c, epsilon, 1e-6)
-            if theta is not None:
-                system[components, components] += hold
-                system[components, components + 1] += hold * theta[components]
-            new = np.linalg.solve(system[:, :components + 1] + penalty, system[:, components + 1])
-            done = theta is not None and np.max(np.abs(new - theta)) <= tol * (1.0 + np.max(np.abs(theta)))
-            theta = new
-            if done:
+        theta = np.append(np.zeros(components), rows.agg(F.percentile_approx("_y", 0.5)).head()[0] or 0.0)
+        value, gradient, curvature = objective(theta)
+        while True:
+            step = -np.linalg.solve(curvature, gradient)
+            gain, share = -float(gradient @ step), 1.0
+            if gain <= tol * value:
+                break
+            while (new := objective(theta + share * step))[0] > value - 1e-4 * share * gain and share > 1e-6:
+                share /= 2
+            if new[0] >= value:
                 break
+            theta, (value, gradient, curvature) = theta + share * step, new
     finally:
-        base.unpersist()
+        rows.unpersist()
     model = FourierFeatureRegressionModel(
         inputCols=cols, predictionCol=prediction, weights=[float(v) for v in w.ravel()],
         offsets=[float(v) for v in b], coefficients=[float(v) for v in theta[:components]],

@@ -111,22 +111,25 @@ def prediction_comparison(gm: GrowthModels) -> DataFrame:
     return out.select("regio_key", "year", "actual", *MODEL_NAMES)
 
 
-def growth_backtest(t: PanelTables) -> DataFrame:
-    """How well each model predicts a land-use year when trained on the earlier years alone.
+def growth_backtest(features: DataFrame) -> DataFrame:
+    """How well each model predicts a year of the feature matrix when trained on the earlier
+    years alone.
 
     One round per year, so the number of fits follows the number of periods, not of rows."""
-    matrix = analyses.shared(model_feature_matrix(t))
+    matrix = analyses.shared(features)
     sizes = matrix.groupBy("jaar").count().orderBy("jaar").collect()
     parts, n_train = [], 0
     for year, size in sizes:
         if n_train:
             past, then = matrix.where(F.col("jaar") < year), matrix.where(F.col("jaar") == year)
+            out = then.withColumnRenamed("label", "actual")
             for name in MODEL_NAMES:
-                out = score(FITTERS[name](past, MODEL_FEATURES, "label"), then, ["jaar", F.col("label").alias("actual")])
-                parts.append(out.withColumns({"model_name": F.lit(name), "n_train": F.lit(n_train).cast("bigint")}))
+                out = score(FITTERS[name](past, MODEL_FEATURES, "label"), out, out.columns, prediction=f"_p_{name}")
+            answers = F.array(*(F.struct(F.lit(n).alias("model_name"), F.col(f"_p_{n}").alias("prediction")) for n in MODEL_NAMES))
+            parts.append(out.select("jaar", "actual", F.lit(n_train).cast("bigint").alias("n_train"), F.inline(answers)))
         n_train += size
     if not parts:
-        return t.spark.createDataFrame([], "jaar int, model_name string, n_train bigint, n_test bigint, mse double, r2 double")
+        return matrix.sparkSession.createDataFrame([], "jaar int, model_name string, n_train bigint, n_test bigint, mse double, r2 double")
     return prediction_errors(reduce(DataFrame.unionByName, parts), ["jaar", "model_name", "n_train"])
 
 
