@@ -21,10 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regiopanel.llm import textarrays as ta
 from regiopanel.llm.scratch import schema_of, stored
 
-#: How the byte-level vocabulary splits text before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the byte-level vocabulary splits text before merging, written so that matches never backtrack.
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 END_OF_TEXT = "<|endoftext|>"
 _PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 K1, B = 1.2, 0.75
@@ -44,9 +45,7 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
 
 def token_ids(encoding: tiktoken.Encoding, text: str | None, end: int = 0) -> np.ndarray:
     """The ids of a whole text and then `end`. The end-of-text string is that special token."""
-    text = text or ""
-    ids = encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else encoding.encode_ordinary(text)
-    return np.array([*ids, end], "<u4")
+    return np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), np.uint32(end))
 
 
 def _crc(ids: np.ndarray) -> int:
@@ -109,15 +108,13 @@ class Shard:
         order = np.argsort(term, kind="stable")
         self.doc, term, tf = doc[order], term[order], tf[order]
         self.weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.doc] / lengths.mean()))
-        self.terms, first = np.unique(term, return_index=True)
-        self.edges = np.append(first, len(term))
+        self.counts = np.bincount(term, minlength=len(idf))
+        self.begins = np.cumsum(self.counts) - self.counts
         self.size = len(ids)
 
     def scores(self, query: np.ndarray) -> np.ndarray:
-        wanted = np.isin(self.terms, query, kind="sort") if len(self.terms) else np.zeros(0, bool)
-        begin, end = self.edges[:-1][wanted], self.edges[1:][wanted]
-        size = end - begin
-        at = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
+        terms = np.unique(query)
+        at = ta.ragged(self.begins[terms], self.counts[terms])
         return np.bincount(self.doc[at], self.weight[at], self.size)
 
 
@@ -183,6 +180,7 @@ def packed(docs: DataFrame, ranks: bytes, window: int = 1024, shard_size: int =
 
     kinds = [pa.int64() if f.dataType.simpleString() == "bigint" else None for f in schema]
     signed = schema_of(rests, ["doc_id", "start", "doc_tokens", "ids"], "sign long")
-    dealt = (rests.select("doc_id", "start", "doc_tokens", "ids").mapInArrow(telling, signed)
+    # Written first, as the range partitioning reads its input twice.
+    dealt = (stored(rests.select("doc_id", "start", "doc_tokens", "ids").mapInArrow(telling, signed))
              .repartitionByRange("sign", F.xxhash64("doc_id", "ids")).sortWithinPartitions("sign", "doc_id", "start", "ids"))
     return pieces.where("ids is null").drop("ids").unionByName(stored(dealt.mapInArrow(pack, schema)))
