@@ -73,6 +73,16 @@ def test_repeated_passages_are_found_and_cut_once(rows):
     assert left[8] == texts[8] and passage not in left[9] and left[11] == "" and left[10] == texts[10] and len(left) == len(texts)
 
 
+def test_passages_that_the_first_text_has_twice_are_placed_by_their_own_shingles():
+    def found(a, b):
+        return {k for i, j, *_ in substring.shared_passages(np.array(a, np.uint64), np.array(b, np.uint64), 46, 0.8) for k in range(i, j)}
+    notice, phrase, half = range(1000, 1050), range(2000, 2008), range(1000, 1030)
+    first = [*notice, *range(3000, 3100), *phrase, *range(3200, 3300), *notice]
+    assert found([*range(5000, 5040), *phrase, *range(5100, 5130), *notice, *range(5200, 5220)], first) == set(range(78, 128))
+    assert found([*phrase, *range(5100, 5130), *notice], [*half, *range(3000, 3100), *notice, *phrase, *half]) == set(range(38, 88))
+    assert found([1, 2, 3] * 1000, [*range(50, 90), *[1, 2, 3] * 40]) == set(range(3000))
+
+
 def test_contamination_matches_brute_force(spark, rows):
     item, short = prose("item", 25), "only Three words"
     items = spark.createDataFrame([(7, item), (10, short), (8, None), (9, ""), (11, item)], "item_id long, text string")
