@@ -73,6 +73,19 @@ def test_repeated_passages_are_found_and_cut_once(rows):
     assert left[8] == texts[8] and passage not in left[9] and left[11] == "" and left[10] == texts[10] and len(left) == len(texts)
 
 
+def test_passages_are_found_where_earlier_texts_share_phrases_of_them(rows):
+    texts = []
+    for n in range(12):
+        passage = prose(f"whole{n}", 50, 10_000)
+        words = passage.split()
+        edited = " ".join([*words[:25], "new", *words[25:]])
+        phrases = [words[k:k + 12] for k in range(0, 40, 8)] if n % 2 else [words[:45]]
+        texts += [" ".join([prose(f"{n}a{k}", 40, 9_000), *phrase, prose(f"{n}b{k}", 40, 9_000)]) for k, phrase in enumerate(phrases)]
+        texts += [f"{prose(f'{n}c', 60, 9_000)} {passage}", f"{prose(f'{n}d', 60, 9_000)} {edited if n % 4 == 3 else passage}"]
+    later = {i for i, text in enumerate(texts) if i and text.split()[-20:] == texts[i - 1].split()[-20:]}
+    assert len(later) == 12 and {(r.doc_id, r.first_doc_id) for r in substring.repeated_passages(rows(texts)).collect()} == {(i, i - 1) for i in later}
+
+
 def test_passages_that_the_first_text_has_twice_are_placed_by_their_own_shingles():
     def found(a, b):
         return {k for i, j, *_ in substring.shared_passages(np.array(a, np.uint64), np.array(b, np.uint64), 46, 0.8) for k in range(i, j)}
