@@ -110,20 +110,22 @@ def quality_rules(docs: DataFrame, certainty: float = 0.99999, least_rows: int =
     half of them in repeated windows), distance (Mahalanobis, null if base_failed) and kept.
 
     Documents pass if normal data would lie that close with probability `certainty`. Sources with
-    fewer than `least_rows` documents in a language share that language's pool, as do rows without
-    a source; a pool as small as that rejects nothing. Repeated rows each get a row."""
+    fewer than `least_rows` sound documents in a language are judged by the estimate of that whole
+    language, as are rows without a source, and languages as small by that of all documents.
+    Repeated rows each get a row."""
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     facts = stored(document_statistics(docs.select("doc_id", "lang", "source", "text")).withColumn("base_failed", failed))
-    fine = facts.where("not base_failed")
-    counts = fine.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    wide = counts.where(F.col("source").isNotNull() & (F.col("n") >= least_rows)).select(F.struct("lang", "source").alias("own"), F.lit(True).alias("large"))
-    with_own = facts.withColumn("own", F.struct("lang", "source")).join(wide, "own", "left")
-    pooled = with_own.withColumn("pool", F.to_json(F.struct("lang", F.when(F.col("large"), F.col("source")).alias("source")))).drop("own", "large")
-    featured = pooled.withColumns({name: F.when(~F.col("base_failed"), F.expr(value)) for name, (value, _) in FEATURES.items()})
-    sound = featured.where("not base_failed").select("pool", *_NAMES)
-    enough = sound.groupBy("pool").agg(F.count("*").alias("n")).where(F.col("n") >= least_rows).select("pool")
-    estimate = covariance_determinant(sound.join(enough, "pool", "left_semi"))
-    judged = _with_distance(featured.join(estimate, "pool", "left"))
+    named = facts.withColumns({"own": F.when(F.col("source").isNotNull(), F.to_json(F.struct("lang", "source"))), "wide": F.to_json(F.struct("lang"))})
+    featured = named.withColumns({name: F.when(~F.col("base_failed"), F.expr(value)) for name, (value, _) in FEATURES.items()})
+    counts = stored(named.where("not base_failed").groupBy("own", "wide").agg(F.count("*").alias("n")))
+    large = counts.where(F.col("own").isNotNull() & (F.col("n") >= least_rows)).select("own", F.lit(True).alias("own_large"))
+    wide = counts.groupBy("wide").agg((F.sum("n") >= least_rows).alias("wide_large"))
+    pool = F.when(F.col("own_large"), F.col("own")).when(F.col("wide_large"), F.col("wide")).otherwise("all")
+    pooled = featured.join(large, "own", "left").join(wide, "wide", "left").withColumn("pool", pool).drop("own_large", "wide_large")
+    used = counts.join(large, "own", "left").join(wide, "wide", "left").select(pool.alias("pool")).distinct()
+    sound = pooled.where("not base_failed").select(F.explode(F.array_compact(F.array("own", "wide", F.lit("all")))).alias("pool"), *_NAMES)
+    estimate = covariance_determinant(stored(sound.join(F.broadcast(used), "pool", "left_semi")))
+    judged = _with_distance(pooled.join(estimate, "pool", "left"))
     distance = F.sqrt(F.col("d2") / F.greatest("scale", F.lit(1.0)))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                         (~F.col("base_failed") & F.coalesce(distance <= math.sqrt(_chi_square(certainty, len(_NAMES))), F.lit(True))).alias("kept"), distance.alias("distance"))
+                         (~F.col("base_failed") & F.coalesce(distance <= math.sqrt(_chi_square(certainty, len(_NAMES))), F.lit(False))).alias("kept"), distance.alias("distance"))

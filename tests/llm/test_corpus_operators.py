@@ -151,6 +151,16 @@ def test_statistics_and_outliers(rows):
     assert all(got[i].kept for i in range(start, start + 150)) and not any(got[i].kept for i in range(start + 150, len(texts)))
 
 
+def test_small_sources_and_languages_are_judged_by_larger_groups(rows):
+    clean = [prose(i, 120, 5_000) for i in range(150)]
+    junk = ["### ".join(prose(i, 120, 5_000).split()) for i in (900, 901, 902)]
+    texts = [*clean, *clean[:4], *junk]
+    more = {"source": [*["large"] * 150, *["small"] * 2, *["rare"] * 2, "small", "rare", None], "lang": [*["en"] * 152, "xx", "xx", "en", "xx", None]}
+    got = {r.doc_id: r for r in outliers.quality_rules(rows(texts, **more)).collect()}
+    assert len(got) == len(texts) and all(r.distance is not None for r in got.values())
+    assert all(got[i].kept for i in range(154)) and not any(got[i].kept for i in range(154, 157))
+
+
 def test_longest_listed_url_wins(spark):
     pages = spark.createDataFrame([(1, "http://a.Example.com/en/x?q#f"), (2, "https://www.example.com/en/"), (3, "http://example.org"), (4, None), (5, "no scheme"), (1, "http://com"),
                                    (None, "http://x.com/")], "page_id long, url string")
