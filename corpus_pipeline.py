@@ -18,8 +18,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the first document of each group of near copies."""
-    return neardup.without_near_duplicates(docs)
+    """Keeps the first document of each group of near copies, of a similarity of 0.8 or more."""
+    return neardup.without_near_duplicates(docs, percent=80)
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from regiopanel.llm.components import components
 from regiopanel.llm.scratch import schema_of, stored
 
 WORDS = 5
-#: A pair of similarity 0.85 shares none of 32 bands of 7 entries with a probability of 4e-6.
+#: A pair of similarity 0.85 shares none of 32 bands of 7 entries with a probability of 4e-6, one of 0.8 with 5e-4.
 BANDS, ROWS = 32, 7
 BLOCK = 400
 
