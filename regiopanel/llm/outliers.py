@@ -18,11 +18,12 @@ from regiopanel.llm.scratch import stored
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Transformed statistics, with the spread that each may have without being remarkable.
+#: Transformed statistics, with a spread that keeps the covariance invertible where all texts are
+#: alike, and lets a text of some hundred words have a few symbols or one line twice.
 FEATURES = {
-    "log_word_length": ("ln(word_chars / n_words)", 0.08),
-    "log_symbols": ("ln(1 + 100 * n_symbols / word_chars)", 0.5),
-    "log_duplicate_lines": ("ln(1 + 100 * n_dup_lines / n_words)", 0.5),
+    "log_word_length": ("ln(word_chars / n_words)", 0.04),
+    "log_symbols": ("ln(1 + 100 * n_symbols / word_chars)", 0.1),
+    "log_duplicate_lines": ("ln(1 + 100 * n_dup_lines / n_words)", 0.3),
     "log_repeated_words": ("ln(1 + 100 * n_repeat_words / n_words)", 0.7),
 }
 _NAMES = list(FEATURES)
@@ -105,7 +106,7 @@ def covariance_determinant(rows: DataFrame, share: float = 0.75, steps: int = 4)
     return estimate.join(best, by).join(scale, by).drop("start")
 
 
-def quality_rules(docs: DataFrame, certainty: float = 0.99999, least_rows: int = 100) -> DataFrame:
+def quality_rules(docs: DataFrame, certainty: float = 0.999, least_rows: int = 100) -> DataFrame:
     """For each row of `docs`: doc_id, the statistics, base_failed (fewer than 50 words, or more than
     half of them in repeated windows), distance (Mahalanobis, null if base_failed) and kept.
 

@@ -151,6 +151,16 @@ def test_statistics_and_outliers(rows):
     assert all(got[i].kept for i in range(start, start + 150)) and not any(got[i].kept for i in range(start + 150, len(texts)))
 
 
+def test_texts_with_a_few_percent_of_symbols_are_outliers_among_clean_ones(rows):
+    def text(seed, every):
+        return " ".join(w + "#" * (every > 0 and k % every == 0) for k, w in enumerate(prose(seed, 120, 5_000).split()))
+    texts = [*(text(i, 0) for i in range(150)), text(800, 120), *(text(900 + every, every) for every in (3, 2))]  # the last two: made-up junk
+    shares = [t.count("#") / len(t.replace(" ", "")) for t in texts[151:]]
+    assert 0.05 < shares[0] < shares[1] < 0.15
+    kept = {r.doc_id: r.kept for r in outliers.quality_rules(rows(texts)).collect()}
+    assert all(kept[i] for i in range(151)) and not any(kept[i] for i in range(151, 153))
+
+
 def test_small_sources_and_languages_are_judged_by_larger_groups(rows):
     clean = [prose(i, 120, 5_000) for i in range(150)]
     junk = ["### ".join(prose(i, 120, 5_000).split()) for i in (900, 901, 902)]
