@@ -1,15 +1,9 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 input folders."""
-    return os.environ["TEST_DATA_DIR"].rstrip("/")
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="regiopanel-tests-")

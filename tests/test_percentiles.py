@@ -3,7 +3,7 @@
 import math
 
 from regiopanel import jobs
-from conftest import data_dir
+from inputs import data_dir
 
 
 def test_growth_percentiles_within_rank_tolerance(spark):

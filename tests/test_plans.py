@@ -2,7 +2,7 @@
 
 from regiopanel.plans import analyses
 from regiopanel.plans.tables import PanelTables
-from conftest import data_dir
+from inputs import data_dir
 
 
 def plan(df) -> str:

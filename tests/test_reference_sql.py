@@ -9,7 +9,7 @@ import pytest
 
 from regiopanel import jobs
 from regiopanel.plans.reference_sql import names, reference_sql
-from conftest import data_dir
+from inputs import data_dir
 
 FOLDERS = ["sf0.001", "odd"]
 
