@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from regiopanel.llm import chat, decontaminate, language, neardup, outliers, packing, quality, substring, toxicity, urls
+from regiopanel.llm import chat, decontaminate, language, linededup, neardup, outliers, packing, quality, resampling, substring, toxicity, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +64,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How good the text of every document is."""
     return quality.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document are repeated ones that go, and a digest of what stays."""
+    cut = linededup.cut_documents(_table(spark, folder, "documents"))
+    text = F.coalesce("document.text", F.lit(""))
+    return cut.select("document.doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document looks like the benchmark's texts, and the quarter that is drawn by that."""
+    return resampling.resampled(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
