@@ -68,7 +68,7 @@ def test_repeated_passages_are_found_and_cut_once(rows):
     found = substring.repeated_passages(docs).collect()
     assert {(r.doc_id, r.first_doc_id) for r in found} == {(9, 8), (11, 8)}
     span = next(r for r in found if r.doc_id == 9)
-    assert texts[9].encode()[span.begin_byte:span.end_byte].decode() == passage and span.similarity == 1
+    assert " ".join(texts[9].split()[span.begin_word:span.end_word]) == passage and span.similarity == 1
     left = {r.doc_id: r.text for r in substring.without_repeats(docs).collect()}
     assert left[8] == texts[8] and passage not in left[9] and left[11] == "" and left[10] == texts[10] and len(left) == len(texts)
 
@@ -86,6 +86,19 @@ def test_passages_are_found_where_earlier_texts_share_phrases_of_them(rows):
     assert len(later) == 12 and {(r.doc_id, r.first_doc_id) for r in substring.repeated_passages(rows(texts)).collect()} == {(i, i - 1) for i in later}
 
 
+def test_repeats_between_later_texts_are_found_although_the_first_differs(rows):
+    texts = []
+    for n in range(150):
+        passage = prose(f"exact{n}", 50, 10_000).split()
+        other = [*passage[:23], "a", "b", "c", "d", *passage[27:]]
+        last = [*passage[:20], "new", *passage[21:]] if n % 10 == 9 else passage
+        texts += [" ".join([prose(f"{n}{k}", 40, 9_000), *part, prose(f"{k}{n}", 40, 9_000)]) for k, part in enumerate((other, passage, last))]
+    found = {(r.doc_id, r.first_doc_id) for r in substring.repeated_passages(rows(texts)).collect()}
+    exact = {(3 * n + 2, 3 * n + 1) for n in range(150) if n % 10 != 9}
+    assert exact <= found and not {i for i, _ in found} - {3 * n + 2 for n in range(150)}
+    assert sum((3 * n + 2, 3 * n + 1) in found for n in range(9, 150, 10)) >= 13
+
+
 def test_passages_that_the_first_text_has_twice_are_placed_by_their_own_shingles():
     def found(a, b):
         return {k for i, j, *_ in substring.shared_passages(np.array(a, np.uint64), np.array(b, np.uint64), 46, 0.8) for k in range(i, j)}
