@@ -141,5 +141,5 @@ def clean_documents(docs: DataFrame, items: DataFrame, window: int = 10) -> Data
     """The rows of `docs`, all columns, that hold no run of any item. Texts that share a doc_id are
     judged each."""
     key = F.struct("doc_id", F.xxhash64("text").alias("name"))
-    found = contaminated_documents(docs.select(key.alias("doc_id"), "text"), items, window).where("contaminated")
-    return docs.join(found.select(F.col("doc_id").alias("found_key")).distinct(), key == F.col("found_key"), "left_anti")
+    found = contaminated_documents(docs.select(key.alias("doc_id"), "text"), items, window).where("contaminated").select("doc_id").distinct()
+    return docs.select(F.struct(*docs.columns).alias("doc"), key.alias("doc_id")).join(found, "doc_id", "left_anti").select("doc.*")

@@ -221,5 +221,5 @@ def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """The rows of `docs`, all columns, that are the first of their group of near copies. Texts that
     share a doc_id are judged each; equal rows count as one document and stay together."""
     key = F.struct("doc_id", F.xxhash64("text").alias("name"))
-    kept = near_duplicates(docs.select(key.alias("doc_id"), "text"), percent).where("kept").select(F.col("doc_id").alias("kept_key")).distinct()
-    return docs.join(kept, key == F.col("kept_key"), "left_semi")
+    kept = near_duplicates(docs.select(key.alias("doc_id"), "text"), percent).where("kept").select("doc_id").distinct()
+    return docs.select(F.struct(*docs.columns).alias("doc"), key.alias("doc_id")).join(kept, "doc_id", "left_semi").select("doc.*")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,6 +27,8 @@ from regiopanel.llm.scratch import schema_of, stored
 #: How the byte-level vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: Runs of white space that are too long for the encoder to split by PATTERN.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]{100000,}")
 _PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 K1, B = 1.2, 0.75
 
@@ -44,9 +47,13 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
 
 def token_ids(encoding: tiktoken.Encoding, text: str | None, end: int = 0) -> np.ndarray:
     """The ids of a whole text and then `end`. The end-of-text string is that special token."""
-    text = text or ""
+    text, before = text or "", []
+    while len(text) > 100_000 and (run := LONG_SPACE.search(text)):
+        stop = run.end() - (run.end() < len(text))  # the last character belongs to what follows
+        before += token_ids(encoding, text[: run.start()], end)[:-1].tolist() + encoding._encode_single_piece(text[run.start() : stop])
+        text = text[stop:]
     ids = encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else encoding.encode_ordinary(text)
-    return np.array([*ids, end], "<u4")
+    return np.array([*before, *ids, end], "<u4")
 
 
 def _crc(ids: np.ndarray) -> int:

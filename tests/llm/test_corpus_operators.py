@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from regiopanel.llm import bloom, chat, components, decontaminate, language, neardup, outliers, packing, quality, substring, toxicity, urls
 
@@ -109,6 +110,16 @@ def test_passages_that_the_first_text_has_twice_are_placed_by_their_own_shingles
     assert found([1, 2, 3] * 1000, [*range(50, 90), *[1, 2, 3] * 40]) == set(range(3000))
 
 
+def test_filters_keep_all_columns_whatever_their_names(rows, spark):
+    names = ["doc", "id", "name", "spans", "kept_key", "found_key", "span_doc_id", "component_id"]
+    passage = prose("twice", 60, 9_000)
+    docs = rows([*ODD, passage, passage, f"{prose(1, 80, 9_000)} {passage}"]).withColumns({n: F.lit(n) for n in names})
+    items = spark.createDataFrame([(1, " ".join(passage.split()[:12]))], "item_id long, text string")
+    for result, n in ((neardup.without_near_duplicates(docs, 80), 9), (substring.without_repeats(docs), 11), (decontaminate.clean_documents(docs, items), 8)):
+        got = result.collect()
+        assert result.columns == docs.columns and len(got) == n and all(r[c] == c for r in got for c in names)
+
+
 def test_contamination_matches_brute_force(spark, rows):
     item, short = prose("item", 25), "only Three words"
     items = spark.createDataFrame([(7, item), (10, short), (8, None), (9, ""), (11, item)], "item_id long, text string")
@@ -146,6 +157,15 @@ def test_packing_is_an_exact_round_trip(rows):
     assert max(sequences.values()) <= 1024 and sum(n < 1024 for n in sequences.values()) <= 8
 
 
+def test_long_white_space_gets_the_same_tokens():
+    tokenizers = pytest.importorskip("tokenizers")
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoding = packing.encoder(packing.vocabulary())
+    for text in ("a" + " " * 120_000 + "b  c", "x" + "\n" * 150_000, " " * 200_000 + "é", "a \n" * 50_000 + "\t" * 100_001 + "<|endoftext|>" + " " * 100_005 + "\nz"):
+        assert packing.token_ids(encoding, text)[:-1].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(packing.token_ids(encoding, " " * 1_000_000 + "b")) == 1_000_001
+
+
 def test_statistics_and_outliers(rows):
     clean = [prose(i, 120, 5_000) for i in range(150)]
     junk = ["### ".join(prose(i, 120, 5_000).split()) for i in range(900, 905)]
