@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiopanel.plans import analyses, ingest, loads, modelling, star
+from regiopanel.plans import analyses, forecast, ingest, loads, modelling, star
 from regiopanel.plans.tables import PanelTables
 from regiopanel.schemas import STAGED_LAND_USE_COLUMNS
 from regiopanel.sources.tables import SourceFolder
@@ -106,11 +106,26 @@ def population_feed_update(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.update_population_from_feed(t, SourceFolder(spark, source_dir).population_feed_pages(), root)
 
 
+def _statistics_root(spark: SparkSession, source_dir: str) -> str:
+    return f"{loads.warehouse_dir(spark, source_dir)}/statistics_store"
+
+
 def statistics_store_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load all dimensions and both facts into stored tables; returns what they hold."""
-    root = f"{loads.warehouse_dir(spark, source_dir)}/statistics"
-    loads.load_all(_tables(spark, source_dir), root)
-    return loads.store_summary(spark, root)
+    """Load all dimensions and both facts into a new store; returns what it holds."""
+    return loads.store_summary(spark, loads.load_statistics_store(_tables(spark, source_dir), _statistics_root(spark, source_dir)))
+
+
+def stored_table_query(spark: SparkSession, source_dir: str, statement: str = loads.POPULATION_DENSITY, parameters: dict | None = None) -> DataFrame:
+    """Answer a SELECT over the stored tables, by default the population density. The tables are
+    loaded only if no session has stored them yet."""
+    root = _statistics_root(spark, source_dir)
+    folder = loads.current_statistics_store(spark, root) or loads.load_statistics_store(_tables(spark, source_dir), root)
+    return loads.query_statistics_store(spark, folder, statement, parameters)
+
+
+def population_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The population of every region by sex and age ten years after the last count."""
+    return forecast.population_forecast(_tables(spark, source_dir))
 
 
 def population_corrections_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -310,14 +325,25 @@ def score_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
     return modelling.score_scenarios(modelling.GrowthModels(t), t.what_if_requests)
 
 
+def _saved_models_root(spark: SparkSession, source_dir: str) -> str:
+    return f"{loads.warehouse_dir(spark, source_dir)}/models"
+
+
+def saved_model_training(spark: SparkSession, source_dir: str) -> None:
+    """Train the saved growth models, if the tables hold other training rows than those they know."""
+    modelling.retrain_models(_models(spark, source_dir).split, _saved_models_root(spark, source_dir))
+
+
 def saved_model_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every model's answer to every what-if request, by the models that an earlier run saved.
-    Only the first run for a source folder trains them."""
-    t = _tables(spark, source_dir)
-    root = f"{loads.warehouse_dir(spark, source_dir)}/models"
-    if modelling.saved_models(spark, root) is None:
-        modelling.save_models(modelling.GrowthModels(t).models(), spark, root)
-    return modelling.score_with_every_model(modelling.saved_models(spark, root), t.what_if_requests)
+    """Every model's answer to every what-if request, by the models that the training job saved."""
+    saved_model_training(spark, source_dir)
+    models = modelling.saved_models(spark, _saved_models_root(spark, source_dir))
+    return modelling.score_with_every_model(models, _tables(spark, source_dir).what_if_requests)
+
+
+def model_retraining(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accuracy of the growth models before and after they learn the last land-use period."""
+    return modelling.retraining_report(_models(spark, source_dir).split, f"{loads.warehouse_dir(spark, source_dir)}/retrained_models")
 
 
 def growth_backtest(spark: SparkSession, source_dir: str) -> DataFrame:

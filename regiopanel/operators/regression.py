@@ -6,7 +6,6 @@ columns of those names, in any order.
 
 * Ordinary least squares uses Spark's normal-equation solver; linear-kernel ridge sums its own
   p x p normal equations in one aggregation. Both are solved on the driver.
-* The regression tree is Spark's, grown to depth 30.
 * Epsilon-insensitive RBF-kernel regression maps rows to random Fourier features (Rahimi
   and Recht, 2007) and minimises 1/2 |beta|^2 + C * sum(max(0, |y - f(x)| - epsilon)) by
   Newton steps; each is one Arrow-batched pass that sums per-task gradients and Hessians. The
@@ -25,7 +24,7 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -68,16 +67,6 @@ def fit_kernel_ridge(train: DataFrame, features: Sequence[str], label: str, alph
     return PipelineModel(stages=[model])
 
 
-def fit_decision_tree(train: DataFrame, features: Sequence[str], label: str, max_depth: int = 30,
-                      max_bins: int = 256, seed: int = 42, prediction: str = "prediction") -> PipelineModel:
-    """Squared-error regression tree grown until leaves are pure or at `max_depth`; split
-    thresholds come from up to `max_bins` quantile bins per feature."""
-    tree = DecisionTreeRegressor(featuresCol=FEATURES, labelCol=label, predictionCol=prediction,
-                                 maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=1,
-                                 minInfoGain=0.0, impurity="variance", seed=seed)
-    return Pipeline(stages=[_assembler(features), tree]).fit(train)
-
-
 def rbf_scale_gamma(df: DataFrame, features: Sequence[str]) -> float:
     """gamma = 1 / (p * Var(X)), the variance taken over all entries of the feature matrix."""
     cols = list(features)

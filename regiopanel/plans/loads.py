@@ -21,7 +21,9 @@ from regiopanel.operators.columns import cast_to_schema
 from regiopanel.operators.versions import duplicate_keys, upsert_by_key
 from regiopanel.plans import ingest
 from regiopanel.plans.tables import PanelTables
-from regiopanel.schemas import BEVOLKING, BODEMGEBRUIK, DIMENSIONS, FOREIGN_KEYS, TABLES
+from regiopanel.schemas import (
+    BEVOLKING, BODEMGEBRUIK, DIMENSIONS, FOREIGN_KEYS, TABLES, TOTAL_AGE_GROUP_TITLE, TOTAL_MARITAL_TITLE, TOTAL_SEX_TITLE,
+)
 from regiopanel.sources.tables import read_staged
 
 MEMBERS_TABLE = "dimension_members"
@@ -251,6 +253,45 @@ def load_all(t: PanelTables, root: str) -> dict[str, str]:
                                                 BEVOLKING.name)}
 
 
+def load_statistics_store(t: PanelTables, root: str) -> str:
+    """Load all tables into an empty folder of their own under `root`, which becomes the current
+    store once it is complete. Returns that folder."""
+    folder = f"{root}/{uuid.uuid4().hex[:12]}"
+    load_all(t, folder)
+    storage.write_table(t.spark.createDataFrame([(folder,)], "folder string"), f"{root}/current")
+    return folder
+
+
+def current_statistics_store(spark: SparkSession, root: str) -> str | None:
+    """The folder of the tables loaded last under `root`, by any session, or None."""
+    current = storage.read_table(spark, f"{root}/current")
+    return None if current is None else current.head().folder
+
+
+#: Inhabitants for each square kilometre of every region, in the years with land use.
+POPULATION_DENSITY = f"""
+SELECT l.regio_key, r.regio, p.jaar, b.bevolking_1_januari, l.totale_oppervlakte,
+       b.bevolking_1_januari * 100 / nullif(l.totale_oppervlakte, 0) AS inhabitants_per_km2
+FROM bodemgebruik l
+JOIN bevolking b ON b.regio_key = l.regio_key AND b.datum_key = l.datum_key
+JOIN regios r ON r.regio_key = l.regio_key
+JOIN perioden p ON p.datum_key = l.datum_key
+JOIN geslacht s ON s.geslacht_key = b.geslacht_key AND s.geslacht = :geslacht
+JOIN burgstaat m ON m.burgst_key = b.burgst_key AND m.burgerlijkestaat = '{TOTAL_MARITAL_TITLE}'
+JOIN leeftijd a ON a.leeftijd_key = b.leeftijd_key
+JOIN categorygroup g ON g.catgroup_key = a.categorygroupid AND g.catgroup = '{TOTAL_AGE_GROUP_TITLE}'
+"""
+
+
+def query_statistics_store(spark: SparkSession, folder: str, statement: str = POPULATION_DENSITY, parameters: dict | None = None) -> DataFrame:
+    """The result of any SELECT over the stored tables in `folder`, which it knows by their names.
+    Values come as named parameters (`:name`), never as part of the text."""
+    PanelTables.from_store(spark, folder).register_views()
+    if parameters is None and statement is POPULATION_DENSITY:
+        parameters = {"geslacht": TOTAL_SEX_TITLE}
+    return spark.sql(statement, args=parameters or {})
+
+
 def store_summary(spark: SparkSession, root: str) -> DataFrame:
     """What the stored tables hold, one row each: rows, and for the facts also how many measures
     are filled and the first and last period."""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiopanel import storage
-from regiopanel.operators import regression
+from regiopanel.operators import regression, trees
 from regiopanel.plans import analyses
 from regiopanel.plans.tables import PanelTables
 from regiopanel.schemas import MODEL_FEATURE_AREAS, MODEL_FEATURES, MODEL_LABEL, MODEL_NAMES
@@ -29,7 +29,7 @@ SPLIT_SEED = "42"
 FITTERS: dict[str, Callable[..., PipelineModel]] = {
     "LinearRegression": regression.fit_linear_regression,
     "SVM": regression.fit_svr,
-    "DecisionTreeRegressor": regression.fit_decision_tree,
+    "DecisionTreeRegressor": trees.fit_tree,
     "KernelRidgeRegression": regression.fit_kernel_ridge,
 }
 
@@ -204,12 +204,13 @@ def load_models(model_dir: str, names: Sequence[str] = MODEL_NAMES) -> dict[str,
     return {n: PipelineModel.load(f"{model_dir}/{n}") for n in names}
 
 
-def save_models(models: dict[str, PipelineModel], spark: SparkSession, root: str) -> None:
-    """Save each model under its name. The set becomes the current one once it is complete."""
+def save_models(models: dict[str, PipelineModel], spark: SparkSession, root: str, training: str = "") -> None:
+    """Save each model under its name. The set becomes the current one once it is complete;
+    `training` says what it was trained on."""
     folder = f"{root}/{uuid.uuid4().hex[:12]}"
     for name, model in models.items():
         model.write().save(f"{folder}/{name}")
-    storage.write_table(spark.createDataFrame([(folder,)], "folder string"), f"{root}/current")
+    storage.write_table(spark.createDataFrame([(folder, training)], "folder string, training string"), f"{root}/current")
 
 
 def saved_models(spark: SparkSession, root: str) -> dict[str, PipelineModel] | None:
@@ -218,6 +219,46 @@ def saved_models(spark: SparkSession, root: str) -> dict[str, PipelineModel] | N
     return None if current is None else load_models(current.head().folder)
 
 
+def fingerprint(rows: DataFrame) -> tuple[int, str]:
+    """The number of `rows`, and a text that changes with any value in them but not with their order."""
+    n, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).head()
+    return n, f"{n} rows, {total}"
+
+
+def retrain_models(split: DataFrame, root: str) -> tuple[int, bool]:
+    """Fit all models on the training rows of `split` and save them under their names in place of the
+    earlier ones, unless those were trained on the same rows. Returns the number of training rows
+    and whether models were fitted; without training rows nothing is saved."""
+    spark = split.sparkSession
+    train = split.where(~F.col("is_test"))
+    n, mark = fingerprint(train.select("regio_key", "jaar", *MODEL_FEATURES, "label"))
+    current = storage.read_table(spark, f"{root}/current")
+    if not n or current is not None and "training" in current.columns and current.head().training == mark:
+        return n, False
+    save_models({name: FITTERS[name](train, MODEL_FEATURES, "label") for name in MODEL_NAMES}, spark, root, mark)
+    return n, True
+
+
+def retraining_report(split: DataFrame, root: str) -> DataFrame:
+    """What a new period is worth: the models trained without the last one, then retrained with it.
+    One row per model with its training rows and its errors, before and after, on the same test rows."""
+    spark = split.sparkSession
+    test = split.where("is_test")
+    last, n_test = split.agg(F.max("jaar"), F.count(F.when(F.col("is_test"), 1))).head()
+    found: list[tuple[int, dict]] = []
+    for rows in (split.where(F.col("jaar") < last), split):
+        n, _ = retrain_models(rows, root)
+        errors = {}
+        if n:
+            parts = [score(m, test, ["label"]).select(F.lit(name).alias("model_name"), F.col("label").alias("actual"), "prediction") for name, m in saved_models(spark, root).items()]
+            errors = {r.model_name: (r.mse, r.r2) for r in prediction_errors(reduce(DataFrame.unionByName, parts), ["model_name"]).collect()}
+        found.append((n, errors))
+    (n0, before), (n1, after) = found
+    none = (None, None)
+    rows = [(name, n0, n1, n_test, before.get(name, none)[0], after.get(name, none)[0], before.get(name, none)[1], after.get(name, none)[1]) for name in MODEL_NAMES]
+    return spark.createDataFrame(rows, "model_name string, n_train_before bigint, n_train_after bigint, n_test bigint, mse_before double, mse_after double, r2_before double, r2_after double")
+
+
 def score_with_every_model(models: dict[str, PipelineModel], requests: DataFrame) -> DataFrame:
     """The prediction of every model for each distinct request whose growth values are all in
     range, and whether the request asked for that model."""

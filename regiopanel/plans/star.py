@@ -57,9 +57,8 @@ def population_structure(t: PanelTables) -> DataFrame:
 
     The cube already holds these counts: they are the rows with a detail member in exactly one
     of the three dimensions. The share is null where the total is missing, null or 0."""
-    groups = t.categorygroup.where(F.col("catgroup") == TOTAL_AGE_GROUP_TITLE).select(
-        F.col("catgroup_key").alias("group_id"), F.lit(True).alias("all_ages"))
-    ages = (t.members.where(F.col("dimension") == "Leeftijd").join(t.small(groups), "group_id", "left")
+    groups = t.categorygroup.select(F.col("catgroup_key").alias("group_id"), (F.col("catgroup") == TOTAL_AGE_GROUP_TITLE).alias("all_ages"))
+    ages = (t.members.where(F.col("dimension") == "Leeftijd").join(t.small(groups), "group_id")
             .select(strict_cast("member_key", "int", "age").alias("leeftijd_key"), F.col("member_key").alias("age_key"),
                     F.col("title").alias("age"), "all_ages"))
     cells = (t.population_fact

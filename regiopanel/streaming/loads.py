@@ -4,10 +4,10 @@ Staged page files and fetched feed pages arrive over time; each stream reads its
 folder with the file source, so every new file is picked up once, and its progress lives
 in a checkpoint folder: a stopped query restarts where it stopped.
 
-The population stream keeps the latest version per id in Spark's state store and appends
-only changed ids to a change log; the land-use stream appends each batch's fetches and
-entries; both resolve their typed table once per run. The national growth stream, whose
-state is the few national rows, merges each micro-batch into a versioned stored table
+The population streams keep the latest version of each id in Spark's state store. The load appends
+only what changed to a change log; the land-use stream appends each batch's fetches and
+entries; both resolve their typed table once per run. The national growth stream merges the national
+rows that a micro-batch touched into a versioned stored table
 (see `regiopanel.storage`) inside `foreachBatch`. Every merge keeps, per key, the version
 with the greatest ordering columns, so replaying a batch after a failure changes nothing
 and a row arriving late never overwrites a newer one.
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regiopanel import storage
+from regiopanel.functions.expressions import strict_cast
 from regiopanel.operators.columns import cast_to_schema
-from regiopanel.operators.versions import latest_version
 from regiopanel.plans import ingest
 from regiopanel.plans.loads import land_use_key_checks, population_key_checks
 from regiopanel.plans.tables import PanelTables
@@ -62,26 +62,22 @@ def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int],
     query.awaitTermination()
 
 
-# ---------------------------------------------------------------- population fact
+def _latest(staged: DataFrame, *key: str) -> DataFrame:
+    """For each key the latest staged row of a stream, as `_m._row`."""
+    values = [c for c in STAGED_SCHEMA.names if c not in key]
+    return staged.groupBy(*key).agg(F.max(F.struct("staged_at", "page_file", F.struct(*values).alias("_row"))).alias("_m"))
 
-def merge_population_batch(stored: DataFrame | None, batch: DataFrame, regions: DataFrame) -> DataFrame:
-    """Stored typed rows (with their staged_at and page_file) merged with a batch of staged
-    rows: per id the version with the latest (staged_at, page_file) wins, wherever it
-    came from; rows of unknown regions are dropped."""
-    versions = ingest.population_versions(batch).join(regions.select("regio_key"), "regio_key", "left_semi")
-    typed = cast_to_schema(versions, BEVOLKING.schema, keep=("page_file", "staged_at"))
-    if stored is not None:
-        typed = stored.unionByName(typed)
-    return latest_version(typed, ["id"], ["staged_at", "page_file"])
 
+# ---------------------------------------------------------------- population fact
 
 def population_stream_load(t: PanelTables, source_path: str, root: str, max_files: int | None = None) -> DataFrame:
     """Keep the typed population fact current from staged page files arriving under
     `source_path`; returns the stored fact after all available files are applied.
 
-    A streaming aggregation keeps the latest version of every id in the state store
-    (checkpointed, spread over the shuffle partitions by id). Each micro-batch emits only
-    the ids it touched, with their latest version so far, and appends them to a change
+    A streaming aggregation keeps the latest version of every id and region in the state store
+    (checkpointed, spread over the shuffle partitions). Regions stay apart because only the load knows
+    which of them count: an id's newest version may name an unknown one. Each micro-batch emits only
+    what it touched, with the latest version so far, and appends it to a change
     log, one new folder per batch attempt; nothing is rewritten or deleted, so a batch's
     cost follows its size, not the table's. The typed fact is the latest version per id
     over the log, unknown regions dropped, values cast strictly: exactly the batch load
@@ -89,17 +85,14 @@ def population_stream_load(t: PanelTables, source_path: str, root: str, max_file
     version choice collapses. At the end of a run the fact is compacted into a new
     version of the stored table."""
     spark = t.spark
-    changes_dir, table_dir = f"{root}/bevolking_changes", f"{root}/bevolking_stream"
-    values = [c for c in STAGED_SCHEMA.names if c != "id"]
-    stream = _read_stream(spark, source_path, STAGED_SCHEMA, max_files)
-    latest = stream.groupBy("id").agg(
-        F.max(F.struct("staged_at", "page_file", F.struct(*values).alias("_row"))).alias("_m"))
+    changes_dir, table_dir = f"{root}/bevolking_region_changes", f"{root}/bevolking_stream"
+    latest = _latest(_read_stream(spark, source_path, STAGED_SCHEMA, max_files), "id", "regio_key")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.select("id", "_m._row.*").write.parquet(f"{changes_dir}/{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+        batch.select("id", "regio_key", "_m._row.*").write.parquet(f"{changes_dir}/{batch_id:012d}-{uuid.uuid4().hex[:12]}")
 
     query = (latest.writeStream.outputMode("update").foreachBatch(apply)
-             .option("checkpointLocation", f"{root}/checkpoints/bevolking").trigger(availableNow=True).start())
+             .option("checkpointLocation", f"{root}/checkpoints/bevolking_by_region").trigger(availableNow=True).start())
     query.awaitTermination()
     if not storage.exists(spark, changes_dir):
         return spark.createDataFrame([], BEVOLKING.schema)
@@ -160,30 +153,35 @@ def national_slice(t: PanelTables, rows: DataFrame) -> DataFrame:
 
 
 def national_growth_stream(t: PanelTables, source_path: str, root: str, max_files: int | None = None) -> DataFrame:
-    """Maintain national year-on-year growth while population pages arrive. The stored
-    state holds the latest version of every national fact row; after each batch the
-    growth is recomputed from that state, so a revision of a year updates that year's
-    growth and the next year's."""
+    """Maintain national year-on-year growth while population pages arrive.
+
+    The state store holds the latest version of every id of a known region, so a row that moves into the country's
+    series or out of it is noticed. Each micro-batch replaces the rows it touched among the stored national ones
+    and recomputes the growth from these few; a revision of a year updates that year and the next."""
     from regiopanel.operators.panel import lag_growth
 
     spark = t.spark
-    state_dir, out_dir = f"{root}/national_state", f"{root}/national_growth"
-    regions = t.region_keys
+    state_dir, out_dir = f"{root}/national_rows", f"{root}/national_growth"
     periods = t.perioden.select("datum_key", "jaar")
+    known = _read_stream(spark, source_path, STAGED_SCHEMA, max_files).join(t.region_keys, "regio_key", "left_semi")
+    latest = _latest(known.withColumn("id", strict_cast("id", "bigint", "population id")), "id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        national = batch.where(F.col("regio_key").startswith(COUNTRY_PREFIX))
+        touched = batch.select("id", "_m._row.*")
+        state = cast_to_schema(touched.where(F.col("regio_key").startswith(COUNTRY_PREFIX)), BEVOLKING.schema)
         stored = storage.read_table(spark, state_dir)
-        state = merge_population_batch(stored, national, regions)
+        if stored is not None:
+            state = stored.join(touched.select("id"), "id", "left_anti").unionByName(state)
         storage.write_table(state, state_dir)
-        current = storage.read_table(spark, state_dir)
-        slice_rows = national_slice(t, current).join(t.small(periods), "datum_key")
+        slice_rows = national_slice(t, storage.read_table(spark, state_dir)).join(t.small(periods), "datum_key")
         growth = lag_growth(slice_rows.select("regio_key", "jaar", POPULATION), "regio_key", "jaar", POPULATION, 1,
                             "previous_year", "absolute_growth", "relative_growth", scale=100.0)
         storage.write_table(growth.select("regio_key", "jaar", POPULATION, "previous_year", "absolute_growth",
                                           "relative_growth"), out_dir)
 
-    _run(_read_stream(spark, source_path, STAGED_SCHEMA, max_files), f"{root}/checkpoints/national", apply)
+    query = (latest.writeStream.outputMode("update").foreachBatch(apply)
+             .option("checkpointLocation", f"{root}/checkpoints/national_rows").trigger(availableNow=True).start())
+    query.awaitTermination()
     final = storage.read_table(spark, out_dir)
     if final is None:
         return spark.createDataFrame([], "regio_key string, jaar int, bevolking_1_januari bigint, previous_year bigint, "

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from regiopanel.operators import regression
+from regiopanel.operators import regression, trees
 from regiopanel.plans.modelling import holdout_split, scenario_inputs, score_requests
 from regiopanel.schemas import MODEL_FEATURE_AREAS, MODEL_FEATURES, MODEL_NAMES
 
@@ -45,7 +45,31 @@ def test_tree_fits_a_step(spark):
     x = np.array([[i, 0, 0] for i in range(40)])
     y = np.where(x[:, 0] < 17, 1.0, 5.0)
     df = frame(spark, x, y)
-    assert np.allclose(predictions(regression.fit_decision_tree(df, FEATURES, "y"), df), y)
+    assert np.allclose(predictions(trees.fit_tree(df, FEATURES, "y"), df), y)
+
+
+def test_tree_reproduces_thousands_of_distinct_labels(spark, scratch_dir):
+    rng = np.random.default_rng(5)
+    x = np.round(rng.normal(size=(3000, 3)), 3)
+    x[:, 0] = rng.permutation(3000) / 7
+    df = frame(spark, x, x[:, 0] + rng.normal(size=3000))
+    model = trees.fit_tree(df, FEATURES, "y")
+    y = np.array([r.y for r in df.select("y").collect()])
+    assert len(set(y)) == 3000 and np.allclose(predictions(model, df), y, atol=1e-12)
+    model.write().overwrite().save(f"{scratch_dir}/tree")
+    from pyspark.ml import PipelineModel
+    assert (predictions(PipelineModel.load(f"{scratch_dir}/tree"), df) == predictions(model, df)).all()
+
+
+def test_large_nodes_are_split_as_small_ones_are(spark):
+    rng = np.random.default_rng(6)
+    x = rng.integers(0, 12, size=(600, 3)).astype(float)
+    y = np.round(x[:, 0] * 3 - x[:, 1] ** 2 + rng.normal(size=600), 2)
+    df = frame(spark, x, y)
+    one, many = (predictions(trees.fit_tree(df, FEATURES, "y", max_depth=5, task_rows=n), df) for n in (10_000, 150))
+    assert np.allclose(one, many, atol=1e-9) and len(set(one)) > 20
+    same = frame(spark, np.zeros((400, 3)), rng.normal(size=400))
+    assert np.allclose(predictions(trees.fit_tree(same, FEATURES, "y", task_rows=150), same), np.mean([r.y for r in same.collect()]))
 
 
 def test_svr_fits_a_smooth_curve_and_reloads(spark, scratch_dir):
