@@ -136,7 +136,7 @@ def proofs(rows: DataFrame, height: int = HEIGHT) -> DataFrame:
     named = _few(trees.withColumnRenamed("group", "of"))
     leaves = stored(leaves.join(named, F.col("group").eqNullSafe(F.col("of"))).select("tree", "at", "doc_id", "leaf", "received"))
     levels, subroots = _roots(leaves.select("tree", "at", F.col("leaf").alias("node")), height)
-    last, top = _roots(subroots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("at"), F.col("root").alias("node")), height)
+    last, top = _roots(stored(subroots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("at"), F.col("root").alias("node"))), height)
     root = top.first()
     nothing = top.select("tree", F.array().cast(_PATH).alias("path"))
     above = _handed_down(last, nothing, height).select(F.col("at").alias("tree"), "path")
