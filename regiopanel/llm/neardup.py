@@ -98,7 +98,7 @@ def described(docs: DataFrame) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
-        for part in ta.slices(batches):
+        for part in ta.slices(batches, limit=ta.SMALL_SLICE_BYTES):
             n = part.num_rows
             hashes, first = shingle_sets(part.column("text"))
             a, b = _names(hashes, first)
@@ -114,7 +114,7 @@ def described(docs: DataFrame) -> DataFrame:
 def _sets(docs: DataFrame) -> DataFrame:
     """The set's name, size and sorted shingles of each row."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in ta.slices(batches):
+        for part in ta.slices(batches, limit=ta.SMALL_SLICE_BYTES):
             hashes, first = shingle_sets(part.column("text"))
             data = hashes.tobytes()
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, _names(hashes, first)), pa.array([data[8 * i : 8 * j] for i, j in zip(first, first[1:])], pa.binary())], schema.names)

@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+#: For steps that hold several arrays as long as the text for each of many hash functions.
+SMALL_SLICE_BYTES = 1 << 19
 _BLOCK = 1 << 16
 
 
@@ -130,13 +132,13 @@ def lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each holds about SLICE_BYTES of text, or one longer text."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds about `limit` bytes of text, or one longer text."""
     for batch in batches:
         size = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64))
         at = 0
         while at < len(size):
             before = size[at - 1] if at else 0
-            stop = max(at + 1, int(np.searchsorted(size, before + SLICE_BYTES, "right")))
+            stop = max(at + 1, int(np.searchsorted(size, before + limit, "right")))
             yield batch.slice(at, stop - at)
             at = stop
