@@ -253,13 +253,17 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert any(r.held_out for r in got)
 
 
-def test_toxic_sentences_are_located_from_document_labels():
-    texts = [prose(i, 40, 300) + ". " + (f"you vile{i % 2} one. " if i % 3 == 0 else "") + prose(-i, 20, 300) for i in range(300)]
-    labels = np.array([float(i % 3 == 0) for i in range(300)])
-    model = toxicity.fit(pa.array(texts[:200]), labels[:200])
-    assert ((toxicity.score(model, pa.array(texts[200:])) >= 0.7) == (labels[200:] > 0)).all()
-    w, sentence, doc = toxicity.sentences(pa.array([texts[201]]))
-    assert toxicity.sentence_logits(model, w, sentence, len(doc)).argmax() == 1
+def test_toxic_sentences_are_located_from_document_labels(spark, rows):
+    texts = [prose(i, 40, 300) + ". " + (f"you vile{i % 2} one. " if i % 3 == 0 else "") + prose(-i, 20, 300) for i in range(450)]
+    long = ". ".join(t for i, t in enumerate(texts) if i % 3) + ". "
+    texts += [long * 100, long + "you vile1 one. " + long]  # 60,000 clean sentences, and one bad among 1,200
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(450)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in toxicity.toxicity_scores(rows(texts), labels).collect()}
+    assert all(got[i].held_out == (zlib.crc32(str(i).encode()) % 3 == 1) for i in got)
+    assert all(got[i].predicted == (i % 3 == 0) for i in range(450))
+    assert got[450].predicted == 0 and got[451].predicted == 1
+    for i in (*range(0, 450, 3), 451):
+        assert "vile" in texts[i].encode()[got[i].sentence_begin:got[i].sentence_end].decode() and got[i].sentence_score > 0.5
 
 
 def test_quality_trees_on_held_out_texts(spark, rows):
