@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiopanel.plans import analyses, forecast, ingest, loads, modelling, star
+from regiopanel.plans import analyses, forecast, growth_figures, ingest, loads, modelling, star
 from regiopanel.plans.tables import PanelTables
 from regiopanel.schemas import STAGED_LAND_USE_COLUMNS
 from regiopanel.sources.tables import SourceFolder
@@ -106,6 +106,17 @@ def population_feed_update(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.update_population_from_feed(t, SourceFolder(spark, source_dir).population_feed_pages(), root)
 
 
+def growth_figures_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the municipal growth figures of the staged population, load the delivery of the paged
+    feed, and bring the figures up to date; returns every figure that the delivery changed."""
+    t = _tables(spark, source_dir)
+    root = loads.run_dir(spark, "growth_figures")
+    loads.load_population(t, t.population_pages, root)
+    growth_figures.refresh_growth_figures(t, root)
+    loads.update_population_from_feed(t, SourceFolder(spark, source_dir).population_feed_pages(), root)
+    return growth_figures.refresh_growth_figures(t, root)
+
+
 def _statistics_root(spark: SparkSession, source_dir: str) -> str:
     return f"{loads.warehouse_dir(spark, source_dir)}/statistics_store"
 

@@ -41,10 +41,11 @@ def national_population(t: PanelTables) -> DataFrame:
     return known.select("regio_key", "jaar", "geslacht", POPULATION)
 
 
-def municipal_population(t: PanelTables) -> DataFrame:
+def municipal_population(t: PanelTables, fact: DataFrame | None = None) -> DataFrame:
     """Population on 1 January per municipality and year from the total members; a null
-    population (municipality not active that year) is kept. Namesakes stay separate."""
-    core = (total_slice(t)
+    population (municipality not active that year) is kept. Namesakes stay separate. `fact`
+    takes the place of the tables' own population fact."""
+    core = (total_slice(t, fact)
             .where(F.col("regio_key").startswith(MUNICIPALITY_PREFIX))
             .where(F.col("geslacht") == TOTAL_SEX_TITLE))
     regions = t.regios.select("regio_key", "regio")
