@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiopanel.plans import analyses, forecast, growth_figures, ingest, loads, modelling, star
+from regiopanel.plans import analyses, forecast, growth_figures, ingest, loads, modelling, peers, star
 from regiopanel.plans.tables import PanelTables
 from regiopanel.schemas import STAGED_LAND_USE_COLUMNS
 from regiopanel.sources.tables import SourceFolder
@@ -251,6 +251,11 @@ def municipal_land_comparison(spark: SparkSession, source_dir: str) -> DataFrame
     return analyses.municipal_land_comparison(_tables(spark, source_dir))
 
 
+def similar_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five municipalities whose land is used most like that of each municipality."""
+    return peers.similar_municipalities(_tables(spark, source_dir))
+
+
 def land_use_hierarchy_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.land_use_hierarchy_check(_tables(spark, source_dir))
 
