@@ -120,12 +120,25 @@ def growth_percentiles(t: PanelTables) -> DataFrame:
 # ---------------------------------------------------------------- activity
 
 def latest_period_rows(t: PanelTables) -> DataFrame:
-    """Municipal rows at the latest year present anywhere in the panel."""
-    return filter_latest_period(star.municipal_population(t), "jaar")
+    """Municipal rows at the latest year present anywhere in the panel.
+
+    From facts partitioned by period, years are tried from the newest back until one has rows. That
+    is normally the first, so one partition is read."""
+    if not t.by_period:
+        return filter_latest_period(star.municipal_population(t), "jaar")
+    years = t.perioden.where(F.col("jaar").isNotNull()).groupBy("jaar").agg(F.collect_set("datum_key").alias("keys"))
+    for year in sorted(years.collect(), reverse=True):
+        rows = star.municipal_population(t, t.population_fact.where(F.col("datum_key").isin(year["keys"])))
+        if not rows.isEmpty():
+            return rows
+    return star.municipal_population(t).limit(0)
 
 
 def active_municipality_history(t: PanelTables) -> DataFrame:
     """All years of the municipalities with a population in the latest year."""
+    if t.by_period:
+        active = latest_period_rows(t).where(F.col(POPULATION).isNotNull()).select("regio_key")
+        return star.municipal_population(t).join(active, "regio_key", "left_semi")
     return active_entities(star.municipal_population(t), "regio_key", "jaar", POPULATION)
 
 

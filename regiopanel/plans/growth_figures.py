@@ -53,12 +53,11 @@ def refresh_growth_figures(t: PanelTables, root: str) -> DataFrame:
     stored there, and returns the figures that changed. The first call stores them all; a call
     without changed facts writes nothing."""
     spark, folder = t.spark, f"{root}/{TABLE}"
-    reader = spark.read.schema(BEVOLKING.schema)
     version = storage.current_version_path(spark, f"{root}/{BEVOLKING.name}")
-    fact = reader.parquet(version)
+    fact = storage.read_version(spark, version, BEVOLKING.schema)
     published = storage.read_table(spark, folder)
     basis = published.head() if published is not None else None
-    changed = shared(changed_municipalities(reader.parquet(basis.fact_version) if basis else fact.limit(0), fact))
+    changed = shared(changed_municipalities(storage.read_version(spark, basis.fact_version, BEVOLKING.schema) if basis else fact.limit(0), fact))
     figures = analyses.five_year_growth(star.municipal_population(t, fact.join(changed, "regio_key", "left_semi")))
     figures = figures.withColumn("fact_version", F.lit(version))
     if published is None:

@@ -4,6 +4,7 @@ loads, point-in-time views, corrections merges and constraint checks.
 Stored tables are versioned folders (see `regiopanel.storage`): a load reads the current
 version, merges its updates by key and writes the next version, so re-running a load
 with the same input leaves the table unchanged and a failed run leaves it untouched.
+The facts are partitioned by period; a load writes only the periods in which a value changes.
 """
 
 from __future__ import annotations
@@ -18,16 +19,19 @@ from pyspark.sql import functions as F
 
 from regiopanel import storage
 from regiopanel.operators.columns import cast_to_schema
+from regiopanel.operators.panel import shared
 from regiopanel.operators.versions import duplicate_keys, upsert_by_key
 from regiopanel.plans import ingest
 from regiopanel.plans.tables import PanelTables
 from regiopanel.schemas import (
     BEVOLKING, BODEMGEBRUIK, DIMENSIONS, FOREIGN_KEYS, TABLES, TOTAL_AGE_GROUP_TITLE, TOTAL_MARITAL_TITLE, TOTAL_SEX_TITLE,
+    TableSpec,
 )
 from regiopanel.sources.tables import read_staged
 
 MEMBERS_TABLE = "dimension_members"
 MEMBER_KEY = ("dimension", "member_key")
+PERIOD = "datum_key"
 
 
 def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
@@ -51,6 +55,33 @@ def _merge_and_store(spark: SparkSession, root: str, name: str, updates: DataFra
     return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
 
 
+def merge_fact(spark: SparkSession, table_dir: str, spec: TableSpec, updates: DataFrame) -> DataFrame:
+    """Upserts `updates`, one row per id, into a stored fact and returns the stored table.
+
+    Only the periods in which a row is new or differs are written again; without any, nothing is.
+    Of the periods that the updates leave out, just the ids are read: a row that comes from one of
+    those, or that changes its period, makes the load write the whole table. So does a row without
+    a period. The periods are a fixed dimension, so their keys may be collected."""
+    current = storage.current_version_path(spark, table_dir)
+    if current is None:
+        storage.write_partitions(updates, table_dir, PERIOD, "regio_key")
+        return storage.read_table(spark, table_dir, spec.schema)
+    target, updates = storage.read_version(spark, current, spec.schema), shared(updates.select(*spec.columns))
+    keys = [r[0] for r in updates.select(PERIOD).distinct().collect()]
+    named = F.coalesce(F.col(PERIOD).isin([k for k in keys if k is not None]), F.lit(False))
+    row = F.struct(*spec.columns)
+    changed = (updates.join(target.where(named).select("id", row.alias("_old")), "id", "left").where(~row.eqNullSafe(F.col("_old")))
+               .groupBy(PERIOD).agg(F.max(F.coalesce(F.col(f"_old.{PERIOD}") != F.col(PERIOD), F.lit(False))).alias("moved")).collect())
+    if not changed:
+        return target
+    whole = (None in keys or any(r.moved for r in changed) or not storage.partitions(spark, current)
+             or not target.where(~named).select("id").join(updates.select("id"), "id", "left_semi").isEmpty())
+    written = F.lit(True) if whole else F.col(PERIOD).isin([r[PERIOD] for r in changed])
+    merged = upsert_by_key(target.where(written), updates.where(written), ["id"], unique=True)
+    storage.write_partitions(merged, table_dir, PERIOD, "regio_key", whole)
+    return storage.read_table(spark, table_dir, spec.schema)
+
+
 # ---------------------------------------------------------------- dimensions
 
 def refresh_dimensions(t: PanelTables, root: str) -> DataFrame:
@@ -90,7 +121,7 @@ def load_land_use(t: PanelTables, staged: DataFrame, root: str, complete: bool =
     fact = ingest.validate_keys(fact, land_use_key_checks(t))
     if complete:
         fact = ingest.require_values(fact, BODEMGEBRUIK.name, BODEMGEBRUIK.required)
-    return _merge_and_store(t.spark, root, BODEMGEBRUIK.name, fact, ["id"], BODEMGEBRUIK.schema, unique=True)
+    return merge_fact(t.spark, f"{root}/{BODEMGEBRUIK.name}", BODEMGEBRUIK, fact)
 
 
 def land_use_as_of(t: PanelTables, as_of: str) -> DataFrame:
@@ -120,7 +151,7 @@ def load_population(t: PanelTables, staged: DataFrame, root: str, complete: bool
     fact = ingest.validate_keys(fact, population_key_checks(t))
     if complete:
         fact = ingest.require_values(fact, BEVOLKING.name, BEVOLKING.required)
-    return _merge_and_store(t.spark, root, BEVOLKING.name, fact, ["id"], BEVOLKING.schema, unique=True)
+    return merge_fact(t.spark, f"{root}/{BEVOLKING.name}", BEVOLKING, fact)
 
 
 def update_population_from_feed(t: PanelTables, feed_pages: DataFrame, root: str) -> DataFrame:
@@ -131,7 +162,7 @@ def update_population_from_feed(t: PanelTables, feed_pages: DataFrame, root: str
     staged = read_staged(t.spark, path).withColumns({"page_id": F.col("page_id").cast("bigint"),
                                                      "fetched_at": F.col("fetched_at").cast("timestamp")})
     updates = ingest.population_feed_updates(staged, t.region_keys, population_key_checks(t))
-    return _merge_and_store(t.spark, root, BEVOLKING.name, updates, ["id"], BEVOLKING.schema, unique=True)
+    return merge_fact(t.spark, f"{root}/{BEVOLKING.name}", BEVOLKING, updates)
 
 
 def population_history(t: PanelTables) -> DataFrame:
@@ -170,15 +201,13 @@ def merge_population_corrections(t: PanelTables, cutoff: str, table_dir: str) ->
     nothing. Later rows are version-chosen by staged_at, so a batch never holds an id twice."""
     spark = t.spark
     if storage.read_table(spark, table_dir, BEVOLKING.schema) is None:
-        storage.write_table(population_as_of(t, cutoff), table_dir)
+        merge_fact(spark, table_dir, BEVOLKING, population_as_of(t, cutoff))
     stored = storage.read_table(spark, table_dir, BEVOLKING.schema)
     updates = ingest.population_fact(t.population_pages, t.region_keys)
     report_path = f"{table_dir}_changes/{uuid.uuid4().hex[:12]}"
     population_changes(stored, updates).write.parquet(report_path)
     report = spark.read.parquet(report_path)
-    changed = updates.join(report.select("id"), "id", "left_semi")
-    merged = upsert_by_key(stored, changed, ["id"], unique=True)
-    storage.write_table(merged, table_dir)
+    merge_fact(spark, table_dir, BEVOLKING, updates.join(report.select("id"), "id", "left_semi"))
     return report
 
 

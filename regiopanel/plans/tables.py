@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiopanel.plans import ingest
-from regiopanel.schemas import CATEGORYGROUP, GESLACHT, BURGSTAAT, LEEFTIJD, PERIODEN, REGIOS
+from regiopanel.schemas import BEVOLKING, BODEMGEBRUIK, BURGSTAAT, CATEGORYGROUP, GESLACHT, LEEFTIJD, PERIODEN, REGIOS
 from regiopanel.sources.tables import SourceFolder
 
 
@@ -32,6 +32,9 @@ FIXED_MEMBER_LIMIT = 100_000
 
 
 class PanelTables:
+    #: Whether the facts are partitioned by period, so that a filter on it skips the others' files.
+    by_period = False
+
     def __init__(self, feed_pages: DataFrame | None, population_pages: DataFrame | None = None,
                  what_if_requests: DataFrame | None = None, spark: SparkSession | None = None):
         self.feed_pages = feed_pages
@@ -135,14 +138,16 @@ class PanelTables:
 class StoredPanelTables(PanelTables):
     """`PanelTables` backed by the stored member table and the two stored facts."""
 
+    by_period = True
+
     def __init__(self, spark: SparkSession, root: str, what_if_requests: DataFrame | None = None):
         super().__init__(None, None, what_if_requests, spark=spark)
         self.root = root
 
-    def _stored(self, name: str) -> DataFrame:
+    def _stored(self, name: str, schema=None) -> DataFrame:
         from regiopanel import storage
 
-        df = storage.read_table(self.spark, f"{self.root}/{name}")
+        df = storage.read_table(self.spark, f"{self.root}/{name}", schema)
         if df is None:
             raise RuntimeError(f"table {name} has not been loaded under {self.root}")
         return df
@@ -153,8 +158,8 @@ class StoredPanelTables(PanelTables):
 
     @cached_property
     def population_fact(self) -> DataFrame:
-        return self._stored("bevolking")
+        return self._stored(BEVOLKING.name, BEVOLKING.schema)
 
     @cached_property
     def land_use_fact(self) -> DataFrame:
-        return self._stored("bodemgebruik")
+        return self._stored(BODEMGEBRUIK.name, BODEMGEBRUIK.schema)

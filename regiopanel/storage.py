@@ -6,16 +6,22 @@ new version folder, `<root>/<table>/v000001`, `v000002`, ...; the newest folder
 `_SUCCESS` marker is the current table. A job that reads a table and writes its successor
 therefore never overwrites the path it is reading, and a writer lost halfway leaves the
 previous version current.
+
+A table partitioned by a column can also be updated in part: a folder `p000003` holds only the
+partitions that changed, and readers take every partition from the newest folder that has it.
 """
 
 from __future__ import annotations
 
 import tempfile
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION_PREFIX = "v"
+_PART_PREFIX = "p"
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -58,48 +64,80 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    fs, jpath, jvm = _fs(spark, table_dir)
-    if not fs.exists(jpath):
-        return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_VERSION_PREFIX) and name[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[1:]))
-    return sorted(out)
+def _folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly below `folder`."""
+    fs, jpath, _ = _fs(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(jpath) if f.isDirectory()] if fs.exists(jpath) else []
+
+
+def _committed(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the folders that were written to their end, oldest first."""
+    names = [n for n in _folders(spark, table_dir) if n[0] in (_VERSION_PREFIX, _PART_PREFIX) and n[1:].isdigit()]
+    return sorted((n for n in names if exists(spark, f"{table_dir}/{n}/_SUCCESS")), key=lambda n: int(n[1:]))
 
 
 def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
-    versions = _versions(spark, table_dir)
-    return f"{table_dir}/{_VERSION_PREFIX}{versions[-1]:06d}" if versions else None
+    committed = _committed(spark, table_dir)
+    return f"{table_dir}/{committed[-1]}" if committed else None
 
 
 def read_table(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame | None:
     """Current version of a stored table, or None when it was never written."""
     path = current_version_path(spark, table_dir)
-    if path is None:
-        return None
+    return None if path is None else read_version(spark, path, schema)
+
+
+def partitions(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder of each partition of the table version at `path`, by its name (`column=value`)."""
+    table_dir, last = path.rsplit("/", 1)
+    found: dict[str, str] = {}
+    for name in reversed([n for n in _committed(spark, table_dir) if int(n[1:]) <= int(last[1:])]):
+        for partition in _folders(spark, f"{table_dir}/{name}"):
+            if "=" in partition:
+                found.setdefault(partition, f"{table_dir}/{name}")
+        if name[0] == _VERSION_PREFIX:
+            break
+    return found
+
+
+def read_version(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The whole table as it was when the folder at `path` was its newest."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    parts: dict[str, list[str]] = {}
+    if path.rsplit("/", 1)[1][0] == _PART_PREFIX:
+        for partition, folder in partitions(spark, path).items():
+            parts.setdefault(folder, []).append(f"{folder}/{partition}")
+    read = [reader.option("basePath", folder).parquet(*paths) for folder, paths in sorted(parts.items())] or [reader.parquet(path)]
+    table = reduce(DataFrame.unionByName, read)
+    return table.select(*schema.fieldNames()) if schema is not None else table
 
 
 def read_appended(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """All committed folders of a table whose writes each add rows, or None without any."""
-    paths = [f"{table_dir}/{_VERSION_PREFIX}{v:06d}" for v in _versions(spark, table_dir)]
+    paths = [f"{table_dir}/{name}" for name in _committed(spark, table_dir)]
     return spark.read.parquet(*paths) if paths else None
 
 
+def _next_path(spark: SparkSession, table_dir: str, prefix: str) -> str:
+    """A new folder, numbered after all others, those of lost writers included."""
+    taken = [int(n[1:]) for n in _folders(spark, table_dir) if n[1:].isdigit()]
+    return f"{table_dir}/{prefix}{max(taken, default=0) + 1:06d}"
+
+
 def write_table(df: DataFrame, table_dir: str) -> str:
     """Write `df` as the next version of the table and return its path. The frame may read
     the current version: the new one goes to a folder of its own."""
-    spark = df.sparkSession
-    versions = _versions(spark, table_dir)
-    fs, jpath, jvm = _fs(spark, table_dir)
-    nxt = (versions[-1] + 1) if versions else 1
-    while fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{_VERSION_PREFIX}{nxt:06d}")):
-        nxt += 1
-    path = f"{table_dir}/{_VERSION_PREFIX}{nxt:06d}"
+    path = _next_path(df.sparkSession, table_dir, _VERSION_PREFIX)
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def write_partitions(df: DataFrame, table_dir: str, by: str, order: str, whole: bool = True) -> str:
+    """Write `df` partitioned by the column `by`, as the next version of the table, or with
+    `whole=False` as the new content of just the partitions that it has rows for.
+
+    Rows are dealt out by partition, large ones over several tasks, and sorted by `order`, so files
+    are few and filters on that column skip most of each."""
+    path = _next_path(df.sparkSession, table_dir, _VERSION_PREFIX if whole else _PART_PREFIX)
+    df.hint("rebalance", F.col(by)).sortWithinPartitions(by, order).write.mode("errorifexists").partitionBy(by).parquet(path)
+    return path
