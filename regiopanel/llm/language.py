@@ -152,9 +152,15 @@ def tag(model: Tagger, texts: pa.Array) -> tuple[ta.Words, np.ndarray]:
 
 def train(docs: DataFrame, folds: int = 4, fold: int = 2, passages: int = 400, characters: int = 500) -> Tagger:
     """Fits on `passages` documents per language outside the held-out fold, taking from each a
-    passage of `characters` that begins anywhere in its text."""
+    passage of `characters` that begins anywhere in its text.
+
+    Those with the smallest hashes are taken. Of a language with many documents, only the share of
+    hashes that holds some four times as many as needed is ranked, so no task gets them all."""
     order = F.xxhash64("doc_id")
-    known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0) & ~held_out(F.col("doc_id"), folds, fold))
+    known = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & (F.length("text") > 0) & ~held_out(F.col("doc_id"), folds, fold))
+    # One row a language, and the model has weights for each pair of them: small enough to broadcast.
+    sizes = known.groupBy("lang").agg((4.0 * passages / F.count("*")).alias("share"))
+    known = known.join(F.broadcast(sizes), "lang").where(order / 2.0**64 + 0.5 <= F.col("share"))
     begin = F.pmod(order, F.greatest(F.length("text") - characters, F.lit(1))).cast("int") + 1
     cut = known.select("lang", "doc_id", order.alias("order"), F.substring("text", begin, F.lit(characters)).alias("passage"))
     ranked = cut.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "doc_id", "passage")))

@@ -9,6 +9,7 @@ distance, are rejected; junk cannot hide by being common enough to move the aver
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,8 @@ FEATURES = {
     "log_duplicate_lines": ("ln(1 + 100 * n_dup_lines / n_words)", 0.3),
     "log_repeated_words": ("ln(1 + 100 * n_repeat_words / n_words)", 0.7),
 }
+#: Pools whose estimates are broadcast: some 200 bytes each, twice.
+MOST_BROADCAST = 50_000
 _NAMES = list(FEATURES)
 _PAIRS = [(i, j) for i in range(len(_NAMES)) for j in range(i + 1)]
 
@@ -83,23 +86,24 @@ def _with_distance(rows: DataFrame) -> DataFrame:
     return rows.withColumn("d2", sum(F.col(f"z{i}") ** 2 for i in range(len(_NAMES)))).drop(*(f"z{i}" for i in range(len(_NAMES))))
 
 
-def covariance_determinant(rows: DataFrame, share: float = 0.75, steps: int = 4) -> DataFrame:
+def covariance_determinant(rows: DataFrame, share: float = 0.75, steps: int = 4, few: Callable[[DataFrame], DataFrame] = lambda pools: pools) -> DataFrame:
     """The minimum-covariance-determinant estimate of each `pool` of `rows`, one row per pool.
 
     Two deterministic starts (closest to the median by the sum of squares and by the largest
     deviation) are each refined by `steps` concentration steps: estimate from the closest `share`
     of rows, then measure all again. The one with the smaller determinant stays. `scale` is the
-    median distance over that of normal data."""
+    median distance over that of normal data. `few` marks tables with two rows a pool for joins, for
+    example as small enough to broadcast."""
     by = ["pool", "start"]
     middle = rows.groupBy("pool").agg(*(F.percentile_approx(name, 0.5, 1000).alias(f"c{i}") for i, name in enumerate(_NAMES)))
     off = [F.abs(F.col(name) - F.col(f"c{i}")) / spread for i, (name, (_, spread)) in enumerate(FEATURES.items())]
     starts = F.explode(F.array(F.struct(F.lit(0).alias("start"), sum(x**2 for x in off).alias("d2")), F.struct(F.lit(1).alias("start"), F.greatest(*off).alias("d2"))))
-    measured = rows.join(middle, "pool").select("pool", *_NAMES, starts.alias("s")).select("pool", *_NAMES, "s.*")
+    measured = rows.join(few(middle), "pool").select("pool", *_NAMES, starts.alias("s")).select("pool", *_NAMES, "s.*")
     twice = rows.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
     for _ in range(steps):
         cut = measured.groupBy(*by).agg(F.percentile_approx("d2", share, 1000).alias("cut"))
-        estimate = stored(_estimate(measured.join(cut, by).where("d2 <= cut"), by))
-        measured = _with_distance(twice.join(estimate, by))
+        estimate = stored(_estimate(measured.join(few(cut), by).where("d2 <= cut"), by))
+        measured = _with_distance(twice.join(few(estimate), by))
     size = sum(F.log(F.col(f"l{i}{i}")) for i in range(len(_NAMES)))
     best = estimate.groupBy("pool").agg(F.min_by("start", F.struct(size, "start")).alias("start"))
     scale = measured.groupBy(*by).agg((F.percentile_approx("d2", 0.5, 1000) / _chi_square(0.5, len(_NAMES))).alias("scale"))
@@ -125,8 +129,10 @@ def quality_rules(docs: DataFrame, certainty: float = 0.999, least_rows: int = 1
     pooled = featured.join(large, "own", "left").join(wide, "wide", "left").withColumn("pool", pool).drop("own_large", "wide_large")
     used = counts.join(large, "own", "left").join(wide, "wide", "left").select(pool.alias("pool")).distinct()
     sound = pooled.where("not base_failed").select(F.explode(F.array_compact(F.array("own", "wide", F.lit("all")))).alias("pool"), *_NAMES)
-    estimate = covariance_determinant(stored(sound.join(F.broadcast(used), "pool", "left_semi")))
-    judged = _with_distance(pooled.join(estimate, "pool", "left"))
+    # Joins by pool send a large source to one task, unless the pools are few enough to broadcast.
+    few = F.broadcast if used.count() <= MOST_BROADCAST else lambda pools: pools
+    estimate = covariance_determinant(stored(sound.join(few(used), "pool", "left_semi")), few=few)
+    judged = _with_distance(pooled.join(few(estimate), "pool", "left"))
     distance = F.sqrt(F.col("d2") / F.greatest("scale", F.lit(1.0)))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & F.coalesce(distance <= math.sqrt(_chi_square(certainty, len(_NAMES))), F.lit(False))).alias("kept"), distance.alias("distance"))
