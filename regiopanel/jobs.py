@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiopanel.plans import analyses, forecast, growth_figures, ingest, loads, modelling, peers, star
+from regiopanel.plans import analyses, forecast, growth_features, growth_figures, ingest, loads, modelling, peers, star
 from regiopanel.plans.tables import PanelTables
 from regiopanel.schemas import STAGED_LAND_USE_COLUMNS
 from regiopanel.sources.tables import SourceFolder
@@ -117,6 +117,14 @@ def growth_figures_update(spark: SparkSession, source_dir: str) -> DataFrame:
     return growth_figures.refresh_growth_figures(t, root)
 
 
+def growth_features_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored tables up to date with the inputs, then the stored growth features with the
+    tables; returns all features. Only municipalities whose statistics changed are computed anew."""
+    root = f"{loads.warehouse_dir(spark, source_dir)}/features"
+    loads.load_all(_tables(spark, source_dir), root)
+    return growth_features.refresh_growth_features(spark, root)
+
+
 def _statistics_root(spark: SparkSession, source_dir: str) -> str:
     return f"{loads.warehouse_dir(spark, source_dir)}/statistics_store"
 

@@ -26,8 +26,9 @@ def changed_municipalities(old: DataFrame, new: DataFrame) -> DataFrame:
     """Keys of the municipalities whose facts differ in any value between two versions.
 
     Each side is reduced to one digest a municipality before the shuffle, so no fact row moves."""
+    columns = new.columns
+
     def digests(fact: DataFrame, name: str) -> DataFrame:
-        columns = BEVOLKING.schema.fieldNames()
         row = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))  # the hash alone skips nulls
         return (fact.where(F.col("regio_key").startswith(MUNICIPALITY_PREFIX))
                 .groupBy("regio_key").agg(F.struct(F.count("*"), F.bit_xor(row)).alias(name)))
