@@ -12,17 +12,20 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiopanel.storage import storage_root
 
 #: One row per node of a branch; a leaf has no feature. Children are numbered within the branch.
 BRANCH = "node long, place int, feature int, threshold double, left int, right int, value double"
+#: One node of a finished tree.
+NODE = np.dtype([("feature", np.int32), ("left", np.int32), ("right", np.int32), ("threshold", float), ("value", float)])
 
 
 def _between(low: float, high: float) -> float:
@@ -84,8 +87,8 @@ def fit_tree(train: DataFrame, features: Sequence[str], label: str, max_depth: i
     """A squared-error regression tree, grown until its leaves are pure or `max_depth` splits deep. Every
     split is the best of all features and values.
 
-    Nodes of more than `task_rows` rows are split by Spark, a level at a time. The finished tree, some
-    dozens of bytes for each node, is held on the driver; `max_depth` bounds it."""
+    Nodes of more than `task_rows` rows are split by Spark, a level at a time. The finished tree is one array
+    on the driver, 28 bytes a node; `max_depth` bounds it."""
     storage_root(train.sparkSession)
     x = F.array(*(F.col(c).cast("double") for c in features))
     rows = train.select(F.lit(0).cast("long").alias("node"), x.alias("_x"), F.col(label).cast("double").alias("_y")).checkpoint()
@@ -123,47 +126,82 @@ def fit_tree(train: DataFrame, features: Sequence[str], label: str, max_depth: i
     small = rows.withColumn("left", below[F.col("node")]).where(F.col("left") > 0)
     too_large = [r.node for r in sizes if r.n > task_rows]  # pure, or rows that can't be told apart
     small = small.where(~F.col("node").isin(too_large)) if too_large else small
-    place: dict[tuple[int, int], int] = {}
-    branches = small.groupBy("node").applyInPandas(finish, BRANCH).orderBy("node", "place").collect()
-    for b in branches:
-        place[b.node, b.place] = b.node if not b.place else len(nodes)
-        nodes.setdefault(place[b.node, b.place], None)
-    for b in branches:
-        inner = b.feature is not None
-        nodes[place[b.node, b.place]] = (b.feature, b.threshold, place[b.node, b.left] if inner else None, place[b.node, b.right] if inner else None, b.value)
-    ordered = [nodes[i] for i in range(len(nodes))]
-    model = TreeModel(inputCols=list(features), predictionCol=prediction, depth=max_depth, splitOn=[n[0] or 0 for n in ordered], thresholds=[n[1] or 0.0 for n in ordered],
-                      lefts=[i if n[0] is None else n[2] for i, n in enumerate(ordered)], rights=[i if n[0] is None else n[3] for i, n in enumerate(ordered)], values=[n[4] for n in ordered])
+    branches = small.groupBy("node").applyInPandas(finish, BRANCH).toArrow().sort_by([("node", "ascending"), ("place", "ascending")])
+    model = TreeModel(inputCols=list(features), predictionCol=prediction, depth=max_depth)
+    model.nodes = _joined([nodes[i] for i in range(len(nodes))], branches)
     return PipelineModel(stages=[model])
 
 
-class TreeModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Walks down a tree held as arrays, in SQL expressions. A leaf is its own child."""
+def _joined(top: list[tuple], branches: pa.Table) -> np.ndarray:
+    """All nodes of a tree: those of its `top`, then the ones below the roots of the branches. A leaf is
+    its own child."""
+    root, place, feature, left, right = (branches.column(c).fill_null(-1).to_numpy() for c in ("node", "place", "feature", "left", "right"))
+    tree = np.zeros(len(top) + int((place > 0).sum()), NODE)
+    own = np.arange(len(tree))
+    for i, (split_on, threshold, low, high, value) in enumerate(top):
+        tree[i] = (0, i, i, 0.0, value) if split_on is None else (split_on, low, high, threshold, value)
+    below = len(top) + np.cumsum(place > 0)
+    here = np.where(place > 0, below - 1, root)
+    first = below - place  # where the branch's nodes below its root begin
+    inner = feature >= 0
+    tree["feature"][here] = np.maximum(feature, 0)
+    tree["left"][here] = np.where(inner, first + left - 1, own[here])
+    tree["right"][here] = np.where(inner, first + right - 1, own[here])
+    tree["threshold"][here] = branches.column("threshold").fill_null(0.0).to_numpy()
+    tree["value"][here] = branches.column("value").to_numpy()
+    return tree
+
+
+class TreeWriter(DefaultParamsWriter):
+    """Saves the nodes as a table beside the parameters."""
+
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        spark, nodes = SparkSession.getActiveSession(), self.instance.nodes
+        table = pa.table({"place": np.arange(len(nodes)), **{c: nodes[c] for c in NODE.names}})
+        spark.createDataFrame(table).write.parquet(f"{path}/nodes")
+
+
+class TreeReader(DefaultParamsReader):
+    def load(self, path: str) -> TreeModel:
+        model = super().load(path)
+        table = SparkSession.getActiveSession().read.parquet(f"{path}/nodes").toArrow().sort_by("place")
+        model.nodes = np.zeros(len(table), NODE)
+        for c in NODE.names:
+            model.nodes[c] = table.column(c).to_numpy()
+        return model
+
+
+class TreeModel(Transformer, MLReadable, MLWritable):
+    """Walks down a tree held as one array of nodes, a batch of rows at a time."""
 
     inputCols = Param(Params._dummy(), "inputCols", "feature columns", TypeConverters.toListString)
     predictionCol = Param(Params._dummy(), "predictionCol", "prediction column", TypeConverters.toString)
     depth = Param(Params._dummy(), "depth", "largest number of splits on a path", TypeConverters.toInt)
-    splitOn = Param(Params._dummy(), "splitOn", "position of each node's feature", TypeConverters.toListInt)
-    thresholds = Param(Params._dummy(), "thresholds", "greatest value that goes left", TypeConverters.toListFloat)
-    lefts = Param(Params._dummy(), "lefts", "left child of each node", TypeConverters.toListInt)
-    rights = Param(Params._dummy(), "rights", "right child of each node", TypeConverters.toListInt)
-    values = Param(Params._dummy(), "values", "mean label of each node", TypeConverters.toListFloat)
+    nodes: np.ndarray
 
     @keyword_only
-    def __init__(self, inputCols=None, predictionCol="prediction", depth=None, splitOn=None, thresholds=None, lefts=None, rights=None, values=None):
+    def __init__(self, inputCols=None, predictionCol="prediction", depth=None):
         super().__init__()
         self._set(**self._input_kwargs)
 
-    def _constant(self, param: Param, kind: str) -> Column:
-        return F.split(F.lit(",".join(map(repr, self.getOrDefault(param)))), ",").cast(f"array<{kind}>")
+    def write(self) -> TreeWriter:
+        return TreeWriter(self)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        x = F.array(*(F.col(c).cast("double") for c in self.getOrDefault(self.inputCols)))
-        split_on, lefts, rights = (self._constant(p, "int") for p in (self.splitOn, self.lefts, self.rights))
-        thresholds, values = (self._constant(p, "double") for p in (self.thresholds, self.values))
-
-        def step(node: Column, _: Column) -> Column:
-            return F.when(F.get(x, F.get(split_on, node)) <= F.get(thresholds, node), F.get(lefts, node)).otherwise(F.get(rights, node))
+    @classmethod
+    def read(cls) -> TreeReader:
+        return TreeReader(cls)
 
-        leaf = F.aggregate(F.sequence(F.lit(1), F.lit(self.getOrDefault(self.depth))), F.lit(0), step)
-        return dataset.withColumn(self.getOrDefault(self.predictionCol), F.get(values, leaf))
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        shared, depth = dataset.sparkSession.sparkContext.broadcast(self.nodes), self.getOrDefault(self.depth)
+
+        @F.pandas_udf("double")
+        def predict(*columns: pd.Series) -> pd.Series:
+            tree, x = shared.value, np.column_stack([c.to_numpy(float) for c in columns])
+            row, node = np.arange(len(x)), np.zeros(len(x), np.int64)
+            for _ in range(depth):
+                now = tree[node]
+                node = np.where(x[row, now["feature"]] <= now["threshold"], now["left"], now["right"])
+            return pd.Series(tree["value"][node])
+
+        return dataset.withColumn(self.getOrDefault(self.predictionCol), predict(*(F.col(c).cast("double") for c in self.getOrDefault(self.inputCols))))

@@ -115,10 +115,12 @@ def growth_backtest(features: DataFrame) -> DataFrame:
     """How well each model predicts a year of the feature matrix when trained on the earlier
     years alone.
 
-    One round per year, so the number of fits follows the number of periods, not of rows."""
+    One round per year, so the number of fits follows the number of periods, not of rows. A year's errors,
+    one row per model, are worked out before the next one's models are fitted, so only one set of
+    models is held at a time."""
     matrix = analyses.shared(features)
     sizes = matrix.groupBy("jaar").count().orderBy("jaar").collect()
-    parts, n_train = [], 0
+    errors, n_train = [], 0
     for year, size in sizes:
         if n_train:
             past, then = matrix.where(F.col("jaar") < year), matrix.where(F.col("jaar") == year)
@@ -126,11 +128,10 @@ def growth_backtest(features: DataFrame) -> DataFrame:
             for name in MODEL_NAMES:
                 out = score(FITTERS[name](past, MODEL_FEATURES, "label"), out, out.columns, prediction=f"_p_{name}")
             answers = F.array(*(F.struct(F.lit(n).alias("model_name"), F.col(f"_p_{n}").alias("prediction")) for n in MODEL_NAMES))
-            parts.append(out.select("jaar", "actual", F.lit(n_train).cast("bigint").alias("n_train"), F.inline(answers)))
+            predicted = out.select("jaar", "actual", F.lit(n_train).cast("bigint").alias("n_train"), F.inline(answers))
+            errors += prediction_errors(predicted, ["jaar", "model_name", "n_train"]).collect()
         n_train += size
-    if not parts:
-        return matrix.sparkSession.createDataFrame([], "jaar int, model_name string, n_train bigint, n_test bigint, mse double, r2 double")
-    return prediction_errors(reduce(DataFrame.unionByName, parts), ["jaar", "model_name", "n_train"])
+    return matrix.sparkSession.createDataFrame(errors, "jaar int, model_name string, n_train bigint, n_test bigint, mse double, r2 double")
 
 
 def growths_in_range() -> Column:

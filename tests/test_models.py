@@ -110,3 +110,16 @@ def test_scenarios_bind_by_name_and_mask_invalid(spark):
     assert out[1].prediction == pytest.approx(float(np.dot(values, np.arange(1, 8) / 10)), abs=1e-9)
     assert out[1].prediction_pct == f"{out[1].prediction * 100:.2f}%"
     assert not out[2].valid and out[2].prediction is None and out[3].prediction is None
+
+
+def test_a_tree_is_one_small_array_and_survives_saving(spark, scratch_dir):
+    from pyspark.ml import PipelineModel
+
+    rng = np.random.default_rng(5)
+    df = spark.createDataFrame([(*map(float, x), float(x.sum())) for x in rng.uniform(size=(300, len(FEATURES)))], ", ".join(f"{f} double" for f in FEATURES) + ", y double")
+    model = trees.fit_tree(df, FEATURES, "y", task_rows=100)
+    nodes = model.stages[0].nodes
+    assert len(nodes) == 2 * 300 - 1 and nodes.nbytes == 28 * len(nodes)
+    model.write().save(f"{scratch_dir}/tree")
+    assert (PipelineModel.load(f"{scratch_dir}/tree").stages[0].nodes == nodes).all()
+    assert all(r.y == r.prediction for r in model.transform(df).collect())
