@@ -143,3 +143,18 @@ def test_top_active_in_latest_year_edge_cases(spark):
     assert [(r.rank, r.regio_key) for r in sorted(out)] == [(1, "A"), (2, "C"), (3, "E")]
     only_inactive = [("A", "a", 2001, None, 5, None, None), ("D", "d", 2000, 50, 1, 49, 49.0)]
     assert top_active_in_latest_year(spark.createDataFrame(only_inactive, cols), "percentage_growth", 5).count() == 0
+
+
+def test_only_rows_of_repeated_keys_are_compared(spark):
+    from regiopanel.operators.versions import latest_of_few, once_and_again
+
+    rows = [(str(i), 1) for i in range(3000)] + [(" 7", 5), ("7", 3), ("x", 1), ("x", 2), (None, 1), (None, 4)] + [("50", t) for t in range(2, 12)]
+    df = spark.createDataFrame(rows, "id string, t int")
+    once, again = once_and_again(df, "id")
+    certain, others = [r.id for r in once.collect()], [r.id for r in again.collect()]
+    assert sorted(map(str, certain + others)) == sorted(str(r[0]) for r in rows)
+    assert not {"7", " 7", "x", "50", None} & set(certain) and len(certain) > 2700
+    newest: dict = {}
+    for key, t in rows:
+        newest[key] = max(t, newest.get(key, 0))
+    assert {r.id: r.t for r in latest_of_few(df, "id", ["t"]).collect()} == newest
