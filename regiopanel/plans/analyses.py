@@ -258,9 +258,9 @@ def cube_total_check(t: PanelTables) -> DataFrame:
     """Population cells whose total member differs from the sum of its detail members, for
     sex, marital status and age. Cells with a null or missing value are skipped.
 
-    Each fact row is tagged once per dimension in which it is a total or a detail member,
-    then one grouped aggregation over (dimension, the four other keys) compares them, so
-    the fact is shuffled once for all three checks and every group is a dozen rows.
+    The fact is shuffled once, by region and period, which all groups share. Then each row is tagged once
+    per dimension in which it is a total or a detail member, and one grouped aggregation over
+    (dimension, the four other keys) compares them in place; every group is a dozen rows.
     Totals of a group are compared one by one, so a dimension may have several total
     members."""
     fact = t.population_fact
@@ -284,7 +284,7 @@ def cube_total_check(t: PanelTables) -> DataFrame:
                              .select(F.lit("age").alias("dimension"), "n_expected")))
 
     tagged = (fact.join(t.small(sex), "geslacht_key").join(t.small(marital), "burgst_key")
-              .join(t.small(age_roles), "leeftijd_key"))
+              .join(t.small(age_roles), "leeftijd_key").repartition("regio_key", "datum_key"))
     keys = ["regio_key", "datum_key", "geslacht_key", "leeftijd_key", "burgst_key"]
 
     def role(dim: str, total: str, detail, grouped: Sequence[str]):
@@ -306,7 +306,7 @@ def cube_total_check(t: PanelTables) -> DataFrame:
     # Per group: the detail sum and count (plain sums) and the group's total facts with a
     # value, gathered in a list bounded by the number of total members of the dimension;
     # every total fact is compared on its own.
-    agg = (exploded.groupBy("dimension", *(f"g_{k}" for k in keys))
+    agg = (exploded.groupBy("regio_key", "datum_key", "dimension", *(f"g_{k}" for k in keys[2:]))
            .agg(F.collect_list(F.when(total & F.col(POPULATION).isNotNull(),
                                       F.struct(*keys, F.col(POPULATION).alias("v")))).alias("_totals"),
                 F.sum(F.when(~total, F.col(POPULATION))).alias("detail_sum"),
