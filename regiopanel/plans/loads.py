@@ -297,18 +297,19 @@ def current_statistics_store(spark: SparkSession, root: str) -> str | None:
     return None if current is None else current.head().folder
 
 
-#: Inhabitants for each square kilometre of every region, in the years with land use.
+#: Inhabitants for each square kilometre of every region, in the years with land use. The small tables come
+#: first: they leave one population row for a region and year, so few rows meet the large ones.
 POPULATION_DENSITY = f"""
 SELECT l.regio_key, r.regio, p.jaar, b.bevolking_1_januari, l.totale_oppervlakte,
        b.bevolking_1_januari * 100 / nullif(l.totale_oppervlakte, 0) AS inhabitants_per_km2
-FROM bodemgebruik l
-JOIN bevolking b ON b.regio_key = l.regio_key AND b.datum_key = l.datum_key
-JOIN regios r ON r.regio_key = l.regio_key
-JOIN perioden p ON p.datum_key = l.datum_key
+FROM bevolking b
 JOIN geslacht s ON s.geslacht_key = b.geslacht_key AND s.geslacht = :geslacht
 JOIN burgstaat m ON m.burgst_key = b.burgst_key AND m.burgerlijkestaat = '{TOTAL_MARITAL_TITLE}'
 JOIN leeftijd a ON a.leeftijd_key = b.leeftijd_key
 JOIN categorygroup g ON g.catgroup_key = a.categorygroupid AND g.catgroup = '{TOTAL_AGE_GROUP_TITLE}'
+JOIN perioden p ON p.datum_key = b.datum_key
+JOIN bodemgebruik l ON l.regio_key = b.regio_key AND l.datum_key = b.datum_key
+JOIN regios r ON r.regio_key = l.regio_key
 """
 
 
