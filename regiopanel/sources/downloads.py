@@ -11,6 +11,7 @@ import time
 import uuid
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import pandas as pd
@@ -21,6 +22,8 @@ from regiopanel.sources.feeds import parse_entry_fields
 from regiopanel.sources.paged_feed import NOT_FOUND, fetch
 
 FIRST_ROUND = 8
+#: Pages may have a MB each, so a task takes so few at once.
+PAGES_AT_ONCE = 16
 FETCHED = "dataset string, entity string, page long, failures long, entries long, body string"
 
 
@@ -51,6 +54,20 @@ def request_page(url: str, page: int, page_size: int, retries: int, timeout: flo
     return retries + 1, None, None
 
 
+@contextmanager
+def few_pages_at_once(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run within it read pages and hand them to Python in small batches, not by the thousand."""
+    names = ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, PAGES_AT_ONCE)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def download_feeds(spark: SparkSession, feeds: Sequence[Feed], folder: str, page_size: int = 400, retries: int = 5, timeout: float = 30.0, pause: float = 1.0) -> DataFrame:
     """Fetches every feed to its end and stages its entries under `folder`, as one file of field-value
     pairs for each page. Returns one row per feed: dataset, entity, pages, failed_requests, entries and
@@ -80,7 +97,8 @@ def download_feeds(spark: SparkSession, feeds: Sequence[Feed], folder: str, page
     fetched = spark.read.schema(FETCHED).option("recursiveFileLookup", "true").parquet(f"{run}/fetched").join(F.broadcast(until), ["dataset", "entity"]).where("page < end")
     staged = f"{run}/staged"
     by_page = ["dataset", "entity", "page"]
-    parse_entry_fields(fetched, by_page).repartition(*by_page).write.partitionBy(*by_page).parquet(staged)
+    with few_pages_at_once(spark):
+        parse_entry_fields(fetched, by_page).repartition(*by_page).write.partitionBy(*by_page).parquet(staged)
     entries = (spark.read.schema("entry_no int, field string, value string, dataset string, entity string, page long").parquet(staged)
                .groupBy("dataset", "entity", "page").agg(F.max("entry_no").alias("entries"), F.count("value").alias("filled")))
     sums = fetched.select(*by_page, "failures").join(entries, by_page, "left").groupBy("dataset", "entity").agg(F.count("*").alias("pages"), F.sum("failures").alias("failed_requests"), F.sum("entries").alias("entries"), F.sum("filled").alias("filled_values"))

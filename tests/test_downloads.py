@@ -3,6 +3,7 @@
 import pytest
 
 from feedkit import feed
+from regiopanel.sources import downloads
 from regiopanel.sources.downloads import Feed, download_feeds
 
 
@@ -32,3 +33,12 @@ def test_a_page_that_cannot_be_had_fails_the_job(spark, scratch_dir):
     lost = answers(scratch_dir, "lost", [[feed([entry(1)])], ["no xml"], [feed([entry(2)])], [feed([])]])
     with pytest.raises(RuntimeError, match="page 1 of D lost"):
         download_feeds(spark, [lost], f"{scratch_dir}/staged", pause=0.0)
+
+
+def test_pages_are_read_a_few_at_once(spark, scratch_dir, monkeypatch):
+    setting, seen, parse = "spark.sql.parquet.columnarReaderBatchSize", [], downloads.parse_entry_fields
+    monkeypatch.setattr(downloads, "parse_entry_fields", lambda *args: seen.append(int(spark.conf.get(setting))) or parse(*args))
+    before = spark.conf.get(setting)
+    feeds = [answers(scratch_dir, "few", [[feed([entry(1)])], [feed([])]])]
+    assert download_feeds(spark, feeds, f"{scratch_dir}/staged", pause=0.0).head().entries == 1
+    assert seen == [downloads.PAGES_AT_ONCE] and spark.conf.get(setting) == before
