@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from regiopanel import storage
 from regiopanel.operators.columns import cast_to_schema
 from regiopanel.operators.panel import shared
-from regiopanel.operators.versions import duplicate_keys, upsert_by_key
+from regiopanel.operators.versions import duplicate_keys, upsert_by_key, without_and_with
 from regiopanel.plans import ingest
 from regiopanel.plans.tables import PanelTables
 from regiopanel.schemas import (
@@ -61,7 +61,8 @@ def merge_fact(spark: SparkSession, table_dir: str, spec: TableSpec, updates: Da
     Only the periods in which a row is new or differs are written again; without any, nothing is.
     Of the periods that the updates leave out, just the ids are read: a row that comes from one of
     those, or that changes its period, makes the load write the whole table. So does a row without
-    a period. The periods are a fixed dimension, so their keys may be collected."""
+    a period. The periods are a fixed dimension, so their keys may be collected. Stored rows are
+    shuffled by id only where an update may have the same."""
     current = storage.current_version_path(spark, table_dir)
     if current is None:
         storage.write_partitions(updates, table_dir, PERIOD, "regio_key")
@@ -70,14 +71,17 @@ def merge_fact(spark: SparkSession, table_dir: str, spec: TableSpec, updates: Da
     keys = [r[0] for r in updates.select(PERIOD).distinct().collect()]
     named = F.coalesce(F.col(PERIOD).isin([k for k in keys if k is not None]), F.lit(False))
     row = F.struct(*spec.columns)
-    changed = (updates.join(target.where(named).select("id", row.alias("_old")), "id", "left").where(~row.eqNullSafe(F.col("_old")))
+    others, known = without_and_with(target, F.col("id"), updates.select(F.col("id").alias("n")))
+    changed = (updates.join(known.where(named).select("id", row.alias("_old")), "id", "left").where(~row.eqNullSafe(F.col("_old")))
                .groupBy(PERIOD).agg(F.max(F.coalesce(F.col(f"_old.{PERIOD}") != F.col(PERIOD), F.lit(False))).alias("moved")).collect())
     if not changed:
         return target
     whole = (None in keys or any(r.moved for r in changed) or not storage.partitions(spark, current)
-             or not target.where(~named).select("id").join(updates.select("id"), "id", "left_semi").isEmpty())
+             or not known.where(~named).select("id").join(updates.select("id"), "id", "left_semi").isEmpty())
     written = F.lit(True) if whole else F.col(PERIOD).isin([r[PERIOD] for r in changed])
-    merged = upsert_by_key(target.where(written), updates.where(written), ["id"], unique=True)
+    merged = upsert_by_key(known.where(written), updates.where(written), ["id"], unique=True)
+    if others is not None:
+        merged = others.where(written).unionByName(merged)
     storage.write_partitions(merged, table_dir, PERIOD, "regio_key", whole)
     return storage.read_table(spark, table_dir, spec.schema)
 
@@ -198,12 +202,15 @@ def merge_population_corrections(t: PanelTables, cutoff: str, table_dir: str) ->
     """Store the fact as of `cutoff`, then merge the rows staged later: changed and new ids
     are upserted (all columns replaced) into a new version. Returns the change report,
     computed against the stored table, so a second application reports and changes
-    nothing. Later rows are version-chosen by staged_at, so a batch never holds an id twice."""
-    spark = t.spark
+    nothing. Later rows are version-chosen by staged_at, so a batch never holds an id twice.
+
+    A table that was there before may miss earlier rows too, so it is compared with all of them."""
+    spark, staged = t.spark, t.population_pages
     if storage.read_table(spark, table_dir, BEVOLKING.schema) is None:
         merge_fact(spark, table_dir, BEVOLKING, population_as_of(t, cutoff))
-    stored = storage.read_table(spark, table_dir, BEVOLKING.schema)
-    updates = ingest.population_fact(t.population_pages, t.region_keys)
+        staged = staged.where(F.col("staged_at") > F.lit(cutoff).cast("timestamp"))
+    updates = shared(ingest.population_fact(staged, t.region_keys))
+    _, stored = without_and_with(storage.read_table(spark, table_dir, BEVOLKING.schema), F.col("id"), updates.select(F.col("id").alias("n")))
     report_path = f"{table_dir}_changes/{uuid.uuid4().hex[:12]}"
     population_changes(stored, updates).write.parquet(report_path)
     report = spark.read.parquet(report_path)

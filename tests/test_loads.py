@@ -66,6 +66,29 @@ def test_corrections_merge_reports_and_applies_once(spark, scratch_dir):
     assert loads.merge_population_corrections(t, "2024-02-10 00:00:00", table_dir).count() == 0
 
 
+def rows_given(monkeypatch, name):
+    """The number of rows in the first table of each call of a step of the loads."""
+    step, seen = getattr(loads, name), []
+
+    def counted(df, *args, **kwargs):
+        seen.append(df.count())
+        return step(df, *args, **kwargs)
+
+    monkeypatch.setattr(loads, name, counted)
+    return seen
+
+
+def test_a_merge_compares_only_stored_rows_that_may_have_a_correction(spark, scratch_dir, monkeypatch):
+    rows = [staged_row(i) for i in range(500)] + [staged_row(7, value="8", staged_day=20, page_file="rev1")]
+    compared, replaced = rows_given(monkeypatch, "population_changes"), rows_given(monkeypatch, "upsert_by_key")
+    table_dir = f"{scratch_dir}/bevolking"
+    report = loads.merge_population_corrections(tables(spark, rows), "2024-02-10 00:00:00", table_dir).collect()
+    assert [(r.id, r.change, r.new_bevolking_1_januari) for r in report] == [(7, "update", 8)]
+    assert compared[0] < 100 and replaced[-1] < 100
+    stored = {r.id: r.bevolking_1_januari for r in loads.storage.read_table(spark, table_dir, loads.BEVOLKING.schema).collect()}
+    assert stored == {i: 8 if i == 7 else 100 for i in range(500)}
+
+
 def test_land_use_load_drops_unknown_regions_and_takes_latest_page(spark, scratch_dir):
     area = {"TotaleOppervlakte_1": "10", "TotaalVerkeersterrein_2": " 4 "}
     pages = [page(20, "TypedDataSet", [{"ID": "1", "RegioS": "GM0001", "Perioden": "2000JJ00", **area},
