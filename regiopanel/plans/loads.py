@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from regiopanel import storage
 from regiopanel.operators.columns import cast_to_schema
 from regiopanel.operators.panel import shared
-from regiopanel.operators.versions import duplicate_keys, upsert_by_key, without_and_with
+from regiopanel.operators.versions import duplicate_keys, latest_version, once_and_again, upsert_by_key, without_and_with
 from regiopanel.plans import ingest
 from regiopanel.plans.tables import PanelTables
 from regiopanel.schemas import (
@@ -32,6 +32,7 @@ from regiopanel.sources.tables import read_staged
 MEMBERS_TABLE = "dimension_members"
 MEMBER_KEY = ("dimension", "member_key")
 PERIOD = "datum_key"
+MAY_REPEAT = "_may_repeat"
 
 
 def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
@@ -224,13 +225,15 @@ def constraint_check(t: PanelTables) -> DataFrame:
     """Violations of not-null, primary-key and foreign-key rules as (table_name, rule,
     violations), zero counts included. Facts are checked after version choice and casting,
     before unknown regions are dropped."""
-    storage.storage_root(t.spark)
     members = t.members
     tables: dict[str, DataFrame] = {spec.name: ingest.dimension_table(members, spec) for spec in DIMENSIONS}
-    # Every rule scans the facts again; their version choice (a full shuffle) is written to
-    # the shared checkpoint folder once instead of being recomputed for each rule.
-    tables[BEVOLKING.name] = cast_to_schema(ingest.population_versions(t.population_pages),
-                                            BEVOLKING.schema).checkpoint(eager=True)
+    # Every rule scans the facts again, so their versions are chosen once and stored.
+    once, again = once_and_again(t.population_pages, "id")
+    versions = latest_version(again, ["id"], ["staged_at", "page_file"], tie_break=False).withColumn(MAY_REPEAT, F.lit(True))
+    if once is not None:
+        versions = once.withColumn(MAY_REPEAT, F.lit(False)).unionByName(versions)
+    typed = cast_to_schema(versions, BEVOLKING.schema, keep=(MAY_REPEAT,))
+    tables[BEVOLKING.name] = t.spark.read.schema(typed.schema).parquet(storage.write_table(typed, f"{run_dir(t.spark, 'constraints')}/{BEVOLKING.name}"))
     tables[BODEMGEBRUIK.name] = cast_to_schema(ingest.land_use_versions_untyped(t.land_use_stage),
                                                 BODEMGEBRUIK.schema).checkpoint(eager=True)
     return rule_violations(tables)
@@ -238,7 +241,7 @@ def constraint_check(t: PanelTables) -> DataFrame:
 
 def rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations per (table_name, rule) of the given tables; a foreign key counts where both of
-    its tables are given."""
+    its tables are given. A table with a column MAY_REPEAT has unique keys in the rows where it is false."""
     parts = []
     for name, df in tables.items():
         spec = TABLES[name]
@@ -250,6 +253,8 @@ def rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
         complete = F.lit(True)
         for c in pk:
             complete = complete & F.col(c).isNotNull()
+        if MAY_REPEAT in df.columns:
+            complete = complete & F.col(MAY_REPEAT)
         dup = duplicate_keys(df.where(complete), pk)
         parts.append(dup.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
                      .select(F.lit(name).alias("table_name"), F.lit(f"primary_key:{','.join(pk)}").alias("rule"),

@@ -89,6 +89,14 @@ def test_a_merge_compares_only_stored_rows_that_may_have_a_correction(spark, scr
     assert stored == {i: 8 if i == 7 else 100 for i in range(500)}
 
 
+def test_only_ids_staged_again_are_counted_for_the_primary_key(spark, monkeypatch):
+    rows = [staged_row(i) for i in range(500)] + [staged_row("07"), staged_row(9, staged_day=2)]
+    counted = rows_given(monkeypatch, "duplicate_keys")
+    got = {(r.table_name, r.rule): r.violations for r in loads.constraint_check(tables(spark, rows)).collect()}
+    assert got["bevolking", "primary_key:id"] == 2 and got["bevolking", "not_null:id"] == 0
+    assert max(counted) < 100
+
+
 def test_land_use_load_drops_unknown_regions_and_takes_latest_page(spark, scratch_dir):
     area = {"TotaleOppervlakte_1": "10", "TotaalVerkeersterrein_2": " 4 "}
     pages = [page(20, "TypedDataSet", [{"ID": "1", "RegioS": "GM0001", "Perioden": "2000JJ00", **area},
