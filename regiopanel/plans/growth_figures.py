@@ -59,7 +59,8 @@ def refresh_growth_figures(t: PanelTables, root: str) -> DataFrame:
     published = storage.read_table(spark, folder)
     basis = published.head() if published is not None else None
     changed = shared(changed_municipalities(storage.read_version(spark, basis.fact_version, BEVOLKING.schema) if basis else fact.limit(0), fact))
-    figures = analyses.five_year_growth(star.municipal_population(t, fact.join(changed, "regio_key", "left_semi")))
+    totals = star.total_slice(t, fact).select(*fact.columns)  # few rows, so the join shuffles little
+    figures = analyses.five_year_growth(star.municipal_population(t, totals.join(changed, "regio_key", "left_semi")))
     figures = figures.withColumn("fact_version", F.lit(version))
     if published is None:
         published = figures.limit(0)
