@@ -34,7 +34,7 @@ def population_forecast(t: PanelTables) -> DataFrame:
     sexes = t.geslacht.where(F.col("geslacht") != TOTAL_SEX_TITLE).select("geslacht_key", "geslacht")
     cells = shared(t.population_fact.join(t.small(marital), "burgst_key", "left_semi").join(t.small(sexes), "geslacht_key")
                    .join(t.small(age_classes(t)), "leeftijd_key").join(t.small(t.perioden.select("datum_key", "jaar")), "datum_key")
-                   .join(t.regios.select("regio_key", "regio"), "regio_key")
+                   .join(t.regional(t.regios.select("regio_key", "regio")), "regio_key")
                    .select("regio_key", "regio", "geslacht_key", "geslacht", "leeftijd_key", "leeftijd", "k", "open_ended", "jaar", POPULATION))
     last = cells.agg(F.max("jaar")).first()[0]
     if last is None:

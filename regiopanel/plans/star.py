@@ -49,7 +49,7 @@ def municipal_population(t: PanelTables, fact: DataFrame | None = None) -> DataF
             .where(F.col("regio_key").startswith(MUNICIPALITY_PREFIX))
             .where(F.col("geslacht") == TOTAL_SEX_TITLE))
     regions = t.regios.select("regio_key", "regio")
-    return core.join(regions, "regio_key").select("regio_key", "regio", "jaar", POPULATION)
+    return core.join(t.regional(regions), "regio_key").select("regio_key", "regio", "jaar", POPULATION)
 
 
 def population_structure(t: PanelTables) -> DataFrame:
@@ -76,10 +76,10 @@ def population_structure(t: PanelTables) -> DataFrame:
         detail(F.col("geslacht") == TOTAL_SEX_TITLE, "sex", "geslacht_key", "geslacht"),
         detail(F.col("burgerlijkestaat") == TOTAL_MARITAL_TITLE, "marital", "burgst_key", "burgerlijkestaat"),
         detail(F.col("all_ages"), "age", "age_key", "age")))
-    few = (cells.select("regio_key", "jaar", POPULATION, details.alias("details")).where(F.size("details") <= 1)
-           .join(t.regios.select("regio_key", "regio"), "regio_key"))
+    few = cells.select("regio_key", "jaar", POPULATION, details.alias("details")).where(F.size("details") <= 1)
     total = F.max(F.when(F.size("details") == 0, F.col(POPULATION))).over(Window.partitionBy("regio_key", "jaar"))
     return (few.withColumn("total", total).where(F.size("details") == 1)
+            .join(t.regional(t.regios.select("regio_key", "regio")), "regio_key")
             .select("regio_key", "regio", "jaar", F.col("details")[0].alias("detail"), POPULATION, "total")
             .select("regio_key", "regio", "jaar", "detail.*", POPULATION, safe_ratio(POPULATION, "total").alias("share")))
 
