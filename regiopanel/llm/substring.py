@@ -128,12 +128,22 @@ def _followers(batches: Iterator[pa.RecordBatch], neighbours: bool, names: list[
         kept = rows.take(pa.array([first[-1], len(key) - 1]))
 
 
-def _alike(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, least: int, similarity: float) -> Iterator[tuple[int, int, int, int, float]]:
+def _jaccard(one: np.ndarray, two: np.ndarray, kinds: int) -> float:
+    """Similarity of two sets of shingles, given as numbers below `kinds`, or as hashes if that is 0."""
+    if kinds:
+        x, y = np.bincount(one, minlength=kinds) > 0, np.bincount(two, minlength=kinds) > 0
+        return np.count_nonzero(x & y) / np.count_nonzero(x | y)
+    one, two = np.unique(one), np.unique(two)
+    common = len(np.intersect1d(one, two, assume_unique=True))
+    return common / (len(one) + len(two) - common)
+
+
+def _alike(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, least: int, similarity: float, kinds: int = 0) -> Iterator[tuple[int, int, int, int, float]]:
     """Passages among the common shingles at `i` in a and `j` in b. They are chained while the gaps in
     both texts are those of edited words. A chain that is not similar enough is divided at its
     widest gap."""
-    breaks = (np.diff(i) > GAP) | (np.abs(np.diff(j)) > GAP)
-    edges = np.concatenate(([0], np.flatnonzero(breaks) + 1, [len(i)]))
+    gaps = np.maximum(i[1:] - i[:-1], np.abs(j[1:] - j[:-1]))
+    edges = np.concatenate(([0], np.flatnonzero(gaps > GAP) + 1, [len(i)]))
     todo = list(zip(edges[:-1], edges[1:]))
     while todo:
         x, y = todo.pop()
@@ -143,13 +153,11 @@ def _alike(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, least: in
         from_b, to_b = j[x:y].min(), j[x:y].max() + 1
         if high - low < least or to_b - from_b < least:
             continue
-        one, two = np.unique(a[low:high]), np.unique(b[from_b:to_b])
-        common = len(np.intersect1d(one, two, assume_unique=True))
-        alike = common / (len(one) + len(two) - common)
+        alike = _jaccard(a[low:high], b[from_b:to_b], kinds)
         if alike >= similarity:
             yield int(low), int(high), int(from_b), int(to_b), float(alike)
         elif y - x > 1:
-            cut = x + 1 + int(np.argmax(np.maximum(np.diff(i[x:y]), np.abs(np.diff(j[x:y])))))
+            cut = x + 1 + int(np.argmax(gaps[x : y - 1]))
             todo += [(x, cut), (cut, y)]
 
 
@@ -163,6 +171,18 @@ def _ends(places: np.ndarray, reach: int) -> np.ndarray:
     return places[(places - places[first][run] <= reach) | (places[last][run] - places <= reach)]
 
 
+def _least_distinct(values: np.ndarray, size: int) -> int:
+    """The smallest number of different values in any `size` consecutive ones."""
+    order = np.argsort(values, kind="stable")
+    before = np.full(len(values), -1)
+    again = values[order[1:]] == values[order[:-1]]
+    before[order[1:][again]] = order[:-1][again]
+    index = np.arange(len(values))
+    # A value counts in the stretches that begin after its last occurrence and reach it.
+    since = np.bincount(np.maximum(before, index - size) + 1, minlength=len(values))
+    return int((np.cumsum(since) - index)[: len(values) - size + 1].min(initial=size))
+
+
 def shared_passages(a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
     """Stretches of at least `least` shingles of `a` and `b` with a Jaccard similarity of at least
     `similarity`: begin and end in a, begin and end in b, similarity.
@@ -177,7 +197,7 @@ def shared_passages(a: np.ndarray, b: np.ndarray, least: int, similarity: float)
     everywhere = np.flatnonzero(ordered[np.minimum(low, len(b) - 1)] == a) if len(b) else np.zeros(0, np.int64)
     edges = np.concatenate(([0], np.flatnonzero(np.diff(everywhere) > GAP) + 1, [len(everywhere)]))
     found: set[tuple[int, int, int, int, float]] = set()
-    group = None
+    group, fewest = None, None
     for x, y in zip(edges[:-1], edges[1:]):
         i = everywhere[x:y]
         if not len(i) or i[-1] + 1 - i[0] < least:
@@ -185,6 +205,12 @@ def shared_passages(a: np.ndarray, b: np.ndarray, least: int, similarity: float)
         begin = low[i]
         seen = np.searchsorted(ordered, a[i], "right") - begin
         sure = np.flatnonzero(seen == 1)
+        if len(sure) < len(i):
+            # Repetitive texts can be tried in many ways. No stretches are alike if all have more to differ in.
+            fewest = _least_distinct(b, least) if fewest is None else fewest
+            common = len(np.unique(begin))
+            if common < similarity * (_least_distinct(a[i[0] : i[-1] + 1], least) + fewest - common):
+                continue
         placed, lies = i, np.zeros(len(i), bool)
         if len(sure):
             shift = (order[begin] - i)[sure[np.maximum(np.searchsorted(sure, np.arange(len(i)), "right") - 1, 0)]]
@@ -196,6 +222,10 @@ def shared_passages(a: np.ndarray, b: np.ndarray, least: int, similarity: float)
         if group is None:
             group = np.append(0, np.cumsum(ordered[1:] != ordered[:-1])) * len(b)
             place = group + order
+            different, numbers = np.unique(np.concatenate((a, b)), return_inverse=True)
+            few = len(different) < len(numbers) // 4
+            texts = (numbers[: len(a)], numbers[len(a) :]) if few else (a, b)
+            kinds = len(different) if few else 0
         rarest = np.lexsort((seen, i // BLOCK))
         rarest = rarest[np.unique(i[rarest] // BLOCK, return_index=True)[1]]
         tried = set()
@@ -215,10 +245,10 @@ def shared_passages(a: np.ndarray, b: np.ndarray, least: int, similarity: float)
                 after = np.searchsorted(place, group[begin] + wanted)
                 before, after = order[np.maximum(after - 1, begin)], order[np.minimum(after, begin + seen - 1)]
                 j = np.where(np.abs(before - wanted) < np.abs(after - wanted), before, after)
-                found.update(_alike(a, b, i, j, least, similarity))
+                found.update(_alike(*texts, i, j, least, similarity, kinds))
                 near = np.abs(j - i - shift) <= GAP
                 if not near.all():
-                    found.update(_alike(a, b, i[near], j[near], least, similarity))
+                    found.update(_alike(*texts, i[near], j[near], least, similarity, kinds))
     widest, reach = [], -1
     for p in sorted(found, key=lambda p: (p[0], -p[1], -p[4], p[2])):
         if p[1] > reach:
@@ -229,10 +259,14 @@ def shared_passages(a: np.ndarray, b: np.ndarray, least: int, similarity: float)
 
 def _promising(one: np.ndarray, first: np.ndarray, two: np.ndarray, other: np.ndarray, least: int) -> np.ndarray:
     """Pairs of texts (shingles `one` bounded by `first`, `two` by `other`) in which some stretch of the
-    first text has half of its shingles in the second. All pairs are looked up at once."""
+    first text has half of its shingles in the second. All pairs are looked up at once, in a table with
+    at least 8 places for each shingle, so a few pairs too many may be among them, but none is missing."""
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
     salt = ta.mixed(np.arange(len(first) - 1, dtype=np.uint64))
-    inside = np.isin(one ^ salt[row], two ^ np.repeat(salt, np.diff(other)))
+    shift = np.uint64(64 - max(16, (8 * len(two)).bit_length()))
+    table = np.zeros(1 << 64 - int(shift), bool)
+    table[(two ^ np.repeat(salt, np.diff(other))) >> shift] = True
+    inside = table[(one ^ salt[row]) >> shift]
     seen = np.append(0, np.cumsum(inside))
     begins = np.flatnonzero(seen[least:] - seen[:-least] >= least // 2) if len(one) >= least else row[:0]
     return np.unique(row[begins[begins + least <= first[row[begins] + 1]]])

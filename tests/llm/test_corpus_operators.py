@@ -282,3 +282,19 @@ def test_empty_tables(spark, rows):
         assert result.count() == 0
     assert decontaminate.contaminated_documents(rows(ODD), items).count() == len(ODD)
     assert toxicity.toxicity_scores(rows(ODD), labels).count() == len(ODD)
+
+
+def test_repetitive_texts_that_differ_too_much_are_not_tried_shift_by_shift(monkeypatch):
+    tried, alike = [], substring._alike
+    monkeypatch.setattr(substring, "_alike", lambda *given: tried.append(1) or alike(*given))
+    one, other = np.arange(60, dtype=np.uint64), np.arange(60, dtype=np.uint64)
+    other[::4] += np.uint64(1000)
+    assert substring.shared_passages(np.tile(one, 20), np.tile(other, 20), 46, 0.8) == []
+    assert not tried
+    other[::4] -= np.uint64(1000)
+    assert substring.shared_passages(np.tile(one, 20), np.tile(other, 20), 46, 0.8) == [(0, 1200, 0, 1200, 1.0)]
+
+
+def test_similarity_is_the_same_by_hashes_and_by_numbers():
+    one, two = np.array([3, 1, 1, 2]), np.array([2, 2, 5, 1])
+    assert substring._jaccard(one, two, 0) == substring._jaccard(one, two, 6) == 0.5
