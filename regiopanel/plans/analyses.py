cube_total_check: sums over windows replace lists of totals

Symptom: The check of cube totals wrote sorted rows to disk and, over 0.11 GB of input, was stopped when it had used more than 0.72 GB of disk.
Evidence: Each population row was copied for three dimensions and grouped with lists of totals. Spark can only sort for that: 1,661 MB spilled and 171 of 238 CPU seconds over 19 million staged rows on local[6].
Fix: A window per dimension adds up the details over the rows as they are, in tasks of some 500,000 rows whatever the session's number of partitions.
Effect: at 1 GB of input CPU 2473 -> 1404 s, shuffle 4.24 -> 4.08 GB, spill 16.38 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 1083 -> 1083 MB; at 6 GB of input CPU 14962 -> 7961 s, shuffle 26.43 -> 29.22 GB, spill 150.39 -> 0.85 GB, read 8.53 -> 8.54 GB, longest task 66 -> 21 s, peak JVM execution memory of a task 1203 -> 1169 MB; with hot keys, at 1 GB of input CPU 2527 -> 1356 s, shuffle 4.11 -> 3.91 GB, spill 16.19 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 1083 -> 1141 MB.

@@ -25,6 +25,8 @@ from regiopanel.schemas import (
 
 GROWTH_COLUMNS: tuple[str, ...] = tuple(f"{c}_growth" for c in MEASURES)
 AREA_GROWTH_COLUMNS: tuple[str, ...] = tuple(f"{c}_growth" for c in SHARE_AREAS)
+#: So many population cells are sorted in one task, some 150 MB.
+CELLS_PER_TASK = 500_000
 
 
 def level_of(column: str) -> str:
@@ -258,15 +260,14 @@ def cube_total_check(t: PanelTables) -> DataFrame:
     """Population cells whose total member differs from the sum of its detail members, for
     sex, marital status and age. Cells with a null or missing value are skipped.
 
-    The fact is shuffled once, by region and period, which all groups share. Then each row is tagged once
-    per dimension in which it is a total or a detail member, and one grouped aggregation over
-    (dimension, the four other keys) compares them in place; every group is a dozen rows.
-    Totals of a group are compared one by one, so a dimension may have several total
+    The fact is shuffled once, by region and period, which all sums share, into parts of some
+    CELLS_PER_TASK rows. There a window per dimension adds up the detail members that have the same
+    four other keys. Totals are compared one by one, so a dimension may have several total
     members."""
     fact = t.population_fact
-    sex = t.geslacht.select("geslacht_key", F.col("geslacht") == TOTAL_SEX_TITLE).toDF("geslacht_key", "_sex_total")
+    sex = t.geslacht.select("geslacht_key", F.col("geslacht") == TOTAL_SEX_TITLE).toDF("geslacht_key", "sex_total")
     marital = t.burgstaat.select("burgst_key", F.col("burgerlijkestaat") == TOTAL_MARITAL_TITLE).toDF(
-        "burgst_key", "_mar_total")
+        "burgst_key", "marital_total")
     groups = t.categorygroup.select(F.col("catgroup_key").alias("categorygroupid"), "catgroup")
     ages = t.leeftijd.join(t.small(groups), "categorygroupid", "left").select("leeftijd_key", "categorygroupid",
                                                                             "catgroup")
@@ -276,47 +277,32 @@ def cube_total_check(t: PanelTables) -> DataFrame:
     age_roles = (ages.join(t.small(detail_group), "categorygroupid", "left")
                  .select("leeftijd_key", (F.col("catgroup") == TOTAL_AGE_GROUP_TITLE).alias("_age_total"),
                          F.coalesce(F.col("_age_detail"), F.lit(False)).alias("_age_detail")))
-    expected = (sex.where(~F.col("_sex_total")).agg(F.count(F.lit(1)).alias("n_expected"))
+    expected = (sex.where(~F.col("sex_total")).agg(F.count(F.lit(1)).alias("n_expected"))
                 .select(F.lit("sex").alias("dimension"), "n_expected")
-                .unionByName(marital.where(~F.col("_mar_total")).agg(F.count(F.lit(1)).alias("n_expected"))
+                .unionByName(marital.where(~F.col("marital_total")).agg(F.count(F.lit(1)).alias("n_expected"))
                              .select(F.lit("marital").alias("dimension"), "n_expected"))
                 .unionByName(age_roles.where(F.col("_age_detail")).agg(F.count(F.lit(1)).alias("n_expected"))
                              .select(F.lit("age").alias("dimension"), "n_expected")))
 
-    tagged = (fact.join(t.small(sex), "geslacht_key").join(t.small(marital), "burgst_key")
-              .join(t.small(age_roles), "leeftijd_key").repartition("regio_key", "datum_key"))
-    keys = ["regio_key", "datum_key", "geslacht_key", "leeftijd_key", "burgst_key"]
+    # Null marks an age that is neither a total nor a detail member.
+    ages = age_roles.select("leeftijd_key", F.when(F.col("_age_total"), True).when(F.col("_age_detail") & ~F.col("_age_total"), False)
+                            .alias("age_total"))
 
-    def role(dim: str, total: str, detail, grouped: Sequence[str]):
-        others = [F.col(k) if k in grouped else F.lit(None).cast(tagged.schema[k].dataType) for k in keys]
-        return F.when(F.col(total) | detail, F.struct(
-            F.lit(dim).alias("dimension"), F.col(total).alias("is_total"),
-            *(o.alias(k) for o, k in zip(others, keys))))
-
-    roles = F.array(
-        role("sex", "_sex_total", ~F.col("_sex_total"), ["regio_key", "datum_key", "leeftijd_key", "burgst_key"]),
-        role("marital", "_mar_total", ~F.col("_mar_total"), ["regio_key", "datum_key", "geslacht_key", "leeftijd_key"]),
-        role("age", "_age_total", F.col("_age_detail"), ["regio_key", "datum_key", "geslacht_key", "burgst_key"]),
-    )
-    exploded = (tagged.select(*keys, POPULATION, F.explode(roles).alias("_r"))
-                .where(F.col("_r").isNotNull())
-                .select(POPULATION, *(F.col(f"_r.{k}").alias(f"g_{k}") for k in keys), "_r.dimension", "_r.is_total",
-                        *keys))
-    total = F.col("is_total")
-    # Per group: the detail sum and count (plain sums) and the group's total facts with a
-    # value, gathered in a list bounded by the number of total members of the dimension;
-    # every total fact is compared on its own.
-    agg = (exploded.groupBy("regio_key", "datum_key", "dimension", *(f"g_{k}" for k in keys[2:]))
-           .agg(F.collect_list(F.when(total & F.col(POPULATION).isNotNull(),
-                                      F.struct(*keys, F.col(POPULATION).alias("v")))).alias("_totals"),
-                F.sum(F.when(~total, F.col(POPULATION))).alias("detail_sum"),
-                F.count(F.when(~total & F.col(POPULATION).isNotNull(), 1)).alias("_n_detail")))
-    checked = (agg.join(t.small(expected), "dimension")
-               .where(F.col("_n_detail") == F.col("n_expected"))
-               .select("dimension", "detail_sum", F.explode("_totals").alias("_total")))
-    return (checked.where(F.col("_total.v") != F.col("detail_sum"))
-            .select("dimension", *(F.col(f"_total.{k}").alias(k) for k in keys),
-                    F.col("_total.v").alias("total_value"), F.col("detail_sum").cast("bigint").alias("detail_sum")))
+    keys = ["regio_key", "datum_key", "geslacht_key", "leeftijd_key", "burgst_key"]
+    cells = (fact.join(t.small(sex), "geslacht_key").join(t.small(marital), "burgst_key").join(t.small(ages), "leeftijd_key")
+             .select(*keys, POPULATION, "sex_total", "marital_total", "age_total")
+             .repartition(t.population_rows // CELLS_PER_TASK + 1, "regio_key", "datum_key"))
+    differing = []
+    for dimension, key in (("sex", "geslacht_key"), ("marital", "burgst_key"), ("age", "leeftijd_key")):
+        total, details = F.col(f"{dimension}_total"), Window.partitionBy(*(k for k in keys if k != key))
+        value = F.when(~total, F.col(POPULATION))
+        cells = cells.withColumns({f"{dimension}_sum": F.sum(value).over(details), f"{dimension}_n": F.count(value).over(details)})
+        differing.append(F.when(total & (F.col(POPULATION) != F.col(f"{dimension}_sum")), F.struct(
+            F.lit(dimension).alias("dimension"), F.col(f"{dimension}_sum").alias("detail_sum"), F.col(f"{dimension}_n").alias("n"))))
+    found = (cells.select(*keys, F.col(POPULATION).alias("total_value"), F.explode(F.array(*differing)).alias("_d"))
+             .where(F.col("_d").isNotNull()).select(*keys, "total_value", "_d.*"))
+    return (found.join(t.small(expected), "dimension").where(F.col("n") == F.col("n_expected"))
+            .select("dimension", *keys, "total_value", "detail_sum"))
 
 
 # ---------------------------------------------------------------- growth features

@@ -126,6 +126,12 @@ class PanelTables:
     def population_fact(self) -> DataFrame:
         return ingest.population_fact(self.population_pages, self.region_keys)
 
+    @cached_property
+    def population_rows(self) -> int:
+        """The number of population rows before their versions are chosen. Spark takes it from the
+        files' footers; it says how many tasks a shuffle of the fact needs."""
+        return self.population_pages.count()
+
     @cached_property
     def land_use_stage(self) -> DataFrame:
         return ingest.land_use_stage_rows(self.feed_pages)
@@ -170,6 +176,10 @@ class StoredPanelTables(PanelTables):
     def population_fact(self) -> DataFrame:
         return self._stored(BEVOLKING.name, BEVOLKING.schema)
 
+    @cached_property
+    def population_rows(self) -> int:
+        return self.population_fact.count()
+
     @cached_property
     def land_use_fact(self) -> DataFrame:
         return self._stored(BODEMGEBRUIK.name, BODEMGEBRUIK.schema)

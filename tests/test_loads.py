@@ -145,6 +145,23 @@ def test_cube_total_check_flags_totals_and_skips_null_groups(spark):
     assert got == [("age", 5), ("marital", 5), ("sex", 5)]
 
 
+def test_cube_total_check_keeps_no_lists_and_compares_repeated_totals_one_by_one(spark, monkeypatch):
+    from regiopanel.plans import analyses
+
+    # Made-up cells: three totals of one cell, two of which differ from the details' 7; in 2001 a detail is missing.
+    cells = [("T001038", "2000JJ00", v) for v in ("7", "8", "9", None)] + [("3000   ", "2000JJ00", "3"), ("4000   ", "2000JJ00", "4")]
+    cells += [("T001038", "2001JJ00", "9"), ("3000   ", "2001JJ00", "3")]
+    t = tables(spark, [(str(i), s, "10010", "1010   ", "GM0001", period, v, None, "p1", dt.datetime(2024, 2, 1))
+                       for i, (s, period, v) in enumerate(cells)])
+    monkeypatch.setattr(analyses, "CELLS_PER_TASK", 3)
+    found = analyses.cube_total_check(t)
+    assert sorted((r.dimension, r.datum_key, r.total_value, r.detail_sum) for r in found.collect()) == [
+        ("sex", "2000JJ00", 8, 7), ("sex", "2000JJ00", 9, 7)]
+    plan = found._jdf.queryExecution().toString()
+    assert "RepartitionByExpression [regio_key" in plan and "collect_list" not in plan
+    assert "REPARTITION_BY_NUM" in plan  # parts of a few cells each, whatever the session's settings
+
+
 def test_dimension_refresh_upserts_and_is_idempotent(spark, scratch_dir):
     from feedkit import page
 
