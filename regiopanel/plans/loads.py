@@ -60,10 +60,10 @@ def merge_fact(spark: SparkSession, table_dir: str, spec: TableSpec, updates: Da
     """Upserts `updates`, one row per id, into a stored fact and returns the stored table.
 
     Only the periods in which a row is new or differs are written again; without any, nothing is.
-    Of the periods that the updates leave out, just the ids are read: a row that comes from one of
-    those, or that changes its period, makes the load write the whole table. So does a row without
-    a period. The periods are a fixed dimension, so their keys may be collected. Stored rows are
-    shuffled by id only where an update may have the same."""
+    Of the periods that the updates leave out, just the ids are read, and only if an update has an id
+    that the others lack: a row that comes from one of those, or that changes its period, makes the
+    load write the whole table. So does a row without a period. The periods are a fixed dimension, so
+    their keys may be collected. Stored rows are shuffled by id only where an update may have the same."""
     current = storage.current_version_path(spark, table_dir)
     if current is None:
         storage.write_partitions(updates, table_dir, PERIOD, "regio_key")
@@ -74,11 +74,12 @@ def merge_fact(spark: SparkSession, table_dir: str, spec: TableSpec, updates: Da
     row = F.struct(*spec.columns)
     others, known = without_and_with(target, F.col("id"), updates.select(F.col("id").alias("n")))
     changed = (updates.join(known.where(named).select("id", row.alias("_old")), "id", "left").where(~row.eqNullSafe(F.col("_old")))
-               .groupBy(PERIOD).agg(F.max(F.coalesce(F.col(f"_old.{PERIOD}") != F.col(PERIOD), F.lit(False))).alias("moved")).collect())
+               .groupBy(PERIOD).agg(F.max(F.coalesce(F.col(f"_old.{PERIOD}") != F.col(PERIOD), F.lit(False))).alias("moved"),
+                                    F.max(F.col("_old").isNull()).alias("new")).collect())
     if not changed:
         return target
     whole = (None in keys or any(r.moved for r in changed) or not storage.partitions(spark, current)
-             or not known.where(~named).select("id").join(updates.select("id"), "id", "left_semi").isEmpty())
+             or any(r.new for r in changed) and not known.where(~named).select("id").join(updates.select("id"), "id", "left_semi").isEmpty())
     written = F.lit(True) if whole else F.col(PERIOD).isin([r[PERIOD] for r in changed])
     merged = upsert_by_key(known.where(written), updates.where(written), ["id"], unique=True)
     if others is not None:

@@ -37,6 +37,17 @@ def test_a_load_writes_only_the_periods_that_change(spark, scratch_dir):
     assert {r.id: r.bevolking_1_januari for r in old.collect()} == {1: 100, 2: 100, 3: None}
 
 
+def test_corrections_of_known_ids_leave_other_periods_unread(spark, scratch_dir, monkeypatch):
+    load(spark, scratch_dir, [staged_row(1), staged_row(2, period="2001JJ00")])
+    looked = []
+    frame = type(spark.range(0))
+    monkeypatch.setattr(frame, "isEmpty", lambda df, f=frame.isEmpty: looked.append(df.columns) or f(df))
+    assert load(spark, scratch_dir, [staged_row(2, period="2001JJ00", value="5")]) == {1: ("2000JJ00", 100), 2: ("2001JJ00", 5)}
+    assert not looked
+    assert load(spark, scratch_dir, [staged_row(1, period="2001JJ00")]) == {1: ("2001JJ00", 100), 2: ("2001JJ00", 5)}
+    assert looked == [["id"]]
+
+
 def test_a_row_that_changes_its_period_leaves_no_copy_behind(spark, scratch_dir):
     load(spark, scratch_dir, [staged_row(1), staged_row(2, period="2001JJ00")])
     assert load(spark, scratch_dir, [staged_row(1, period="2001JJ00")]) == {1: ("2001JJ00", 100), 2: ("2001JJ00", 100)}
